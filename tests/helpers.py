@@ -37,6 +37,10 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return v.item()
     return v
@@ -63,10 +67,15 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
         for c, x, y in zip(keep, ra, re_):
-            if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (c, ra, re_)
-            else:
-                assert x == y, (c, ra, re_)
+            assert _close(x, y, rel), (c, ra, re_)
+
+
+def _close(x, y, rel) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    return x == y
 
 
 def spark_pandas(df) -> pd.DataFrame:
