@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on ``keys`` treating nulls as equal; keeps left's key columns."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
@@ -54,7 +54,7 @@ def bucketed_row_number(
     offsets = counts.select(*keys, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*keys, _B).orderBy(*order)
     numbered = b.withColumn("_rn", F.row_number().over(within))
-    joined = _null_safe_join(numbered, offsets, [*keys, _B])
+    joined = null_safe_join(numbered, offsets, [*keys, _B])
     return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_offset", "_rn", _B)
 
 
@@ -103,7 +103,7 @@ def bucketed_neighbor(
     across = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first())
     carry = summary.select(*keys, _B, step.over(across).alias("_carry"))
 
-    joined = _null_safe_join(marked, carry, [*keys, _B])
+    joined = null_safe_join(marked, carry, [*keys, _B])
     neighbour = F.coalesce(F.col("_shifted"), F.col("_carry"))
     out = joined.withColumn("_neighbour", neighbour)
     out = out.withColumn(prefix + "_found", F.col("_neighbour").isNotNull())
@@ -131,7 +131,7 @@ def bucketed_running_sum(
     totals = b.groupBy(*keys, _B).agg(F.sum("_v").alias("_total"))
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, _B, F.sum("_total").over(before).alias("_carry"))
-    joined = _null_safe_join(running, carry, [*keys, _B])
+    joined = null_safe_join(running, carry, [*keys, _B])
     total = F.when(
         F.col("_run").isNull() & F.col("_carry").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_run"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))

@@ -140,9 +140,10 @@ def feature_matrix(df: DataFrame, columns: Sequence[str], out: str = "features")
     return df.withColumn(out, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]))
 
 
-def anomaly_feature_matrix(tx: DataFrame) -> DataFrame:
-    """``txn_id`` and the ten ordered isolation-forest inputs per payment."""
-    return feature_matrix(transaction_features(tx), ANOMALY_FEATURES).select("txn_id", "features")
+def anomaly_feature_matrix(tx: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """``txn_id`` and the ten ordered isolation-forest inputs per payment;
+    category codes come from ``codes`` (a saved dictionary) or from ``tx``."""
+    return feature_matrix(transaction_features(tx, codes), ANOMALY_FEATURES).select("txn_id", "features")
 
 
 ANOMALY_FEATURE_MATRIX_SQL = f"""

@@ -17,11 +17,19 @@ def fit_and_save_forest(spark: SparkSession, tables_dir: str, model_dir: str | N
     """Fit the isolation forest on every payment's features and save it with
     its offset; returns the model folder."""
     model_dir = model_dir or new_run_dir(spark, "isolation_forest")
-    matrix = features.anomaly_feature_matrix(read_payments(spark, tables_dir))
+    tx = read_payments(spark, tables_dir)
+    codes_path = os.path.join(model_dir, "codes")
+    features.category_codes(tx).write.mode("overwrite").parquet(codes_path)
+    matrix = features.anomaly_feature_matrix(tx, spark.read.parquet(codes_path))
     anomaly.fit_isolation_forest(matrix, **FOREST_PARAMS).save(spark, model_dir)
     return model_dir
 
 
+def saved_codes(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The category-code dictionary saved with a forest."""
+    return spark.read.parquet(os.path.join(model_dir, "codes"))
+
+
 def fit_isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the forest; returns its saved node table with the offset
     and sample size of the model."""
@@ -34,7 +42,7 @@ def fit_isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_payments(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
     """Score every payment with a saved forest."""
     forest = anomaly.IsolationForest.load(spark, model_dir)
-    matrix = features.anomaly_feature_matrix(read_payments(spark, tables_dir))
+    matrix = features.anomaly_feature_matrix(read_payments(spark, tables_dir), saved_codes(spark, model_dir))
     return anomaly.anomaly_scores(matrix, forest)
 
 
