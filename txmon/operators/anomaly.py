@@ -35,9 +35,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txmon.functions.workers import pickle_package_by_value
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.quantiles import approx_percentile, exact_percentile
 
+pickle_package_by_value()
+
 EULER_GAMMA = 0.5772156649015329
 
 NODE_SCHEMA = T.StructType(

@@ -35,10 +35,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txmon.functions.workers import pickle_package_by_value
 from txmon.functions.positions import with_positions
 from txmon.functions.time import MINUTE_TIME_PATTERN, parse_minute_time
 from txmon.schema import WIRE_ELEMENTS, WIRE_FIELDS, WIRE_STORE_COLUMNS
 
+pickle_package_by_value()
+
 ROOT_TAG = "WireTransferBatch"
 ROW_TAG = "WireTransfer"
 
