@@ -13,10 +13,17 @@ DEFAULT_BUCKET_BITS = 20
 
 
 def with_positions(
-    df: DataFrame, order_col: str, out: str, start: int = 0, bucket_bits: int = DEFAULT_BUCKET_BITS
+    df: DataFrame, order_col: str, out: str, start: int = 0, bucket_bits: int = DEFAULT_BUCKET_BITS,
+    where: str | None = None,
 ) -> DataFrame:
     """Adds ``out``: the row's position when sorted by the unique, non-null
-    ``order_col`` (``start`` for the first row, then consecutive)."""
+    ``order_col`` (``start`` for the first row, then consecutive).
+
+    With ``where`` (a boolean column), only those rows are numbered and the
+    others get null; the rows are counted rather than filtered first, so an
+    expensive expression behind the flag is evaluated once per row."""
+    if where is not None:
+        return _flagged_positions(df, order_col, out, start, bucket_bits, where)
     bucket = F.shiftright(F.col(order_col), bucket_bits)
     numbered = bucketed_row_number(
         df,
@@ -50,3 +57,17 @@ def first_rows(df: DataFrame, order_col: str, n: int, bucket_bits: int = DEFAULT
     head = df.join(wanted, bucket == F.col("_bucket"), "left_semi")
     numbered = with_positions(head, order_col, "_pos", 0, bucket_bits)
     return numbered.where(F.col("_pos") < n).drop("_pos")
+
+
+def _flagged_positions(df: DataFrame, order_col: str, out: str, start: int, bucket_bits: int, where: str) -> DataFrame:
+    flag = F.col(where).cast("int")
+    b = df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits)).withColumn("_flag", flag)
+    counts = b.groupBy("_bucket").agg(F.sum("_flag").alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = b.withColumn("_seen", F.sum("_flag").over(within))
+    joined = running.join(offsets, "_bucket", "left")
+    position = F.when(F.col("_flag") == 1, F.col("_offset") + F.col("_seen") + F.lit(start - 1))
+    return joined.withColumn(out, position.cast("long")).drop("_bucket", "_flag", "_n", "_offset", "_seen")

@@ -21,8 +21,11 @@ def ingest_ledger_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = read_table(spark, tables_dir, "ledger_lines")
     out_dir = out_dir or new_run_dir(spark, "ingest_ledger_csv")
     payments_path = os.path.join(out_dir, "payments")
-    write_payments(ledger.ingest_ledger_lines(lines), payments_path)
-    ledger.ledger_line_rejections(lines).write.mode("overwrite").parquet(os.path.join(out_dir, "ledger_rejections"))
+    # Each line is parsed once for both outputs.
+    classified = ledger.classify_ledger_lines(lines).persist()
+    write_payments(ledger.loaded_payments(classified), payments_path)
+    ledger.rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out_dir, "ledger_rejections"))
+    classified.unpersist()
     return spark.read.parquet(payments_path)
 
 
@@ -77,13 +80,17 @@ def ingest_wire_batches(spark: SparkSession, store: DataFrame, batches: DataFram
     written snapshot."""
     from txmon.sources import wire_xml
 
-    parsed = wire_xml.parse_wire_batches(batches)
+    # Check and parse each document once for the store and the reports.
+    batches = wire_xml.check_documents(batches).persist()
+    parsed = wire_xml.parse_wire_batches(batches).persist()
     accepted = wire_xml.validate_wire_messages(parsed)
     snapshot = os.path.join(out_dir, "wire_store")
     wire_xml.upsert_wire_messages(store, accepted).write.mode("overwrite").parquet(snapshot)
     wire_xml.wire_message_rejections(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_messages"))
     wire_xml.wire_batch_errors(batches).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_documents"))
     wire_xml.wire_ingest_summary(batches).write.mode("overwrite").parquet(os.path.join(out_dir, "ingest_summary"))
+    parsed.unpersist()
+    batches.unpersist()
     return spark.read.parquet(snapshot)
 
 

@@ -102,31 +102,42 @@ def classify_ledger_lines(lines: DataFrame) -> DataFrame:
         "is_laundering": F.col("_int_is_laundering"),
     }
     accepted = F.col("kind") == "accepted"
-    return staged.select(
-        *lines.columns,
-        "kind",
+    # The verdict leaves as one generated row per line: a filter on ``kind``
+    # then stays above the parse instead of being rewritten into a copy of
+    # it, so each line is parsed once whatever is selected downstream.
+    verdict = F.struct(
+        F.col("kind").alias("kind"),
         F.when(F.col("kind") == "rejected", F.col("_reason")).alias("reason"),
         *[F.when(accepted, typed[n]).alias(n) for n in LEDGER_FIELDS],
     )
+    return staged.select(*lines.columns, F.inline(F.array(verdict)))
 
 
 def ingest_ledger_lines(lines: DataFrame, first_txn_id: int = 0) -> DataFrame:
     """The payments loaded from ledger lines: one row per accepted line
     (repeated lines included), ``txn_id`` its position among accepted lines
     in ``line_id`` order, starting at ``first_txn_id``."""
-    accepted = classify_ledger_lines(lines).where(F.col("kind") == "accepted")
-    numbered = with_positions(accepted.select("line_id", *LEDGER_FIELDS), "line_id", "txn_id", first_txn_id)
-    return numbered.select(*PAYMENT_COLUMNS)
+    return loaded_payments(classify_ledger_lines(lines), first_txn_id)
+
+
+def loaded_payments(classified: DataFrame, first_txn_id: int = 0) -> DataFrame:
+    """The accepted rows of :func:`classify_ledger_lines` as numbered
+    payments."""
+    flagged = classified.withColumn("_accepted", F.col("kind") == "accepted")
+    numbered = with_positions(flagged.select("line_id", "_accepted", *LEDGER_FIELDS), "line_id", "txn_id",
+                              first_txn_id, where="_accepted")
+    return numbered.where(F.col("_accepted")).select(*PAYMENT_COLUMNS)
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`classify_ledger_lines`."""
+    return classified.where(F.col("kind") == "rejected").select("line_id", "file_name", "line_no", "reason")
 
 
 def ledger_line_rejections(lines: DataFrame) -> DataFrame:
     """Quarantine: lines that are neither blank nor a header and fail a
     check, with their file, line number and reason."""
-    return (
-        classify_ledger_lines(lines)
-        .where(F.col("kind") == "rejected")
-        .select("line_id", "file_name", "line_no", "reason")
-    )
+    return rejected_lines(classify_ledger_lines(lines))
 
 
 def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:

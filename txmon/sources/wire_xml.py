@@ -88,10 +88,17 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _documents(batches: DataFrame) -> DataFrame:
+def check_documents(batches: DataFrame) -> DataFrame:
+    """Adds ``error``: null for a well-formed document, else the fault. The
+    other functions accept checked documents and then do not check again."""
+    if "error" in batches.columns:
+        return batches
     return batches.withColumn("error", xml_syntax_error(F.col("xml")))
 
 
+_documents = check_documents
+
+
 def wire_batch_errors(batches: DataFrame) -> DataFrame:
     """Documents that are not well-formed XML: ``doc_id``, ``file_name``,
     ``received_at`` and the parser's description of the fault."""
@@ -150,7 +157,10 @@ def _classified(parsed: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for bad, why in reversed(checks):
         reason = F.when(bad, why).otherwise(reason)
-    return staged.withColumn("reason", reason)
+    # One generated row per message keeps filters on ``reason`` above the
+    # checks, so they are evaluated once per message.
+    verdict = F.struct(reason.alias("reason"))
+    return staged.select("*", F.inline(F.array(verdict)))
 
 
 def validate_wire_messages(parsed: DataFrame) -> DataFrame:
@@ -190,6 +200,7 @@ def wire_ingest_summary(batches: DataFrame) -> DataFrame:
     """One row: accepted messages, fraud among them, rejected messages of
     well-formed documents and documents that are not well-formed, all
     counted before deduplication."""
+    batches = check_documents(batches)
     classified = _classified(parse_wire_batches(batches)).select(
         F.col("reason").isNull().alias("_accepted"),
         (F.col("reason").isNull() & (F.col("_label").try_cast("int") == 1)).alias("_fraud"),
