@@ -81,25 +81,24 @@ def bucketed_neighbor(
     b = df.withColumn(_B, bucket)
     within = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     payload = F.struct(*[F.col(v) for v in values])
-    order_key = F.struct(*[F.col(c) for c in order])
     if direction == "previous":
         shifted = F.lag(payload).over(within)
-        boundary = F.max_by(payload, order_key)
+        edge = F.lead(F.lit(1)).over(within).isNull()
         step = F.lag("_boundary")
     elif direction == "next":
         shifted = F.lead(payload).over(within)
-        boundary = F.min_by(payload, order_key)
+        edge = F.lag(F.lit(1)).over(within).isNull()
         step = F.lead("_boundary")
     else:
         raise ValueError(f"direction must be 'previous' or 'next', not {direction!r}")
     # The payload struct itself is never null, so a null shift marks the
     # bucket's first (or last) row, whose neighbour lies in another bucket.
-    marked = b.withColumn("_shifted", shifted)
+    # ``_edge`` marks the row a neighbouring bucket needs: the bucket's last
+    # row when looking back, its first when looking ahead. Both come from
+    # the same sorted window pass.
+    marked = b.withColumn("_shifted", shifted).withColumn("_edge", edge)
 
-    # Each bucket's last row (looking back) or first row (looking ahead),
-    # found by aggregation; the bucket-level window hands it to the
-    # neighbouring bucket.
-    summary = b.groupBy(*keys, _B).agg(boundary.alias("_boundary"))
+    summary = marked.where(F.col("_edge")).select(*keys, _B, payload.alias("_boundary"))
     across = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first())
     carry = summary.select(*keys, _B, step.over(across).alias("_carry"))
 
@@ -109,7 +108,7 @@ def bucketed_neighbor(
     out = out.withColumn(prefix + "_found", F.col("_neighbour").isNotNull())
     for v in values:
         out = out.withColumn(prefix + v, F.col("_neighbour")[v])
-    return out.drop("_shifted", "_carry", "_neighbour", _B)
+    return out.drop("_shifted", "_edge", "_carry", "_neighbour", _B)
 
 
 def bucketed_running_sum(

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txmon.functions.workers import pickle_package_by_value
+from txmon.functions.workers import pickle_package_by_value, spread_for_python
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.quantiles import approx_percentile, exact_percentile
 
@@ -185,8 +185,11 @@ def fit_isolation_forest(
     """Fit a forest on ``txn_id`` / ``features`` (``array<double>``) rows and
     fix its offset at the ``contamination`` quantile of all rows' raw
     scores. Labels are not used."""
+    # The rows are read three times (count, sample, offset); keep them.
+    features = features.persist()
     n_rows = features.count()
     if n_rows == 0:
+        features.unpersist()
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n_rows)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
@@ -210,6 +213,7 @@ def fit_isolation_forest(
     q = contamination
     forest.offset = exact_percentile(raw, "raw_score", q) if exact_offset else approx_percentile(raw, "raw_score", q)
     raw.unpersist()
+    features.unpersist()
     return forest
 
 
@@ -243,7 +247,7 @@ def _score_function(spark: SparkSession, forest: IsolationForest):
 def raw_scores(features: DataFrame, forest: IsolationForest) -> DataFrame:
     """Adds ``raw_score`` = -2^(-mean path / c(psi)) to each row."""
     spark = features.sparkSession
-    return features.withColumn("raw_score", _score_function(spark, forest)(F.col("features")))
+    return spread_for_python(features).withColumn("raw_score", _score_function(spark, forest)(F.col("features")))
 
 
 def anomaly_scores(features: DataFrame, forest: IsolationForest) -> DataFrame:

@@ -16,9 +16,13 @@ FOREST_PARAMS = {
     "numTrees": 100,
     "featureSubsetStrategy": "sqrt",
     "seed": 42,
-    "maxDepth": 12,
+    "maxDepth": 10,
     "maxBins": 64,
     "impurity": "gini",
+    # Split more nodes per pass over the data and keep each row's node ids
+    # cached between passes: fewer, cheaper passes for deep trees.
+    "maxMemoryInMB": 1024,
+    "cacheNodeIds": True,
 }
 
 
