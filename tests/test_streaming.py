@@ -86,3 +86,24 @@ def test_registered_stream_job_runs_over_table(spark):
     d = data_dir("sf0.001")
     got = S.stream_velocity_alerts(spark, d).toPandas()
     assert_frames_match(got, analysis.velocity_alerts(spark, d).toPandas())
+
+
+def test_anomaly_stream_scores_each_payment_once(spark, tmp_path):
+    from txmon.plans import models
+
+    d = data_dir("sf0.001")
+    model_dir = models.fit_and_save_forest(spark, d, str(tmp_path / "model"))
+    src = str(tmp_path / "payments_all")
+    _chunks(spark, read_table(spark, d, "payments"), "txn_id", 4, src)
+    live = str(tmp_path / "payments_live")
+    os.makedirs(live)
+    names = sorted(f for f in os.listdir(src) if f.startswith("part_"))
+    out = str(tmp_path / "out")
+    _arrive(src, live, names[:2])
+    S.anomaly_stream(spark, S.file_stream(spark, live, "part_*.parquet", max_files=1), model_dir, out)
+    _arrive(src, live, names[2:])
+    S.anomaly_stream(spark, S.file_stream(spark, live, "part_*.parquet", max_files=1), model_dir, out)
+    streamed = spark.read.parquet(str(tmp_path / "out" / "scores"))
+    batch = models.score_payments(spark, d, model_dir)
+    assert streamed.count() == batch.count() == read_table(spark, d, "payments").count()
+    assert_frames_match(streamed.toPandas(), batch.toPandas(), rel=0.0)

@@ -25,7 +25,9 @@ def spread_for_python(df):
     """Round-robin ``df`` over at least the cluster's default parallelism
     before a row-wise Python stage, when it arrives in fewer partitions (a
     small table in one file). Large inputs already have many partitions and
-    are passed through without a shuffle."""
+    are passed through without a shuffle, as are streams."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
