@@ -120,3 +120,15 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert sorted(op(tx).collect()) == sorted(op(tx.repartition(13)).collect())
     assert_frames_match(features.account_profiles(tx).toPandas(),
                         features.account_profiles(tx.repartition(13)).toPandas(), rel=1e-12)
+
+
+def test_first_rows_in_source_order(spark):
+    from tests.helpers import data_dir
+    from txmon.functions.positions import first_rows
+    from txmon.sources.tables import read_payments
+
+    tx = read_payments(spark, data_dir("odd"))
+    ids = sorted(r.txn_id for r in tx.select("txn_id").collect())
+    for n in (5, 200, 5000, len(ids) + 10):
+        got = sorted(r.txn_id for r in first_rows(tx, "txn_id", n, bucket_bits=10).select("txn_id").collect())
+        assert got == ids[:n]

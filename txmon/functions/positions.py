@@ -36,9 +36,10 @@ def with_positions(
     return numbered.withColumn(out, F.col(out) + F.lit(start - 1))
 
 
-# Up to this many rows, a first-n request is a plain top-k; beyond it, rows are
-# numbered by id range so no single task merges n rows from every partition.
-TOP_K_LIMIT = 10_000
+# Up to this many rows, a first-n request is a plain top-k (each partition
+# keeps n rows, one task merges them). Beyond it the id range holding the
+# first n rows is found from per-range counts and only that range is read.
+TOP_K_LIMIT = 100
 
 
 def first_rows(df: DataFrame, order_col: str, n: int, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
@@ -46,15 +47,16 @@ def first_rows(df: DataFrame, order_col: str, n: int, bucket_bits: int = DEFAULT
     if n <= TOP_K_LIMIT:
         return df.orderBy(F.col(order_col).asc()).limit(n)
     bucket = F.shiftright(F.col(order_col), bucket_bits)
-    counts = df.groupBy(bucket.alias("_bucket")).count()
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = (
-        counts.withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .where(F.col("_offset") < n)
-        .select("_bucket")
+    counts = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row comes back: the first id range by which n rows have been seen.
+    last = (
+        counts.withColumn("_seen", F.sum("_n").over(upto))
+        .where(F.col("_seen") >= n)
+        .agg(F.min("_bucket").alias("_last"))
+        .first()["_last"]
     )
-    # Only the leading id ranges are numbered.
-    head = df.join(wanted, bucket == F.col("_bucket"), "left_semi")
+    head = df if last is None else df.where(F.col(order_col) < F.lit((last + 1) << bucket_bits))
     numbered = with_positions(head, order_col, "_pos", 0, bucket_bits)
     return numbered.where(F.col("_pos") < n).drop("_pos")
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txmon.functions.joins import broadcast_if_small
 from txmon.functions.money import exact_sum, mean_of
 
 CATEGORY_COLUMNS = ("payment_currency", "receiving_currency", "payment_format")
@@ -74,6 +75,7 @@ def label_encode(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> Dat
     """Adds ``<column>_code`` for each column from a ``category_codes``
     dictionary; null values get a null code."""
     out = df
+    codes = broadcast_if_small(codes)
     for c in columns:
         d = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"),
                                                           F.col("code").alias(f"{c}_code"))
@@ -89,17 +91,12 @@ def currency_mismatch_flag() -> F.Column:
 
 
 def transaction_features(tx: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """Per payment: currency mismatch flag, absolute amount difference
+    """Adds per payment: currency mismatch flag, absolute amount difference
     (unconverted), natural log of 1 plus the amount paid, and the three
-    category codes."""
+    category codes; the input columns are kept."""
     codes = category_codes(tx) if codes is None else codes
     base = tx.select(
-        "txn_id",
-        *CATEGORY_COLUMNS,
-        "amount_paid",
-        "amount_received",
-        "from_bank",
-        "to_bank",
+        "*",
         currency_mismatch_flag().alias("currency_mismatch"),
         F.abs(F.col("amount_paid") - F.col("amount_received")).alias("amount_difference"),
         F.log(F.lit(1.0) + F.col("amount_paid")).alias("log_amount"),
@@ -279,6 +276,7 @@ def account_profiles(tx: DataFrame) -> DataFrame:
         F.col("common_format").alias("_format"),
         (F.row_number().over(Window.orderBy("common_format")) - 1).cast("int").alias("format_code"),
     )
+    format_codes = broadcast_if_small(format_codes)
     joined = stats.join(format_codes, stats["common_format"] == format_codes["_format"], "left").drop("_format")
     return joined.select(*PROFILE_COLUMNS)
 

@@ -45,7 +45,8 @@ def stratified_split(profiles: DataFrame, label: str = "is_fraud", test_size: fl
     )
     sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     test_n = F.floor(F.col("_n") * F.lit(test_size) + F.lit(0.5))
-    sized = ranked.join(sizes.select(label, test_n.alias("_test_n")), label)
+    # One row per class of a 0/1 label: always small enough to broadcast.
+    sized = ranked.join(F.broadcast(sizes.select(label, test_n.alias("_test_n"))), label)
     return sized.select(
         "from_account",
         F.col(label).cast("int").alias(label),
@@ -81,7 +82,7 @@ def model_inputs(profiles: DataFrame) -> DataFrame:
 
 def fit_risk_model(train_inputs: DataFrame, weights: DataFrame, **params) -> RandomForestClassificationModel:
     """A class-weighted random forest on the training accounts."""
-    weighted = train_inputs.join(weights.select("is_fraud", "weight"), "is_fraud")
+    weighted = train_inputs.join(F.broadcast(weights.select("is_fraud", "weight")), "is_fraud")
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                 **{**FOREST_PARAMS, **params})
     return rf.fit(weighted)

@@ -59,15 +59,21 @@ def anomaly_detection(spark: SparkSession, tables_dir: str, out_dir: str | None
     format and the flagged rows that are known fraud."""
     out_dir = out_dir or new_run_dir(spark, "anomaly_detection")
     model_dir = fit_and_save_forest(spark, tables_dir, os.path.join(out_dir, "model"))
-    scores = score_payments(spark, tables_dir, model_dir)
-    scores_path = os.path.join(out_dir, "scores")
-    scores.write.mode("overwrite").parquet(scores_path)
-    scored = spark.read.parquet(scores_path)
+    forest = anomaly.IsolationForest.load(spark, model_dir)
+    # Score the feature rows with the payment details carried along, so the
+    # reports need no join back to the payments.
     tx = read_payments(spark, tables_dir)
-    detailed = scored.join(features.transaction_features(tx).select("txn_id", "currency_mismatch"), "txn_id").join(
-        tx.select("txn_id", "from_account", "from_bank", "to_bank", "amount_paid", "payment_format", "is_laundering"),
-        "txn_id",
-    )
+    rows = features.feature_matrix(features.transaction_features(tx, saved_codes(spark, model_dir)),
+                                   features.ANOMALY_FEATURES)
+    raw = anomaly.raw_scores(rows, forest)
+    scored_rows = anomaly.flag_anomalies(raw.withColumn("anomaly_score", F.col("raw_score") - F.lit(forest.offset)))
+    details_path = os.path.join(out_dir, "scored_payments")
+    scored_rows.select(
+        "txn_id", "anomaly_score", "ai_prediction", "ai_flag", "from_account", "from_bank", "to_bank", "amount_paid",
+        "payment_format", "currency_mismatch", "is_laundering",
+    ).write.mode("overwrite").parquet(details_path)
+    detailed = spark.read.parquet(details_path)
+    scored = detailed.select("txn_id", "anomaly_score", "ai_prediction", "ai_flag")
     reports = {
         "summary": anomaly.anomaly_summary(detailed),
         "confusion": anomaly.anomaly_confusion(detailed),
