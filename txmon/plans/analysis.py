@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txmon.operators import rules, summaries, windows
 from txmon.sources.tables import head_payments as _head
-from txmon.sources.tables import read_payments
+from txmon.sources.tables import read_payments, write_side_outputs
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,9 +20,11 @@ def head_payments(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 
 
 def explore_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per label value. The table's shape and a five-row preview are
-    available from :func:`dataset_profile` and :func:`head_payments`."""
-    return summaries.label_distribution(read_payments(spark, tables_dir))
+    """Rows per label value; the table's shape and a five-row preview are
+    written beside as reports."""
+    outputs = explore_report(spark, tables_dir)
+    write_side_outputs(spark, "explore_transactions", {"shape": outputs["shape"], "preview": outputs["preview"]})
+    return outputs["labels"]
 
 
 def explore_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -67,10 +69,13 @@ def top_fraud_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.top_fraud_accounts(read_payments(spark, tables_dir))
 
 
-def detect_fraud_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rule alert, tagged by rule. The per-format fraud rate that the
-    detection step also reports is :func:`fraud_rate_by_format`."""
-    return rules.detect_fraud_rules(read_payments(spark, tables_dir))
+def detect_fraud_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every rule alert, tagged by rule; the fraud rate per payment format is
+    written beside as a report."""
+    tx = read_payments(spark, tables_dir)
+    write_side_outputs(spark, "detect_fraud_rules", {"fraud_rate_by_format": summaries.fraud_rate_by_format(tx)},
+                       out_dir)
+    return rules.detect_fraud_rules(tx)
 
 
 def rank_fraud_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def ingest_ledger_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_payments(ledger.loaded_payments(classified), payments_path)
     ledger.rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out_dir, "ledger_rejections"))
     classified.unpersist()
-    return spark.read.parquet(payments_path)
+    stored = spark.read.parquet(payments_path)
+    summaries.load_summary(stored).write.mode("overwrite").parquet(os.path.join(out_dir, "load_summary"))
+    return stored
 
 
 def ledger_loaded_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +93,9 @@ def ingest_wire_batches(spark: SparkSession, store: DataFrame, batches: DataFram
     wire_xml.wire_ingest_summary(batches).write.mode("overwrite").parquet(os.path.join(out_dir, "ingest_summary"))
     parsed.unpersist()
     batches.unpersist()
-    return spark.read.parquet(snapshot)
+    stored = spark.read.parquet(snapshot)
+    wire_xml.wire_format_summary(stored).write.mode("overwrite").parquet(os.path.join(out_dir, "format_summary"))
+    return stored
 
 
 def ingest_wire_xml(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

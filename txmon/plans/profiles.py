@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txmon.operators import features
-from txmon.sources.tables import read_payments
+from txmon.sources.tables import read_payments, write_side_outputs
 
 
 def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,9 +29,11 @@ def account_common_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Account profiles; :func:`txmon.operators.features.profile_counts`
-    reports how many accounts and fraud accounts they hold."""
-    return features.account_profiles(read_payments(spark, tables_dir))
+    """Account profiles; how many accounts and fraud accounts they hold is
+    written beside as a report."""
+    profiles = features.account_profiles(read_payments(spark, tables_dir))
+    write_side_outputs(spark, "account_profiles", {"counts": features.profile_counts(profiles)})
+    return profiles
 
 
 def anomaly_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

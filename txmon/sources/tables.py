@@ -86,3 +86,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the work root for one run of ``job``."""
     return os.path.join(work_root(spark), "txmon", job, uuid.uuid4().hex)
+
+
+def write_side_outputs(spark: SparkSession, job: str, outputs: dict[str, DataFrame], out_dir: str | None = None) -> str:
+    """Write a job's reports (small tables) as Parquet, one folder each, under
+    ``out_dir`` (a fresh folder under the work root by default); returns the
+    folder."""
+    out_dir = out_dir or new_run_dir(spark, job)
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return out_dir
