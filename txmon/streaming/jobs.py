@@ -39,6 +39,7 @@ from txmon.schema import MONEY, PAYMENT_COLUMNS, WIRE_STORE_COLUMNS
 from txmon.sources import ledger, wire_xml
 from txmon.sources.tables import conform_payments, new_run_dir, read_table
 from txmon.streaming.changelog import (
+    batch_path,
     latest_per_key,
     read_batches,
     run_until_caught_up,
@@ -170,28 +171,53 @@ def _order_key() -> F.Column:
 
 def amount_spike_stream(payments: DataFrame, out_dir: str, factor: float = 5, min_previous: float = 1000) -> None:
     """Maintain laundering amount spikes as payments arrive in any time
-    order."""
+    order.
+
+    The stored history is partitioned by day, so a batch reads only the days
+    from its earliest new row on. The one row just before an account's
+    earliest new row is found in that day's history or, failing that, in a
+    small index holding each account's last row per day."""
     history_dir = os.path.join(out_dir, "history")
+    index_dir = os.path.join(out_dir, "day_index")
     changes_dir = os.path.join(out_dir, "changes")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.select(*_HISTORY), history_dir, batch_id)
+        new = batch.select(*_HISTORY).withColumn("_day", F.to_date("timestamp")).persist()
+        new.write.mode("overwrite").partitionBy("_day").parquet(batch_path(history_dir, batch_id))
+        starts = new.groupBy("from_account").agg(
+            F.min(_order_key()).alias("_start"), F.min_by("_day", _order_key()).alias("_start_day")
+        ).persist()
+        bounds = starts.agg(F.min("_start_day").alias("d0"), F.count_if(F.col("_start_day").isNull()).alias("nulls")) \
+            .first()
         history = read_batches(spark, history_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        new = read_batches(spark, history_dir).where(F.col("batch_id") == batch_id).drop("batch_id")
-        keyed = history.withColumn("_k", _order_key())
-        starts = new.groupBy("from_account").agg(F.min(_order_key()).alias("_start"))
-        touched = null_safe_join(keyed, starts, ["from_account"]).where(F.col("_start").isNotNull())
-        later = touched.where(F.col("_k") >= F.col("_start"))
+        if bounds.nulls == 0 and bounds.d0 is not None:
+            # Days before every account's earliest new row hold nothing that
+            # can change; their last rows come from the index instead.
+            history = history.where(F.col("_day") >= F.lit(bounds.d0))
+        # The touched accounts' rows in the days read; used three times below.
+        keyed = null_safe_join(history.withColumn("_k", _order_key()), starts, ["from_account"]).where(
+            F.col("_start").isNotNull()).persist()
+        later = keyed.where(F.col("_k") >= F.col("_start"))
+
+        row = F.struct(*[c for c in _HISTORY if c != "from_account"], "_day", "_k")
+        same_day = keyed.where((F.col("_k") < F.col("_start")) & F.col("_day").eqNullSafe(F.col("_start_day")))
+        candidates = same_day.select("from_account", row.alias("_r"))
+        index = read_batches(spark, index_dir)
+        if index is not None:
+            last_rows = latest_per_key(index.where(F.col("batch_id") < batch_id), ["from_account", "_day"])
+            earlier = null_safe_join(last_rows, starts, ["from_account"]).where(
+                F.col("_start").isNotNull()
+                & ((F.col("_day") < F.col("_start_day")) | (F.col("_day").isNull() & F.col("_start_day").isNotNull()))
+            )
+            candidates = candidates.unionByName(earlier.select("from_account", F.col("_r")))
         before = (
-            touched.where(F.col("_k") < F.col("_start"))
-            .groupBy("from_account")
-            .agg(F.max_by(F.struct(*[c for c in _HISTORY if c != "from_account"], "_k", "_start"), "_k").alias("_r"))
+            candidates.groupBy("from_account").agg(F.max_by("_r", "_r._k").alias("_r"))
             .select("from_account", "_r.*")
+            .join(starts.select("from_account", "_start", "_start_day"), ["from_account"])
         )
-        # The rows whose previous payment can have changed, and the one row
-        # before them that is the previous payment of the first.
-        rows = later.unionByName(before)
+        rows = later.unionByName(null_safe_join(before.drop("_start", "_start_day"), starts, ["from_account"]),
+                                 allowMissingColumns=True)
         changed = windows.previous_payment(rows).where(F.col("_k") >= F.col("_start"))
         cur, prev = F.col("amount_paid"), F.col("previous_amount")
         spike = (F.col("is_laundering") == 1) & (cur > F.lit(float(factor)) * prev) & (prev > F.lit(float(min_previous)))
@@ -202,6 +228,15 @@ def amount_spike_stream(payments: DataFrame, out_dir: str, factor: float = 5, mi
             F.coalesce(spike, F.lit(False)).alias("is_spike"),
         )
         write_batch(out, changes_dir, batch_id)
+        # The last row per account and day touched by this batch.
+        touched_days = new.select("from_account", "_day").distinct()
+        day_rows = null_safe_join(keyed.select("from_account", "_day", row.alias("_r")), touched_days.withColumn(
+            "_hit", F.lit(True)), ["from_account", "_day"]).where(F.col("_hit"))
+        day_last = day_rows.groupBy("from_account", "_day").agg(F.max_by("_r", "_r._k").alias("_r"))
+        write_batch(day_last, index_dir, batch_id)
+        keyed.unpersist()
+        starts.unpersist()
+        new.unpersist()
 
     run_until_caught_up(payments, os.path.join(out_dir, "checkpoint"), handler)
 
