@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,21 @@ def head_payments(tx: DataFrame, n: int = 5) -> DataFrame:
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs, models and stream checkpoints: the
-    cluster's checkpoint directory (``spark.checkpoint.dir``)."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    cluster's checkpoint directory (``spark.checkpoint.dir``). Only a local
+    session without one gets a fresh temporary folder; on a cluster the
+    setting is required."""
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current
+    if sc.master.startswith("local"):
+        # A single-machine session without a shared folder: use a fresh
+        # local one for this session.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No shared checkpoint directory: set spark.checkpoint.dir or call "
         "SparkContext.setCheckpointDir before running jobs that write output"
