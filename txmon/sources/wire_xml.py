@@ -292,28 +292,40 @@ def payments_to_wire_messages(tx: DataFrame) -> DataFrame:
     )
 
 
-def _xml_attribute(c: Column) -> Column:
+def xml_escape(c: Column) -> Column:
+    """Text escaped for XML content or a double-quoted attribute."""
     escaped = c
     for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         escaped = F.replace(escaped, F.lit(raw), F.lit(entity))
     return escaped
 
 
+_xml_attribute = xml_escape
+
+
 def message_xml(messages: DataFrame) -> Column:
     """The ``<WireTransfer>`` element of a message row, indented for a batch
-    document; null fields are written as empty elements."""
-    body = F.struct(
-        F.col("wire_id").alias("_id"), *[F.col(column).alias(element) for element, column in WIRE_ELEMENTS]
-    )
-    element = F.to_xml(body, {"rowTag": ROW_TAG, "attributePrefix": "_", "nullValue": ""})
-    return F.concat(F.lit("  "), F.regexp_replace(element, "\n", "\n  "))
+    document; a null field is written as an empty element. Built with string
+    expressions, so it stays inside generated code."""
+    lines = [F.concat(F.lit('  <WireTransfer id="'), xml_escape(F.col("wire_id")), F.lit('">'))]
+    for element, column in WIRE_ELEMENTS:
+        lines.append(
+            F.when(F.col(column).isNull(), F.lit(f"    <{element}/>")).otherwise(
+                F.concat(F.lit(f"    <{element}>"), xml_escape(F.col(column)), F.lit(f"</{element}>"))
+            )
+        )
+    lines.append(F.lit("  </WireTransfer>"))
+    return F.concat_ws("\n", *lines)
 
 
 def wire_batch_documents(messages: DataFrame, bank: str, date: str, batch_size: int = 10_000) -> DataFrame:
-    """Group messages (in ``wire_id``-rank order) into documents of at most
-    ``batch_size`` messages: ``batch_no`` and ``xml``, whose root carries
-    ``bank``, ``date`` and the document's true message count."""
-    ranked = with_positions(messages, "txn_id", "_rank", start=0)
+    """Group messages into documents of at most ``batch_size`` messages, in
+    the order of their rank-based ids (``WT-`` and the 1-based rank, as
+    :func:`payments_to_wire_messages` writes them): ``batch_no`` and ``xml``,
+    whose root carries ``bank``, ``date`` and the document's true message
+    count."""
+    rank = F.regexp_extract("wire_id", r"^WT-([0-9]+)$", 1).cast("long") - F.lit(1)
+    ranked = messages.withColumn("_rank", rank)
     keyed = ranked.select(
         F.floor(F.col("_rank") / F.lit(batch_size)).cast("long").alias("batch_no"),
         F.col("_rank"),
