@@ -135,21 +135,3 @@ def bucketed_running_sum(
         F.col("_run").isNull() & F.col("_carry").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_run"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
     return joined.withColumn(out, total).drop("_v", "_run", "_carry", _B)
-
-
-def reverse_order(spec: Sequence[tuple[str, str]]) -> list[Column]:
-    """Sort expressions for ``(column, 'asc'|'desc')`` pairs, reversed, with
-    nulls moved to the other end."""
-    out = []
-    for name, direction in spec:
-        if direction == "asc":
-            out.append(F.col(name).desc_nulls_last())
-        else:
-            out.append(F.col(name).asc_nulls_first())
-    return out
-
-
-def sort_order(spec: Sequence[tuple[str, str]]) -> list[Column]:
-    """Sort expressions for ``(column, 'asc'|'desc')`` pairs: ascending with
-    nulls first, descending with nulls last (Spark's defaults)."""
-    return [F.col(n).asc_nulls_first() if d == "asc" else F.col(n).desc_nulls_last() for n, d in spec]

@@ -37,8 +37,8 @@ from pyspark.sql import types as T
 
 from txmon.functions.workers import pickle_package_by_value
 from txmon.functions.positions import with_positions
-from txmon.functions.time import MINUTE_TIME_PATTERN, parse_minute_time
-from txmon.schema import WIRE_ELEMENTS, WIRE_FIELDS, WIRE_STORE_COLUMNS
+from txmon.functions.time import parse_minute_time
+from txmon.schema import WIRE_ELEMENTS, WIRE_STORE_COLUMNS
 
 pickle_package_by_value()
 
@@ -371,7 +371,7 @@ def read_wire_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "MINUTE_TIME_PATTERN",
+    "check_documents",
     "parse_wire_batches",
     "validate_wire_messages",
     "wire_message_rejections",
