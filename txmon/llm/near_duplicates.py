@@ -146,8 +146,10 @@ def near_duplicate_groups(
     linked = nodes.join(members, "fingerprint")
     roots = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     merged = linked.join(roots, "component").select("fingerprint", "component_id")
-    groups = nodes.join(merged, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    groups = stored(
+        nodes.join(merged, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")),
+        "fingerprint_groups")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
