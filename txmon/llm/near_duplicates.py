@@ -102,29 +102,39 @@ def _search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def search_keys(prints: DataFrame) -> DataFrame:
-    """``(key, fingerprint, side)`` rows for a column of distinct fingerprints."""
+    """``(key, fingerprint, part, side)`` rows for distinct fingerprints and the
+    part of the link graph that each is known to belong to."""
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = batch["fingerprint"].to_numpy(np.int64)
-            for at in range(0, len(values), 2_000):
-                part = values[at : at + 2_000]
-                rows, keys, sides = _search_keys(part)
-                yield pd.DataFrame({"key": keys, "fingerprint": part[rows], "side": sides})
+            for at in range(0, len(batch), 2_000):
+                some = batch.iloc[at : at + 2_000]
+                values = some["fingerprint"].to_numpy(np.int64)
+                rows, keys, sides = _search_keys(values)
+                yield pd.DataFrame({"key": keys, "fingerprint": values[rows], "part": some["part"].to_numpy(np.int64)[rows], "side": sides})
 
-    return prints.select("fingerprint").mapInPandas(expand, "key long, fingerprint long, side byte")
+    return prints.select("fingerprint", "part").mapInPandas(expand, "key long, fingerprint long, part long, side byte")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct fingerprints that differ in at most
-    ``max_bits`` (up to 4) bits; a pair can come more than once."""
+    """Links ``(a, b)`` between distinct fingerprints that differ in at most
+    ``max_bits`` (up to 4) bits, enough of them to join all that belong together.
+
+    A large group of near copies meets under the same keys. So each fingerprint
+    is first compared with just one other under each key, which joins nearly all
+    of such a group. After that, only pairs that aren't joined yet are sought."""
     if not 0 <= max_bits <= 4:
         raise ValueError("the search keys cover up to 4 differing bits")
-    keys = search_keys(prints)
+    close = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    keys = search_keys(prints.select("fingerprint", F.col("fingerprint").alias("part")))
     seekers = keys.where("side = 0").select("key", F.col("fingerprint").alias("a"))
-    found = keys.where("side = 1").select("key", F.col("fingerprint").alias("b"))
-    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return seekers.join(found, "key").where((F.col("a") != F.col("b")) & (apart <= max_bits)).select("a", "b")
+    hubs = keys.where("side = 1").groupBy("key").agg(F.min("fingerprint").alias("b"))
+    first = stored(seekers.join(hubs, "key").where(close).select("a", "b").distinct(), "fingerprint_links")
+    parts = connected_components(first, "a", "b").withColumnRenamed("node", "fingerprint")
+    keys = search_keys(prints.join(parts, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("part")))
+    seekers = keys.where("side = 0").select("key", F.col("fingerprint").alias("a"), F.col("part").alias("part_a"))
+    found = keys.where("side = 1").select("key", F.col("fingerprint").alias("b"), F.col("part").alias("part_b"))
+    return first.union(seekers.join(found, "key").where(close & (F.col("part_a") != F.col("part_b"))).select("a", "b"))
 
 
 def near_duplicate_groups(
