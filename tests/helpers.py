@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-TABLES = ["payments", "ledger_lines", "wire_batches", "wire_store"]
+TABLES = ["payments", "ledger_lines", "wire_batches", "wire_store", "wire_archive"]
 
 
 def data_dir(scale: str) -> str:
@@ -35,6 +36,8 @@ def _norm(v):
         return None
     if v is pd.NaT or v is pd.NA:
         return None
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:

@@ -124,11 +124,11 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 def test_first_rows_in_source_order(spark):
     from tests.helpers import data_dir
-    from txmon.functions.positions import first_rows
+    from txmon.functions.positions import first_range, first_rows
     from txmon.sources.tables import read_payments
 
     tx = read_payments(spark, data_dir("odd"))
     ids = sorted(r.txn_id for r in tx.select("txn_id").collect())
     for n in (5, 200, 5000, len(ids) + 10):
-        got = sorted(r.txn_id for r in first_rows(tx, "txn_id", n, bucket_bits=10).select("txn_id").collect())
-        assert got == ids[:n]
+        for rows in (first_rows(tx, "txn_id", n), first_range(tx, "txn_id", n, bucket_bits=10)):
+            assert sorted(r.txn_id for r in rows.select("txn_id").collect()) == ids[:n]

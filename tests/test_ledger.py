@@ -68,3 +68,13 @@ def test_csv_files_round_trip_in_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(body) + "\n")
     out = ledger.read_transactions_csv(spark, str(tmp_path / "a.csv")).orderBy("txn_id").collect()
     assert [(r.txn_id, r.from_account, r.to_bank) for r in out] == [(0, "80012E345", 10), (1, "B", 12)]
+
+
+def test_files_are_numbered_by_path_not_by_size(spark, tmp_path):
+    from txmon.sources.ledger import read_ledger_files
+
+    (tmp_path / "a.csv").write_text("a1\na2\n")
+    (tmp_path / "b.csv").write_text("".join(f"b{i}\n" for i in range(1, 500)))
+    rows = read_ledger_files(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [r.line for r in rows[:4]] == ["a1", "a2", "b1", "b2"]
+    assert [r.line_no for r in rows[:4]] == [1, 2, 1, 2] and len(rows) == 501

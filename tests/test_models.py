@@ -116,3 +116,21 @@ def test_risk_model_invariants(spark, tmp_path):
     assert (importance["importance"] >= 0).all()
     report = spark.read.parquet(str(tmp_path / "risk" / "classification_report")).toPandas().set_index("row_name")
     assert list(report.index) == ["Legitimate", "Fraud", "accuracy", "macro avg", "weighted avg"]
+
+
+def test_risk_model_finds_fraud_that_it_was_not_trained_on(spark):
+    from txmon.plans import models
+
+    scored = models.account_risk_scoring(spark, data_dir("sf0.01")).toPandas()
+    unseen_fraud = scored[(scored["split"] == "test") & (scored["is_fraud"] == 1)]
+    assert len(unseen_fraud) and (unseen_fraud["risk_score"] > 50).any()
+
+
+def test_risk_model_does_not_depend_on_partitions(spark):
+    from txmon.operators import risk
+    from txmon.plans import models
+
+    inputs = risk.model_inputs(models._profiles(spark, data_dir("sf0.001")))
+    weights = risk.balanced_class_weights(inputs)
+    fits = [risk.fit_risk_model(rows, weights).featureImportances.toArray().tolist() for rows in (inputs, inputs.repartition(7))]
+    assert fits[0] == fits[1]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.frames import payments
 from tests.helpers import assert_frames_match, data_dir
 from txmon.operators import rules, summaries, windows
 from txmon.plans import analysis, ingest
@@ -107,3 +108,16 @@ def test_anomaly_stream_scores_each_payment_once(spark, tmp_path):
     batch = models.score_payments(spark, d, model_dir)
     assert streamed.count() == batch.count() == read_table(spark, d, "payments").count()
     assert_frames_match(streamed.toPandas(), batch.toPandas(), rel=0.0)
+
+
+def test_spike_stream_keeps_payments_without_an_account(spark, tmp_path):
+    """Null accounts share one history; the rows are made up for the test."""
+    rows = [{"from_account": None, "amount_paid": a, "is_laundering": y} for a, y in ((2e3, 0), (2e4, 1), (2e5, 1), (3e5, 1))]
+    tx = payments(spark, rows)
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    for low in (0, 2):
+        tx.where(F.col("txn_id").between(low, low + 1)).coalesce(1).write.mode("append").parquet(live)
+        S.amount_spike_stream(S.conform_payments(S.file_stream(spark, live, "part-*.parquet")), out)
+    got = S.amount_spike_result(spark, out).toPandas()
+    assert sorted(got["txn_id"]) == [1, 2]
+    assert_frames_match(got, windows.amount_spikes(tx).toPandas())

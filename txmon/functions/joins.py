@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 # Small lookup tables (category dictionaries, histograms) up to this many
 # rows are broadcast; anything larger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 10_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows
-    (checked with a count, so ``df`` should be a small aggregate), else as
-    it is. A small ``df`` is cached by the check, so the join does not
-    compute it again."""
-    cached = df.persist()
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    """``df`` as a broadcast local table when it has at most ``max_rows`` rows,
+    else as it is. ``df`` should be a small aggregate: it is computed once here,
+    and nothing stays cached, so a later call sees later data."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

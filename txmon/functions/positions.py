@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from txmon.functions.ordered import bucketed_row_number
 
-# Ids are grouped into ranges of 2**20; a range is numbered in one task and
+# Ids are grouped into ranges of 2**16; a range is numbered in one task and
 # ranges are offset by the row counts of all earlier ranges.
-DEFAULT_BUCKET_BITS = 20
+DEFAULT_BUCKET_BITS = 16
 
 
 def with_positions(
@@ -36,16 +36,16 @@ def with_positions(
     return numbered.withColumn(out, F.col(out) + F.lit(start - 1))
 
 
-# Up to this many rows, a first-n request is a plain top-k (each partition
-# keeps n rows, one task merges them). Beyond it the id range holding the
-# first n rows is found from per-range counts and only that range is read.
-TOP_K_LIMIT = 100
+def first_rows(df: DataFrame, order_col: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest ``order_col``: each partition keeps ``n``
+    rows and one task merges them. For previews and small exports."""
+    return df.orderBy(F.col(order_col).asc()).limit(n)
 
 
-def first_rows(df: DataFrame, order_col: str, n: int, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
-    """The ``n`` rows with the lowest ``order_col`` (unique, non-null)."""
-    if n <= TOP_K_LIMIT:
-        return df.orderBy(F.col(order_col).asc()).limit(n)
+def first_range(df: DataFrame, order_col: str, n: int, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """As :func:`first_rows` for an ``n`` too large for one task: counts per id
+    range tell where the rows end, and only that part is read and numbered.
+    ``order_col`` is unique and never null."""
     bucket = F.shiftright(F.col(order_col), bucket_bits)
     counts = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)

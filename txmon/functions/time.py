@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy/MM/dd HH:mm, digits exactly as wide as the pattern.
-MINUTE_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$"
+# yyyy/MM/dd HH:mm, digits exactly as wide as the pattern, and nothing after it.
+MINUTE_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def parse_minute_time(c: str | Column) -> Column:

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txmon.functions.workers import pickle_package_by_value, spread_for_python
+from txmon.sources.tables import stored
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.quantiles import approx_percentile, exact_percentile
 
@@ -174,22 +175,13 @@ def sample_for_trees(features: DataFrame, n_trees: int, psi: int, seed: int, n_r
     )
 
 
-def fit_isolation_forest(
-    features: DataFrame,
-    n_trees: int = 100,
-    max_samples: int = 256,
-    contamination: float = 0.01,
-    seed: int = 42,
-    exact_offset: bool = True,
+def grow_forest(
+    features: DataFrame, n_trees: int = 100, max_samples: int = 256, contamination: float = 0.01, seed: int = 42,
 ) -> IsolationForest:
-    """Fit a forest on ``txn_id`` / ``features`` (``array<double>``) rows and
-    fix its offset at the ``contamination`` quantile of all rows' raw
-    scores. Labels are not used."""
-    # The rows are read three times (count, sample, offset); keep them.
-    features = features.persist()
+    """Grow the trees on ``txn_id`` / ``features`` (``array<double>``) rows,
+    with an offset of 0. Labels are not used."""
     n_rows = features.count()
     if n_rows == 0:
-        features.unpersist()
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n_rows)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
@@ -207,14 +199,24 @@ def fit_isolation_forest(
 
     nodes = sample.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-    forest = IsolationForest(nodes=nodes, psi=psi, offset=0.0, n_trees=n_trees, seed=seed,
-                             contamination=contamination)
-    raw = raw_scores(features, forest).persist()
-    q = contamination
-    forest.offset = exact_percentile(raw, "raw_score", q) if exact_offset else approx_percentile(raw, "raw_score", q)
-    raw.unpersist()
-    features.unpersist()
-    return forest
+    return IsolationForest(nodes=nodes, psi=psi, offset=0.0, n_trees=n_trees, seed=seed, contamination=contamination)
+
+
+def fit_and_score(features: DataFrame, exact_offset: bool = True, **params) -> tuple[IsolationForest, DataFrame]:
+    """Grow a forest, score every row once, and fix the forest's offset at the
+    ``contamination`` quantile of these raw scores. Returns the forest and the
+    rows with ``raw_score``, stored without their features."""
+    forest = grow_forest(features.select("txn_id", "features"), **params)
+    raw = stored(raw_scores(features, forest).drop("features"), "raw_anomaly_scores")
+    percentile = exact_percentile if exact_offset else approx_percentile
+    forest.offset = percentile(raw, "raw_score", forest.contamination)
+    return forest, raw
+
+
+def fit_isolation_forest(features: DataFrame, exact_offset: bool = True, **params) -> IsolationForest:
+    """A forest fitted on ``txn_id`` / ``features`` rows with its offset; takes
+    the parameters of :func:`grow_forest`."""
+    return fit_and_score(features.select("txn_id", "features"), exact_offset, **params)[0]
 
 
 def _score_function(spark: SparkSession, forest: IsolationForest):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txmon.functions.joins import broadcast_if_small
 from txmon.functions.money import exact_sum, mean_of
+from txmon.sources.tables import stored
 
 CATEGORY_COLUMNS = ("payment_currency", "receiving_currency", "payment_format")
 
@@ -270,7 +271,8 @@ def account_profiles(tx: DataFrame) -> DataFrame:
     stats = _senders(tx).groupBy("from_account").agg(
         *_statistics_columns(), _mismatch_rate_column(), _common_format_column()
     )
-    stats = stats.withColumn("is_fraud", (F.col("fraud_count") > 0).cast("int"))
+    # The result and the format codes both read the aggregate; compute it once.
+    stats = stored(stats.withColumn("is_fraud", (F.col("fraud_count") > 0).cast("int")), "account_statistics")
     formats = stats.where(F.col("common_format").isNotNull()).select("common_format").distinct()
     format_codes = formats.select(
         F.col("common_format").alias("_format"),

@@ -16,13 +16,12 @@ FOREST_PARAMS = {
     "numTrees": 100,
     "featureSubsetStrategy": "sqrt",
     "seed": 42,
-    "maxDepth": 10,
+    # Shallow trees: with few fraud accounts, deep ones learn them by heart and
+    # find no new ones.
+    "maxDepth": 3,
     "maxBins": 64,
     "impurity": "gini",
-    # Split more nodes per pass over the data and keep each row's node ids
-    # cached between passes: fewer, cheaper passes for deep trees.
     "maxMemoryInMB": 1024,
-    "cacheNodeIds": True,
 }
 
 
@@ -80,9 +79,12 @@ def model_inputs(profiles: DataFrame) -> DataFrame:
     )
 
 
-def fit_risk_model(train_inputs: DataFrame, weights: DataFrame, **params) -> RandomForestClassificationModel:
-    """A class-weighted random forest on the training accounts."""
+def fit_risk_model(train_inputs: DataFrame, weights: DataFrame, partitions: int = 32, **params) -> RandomForestClassificationModel:
+    """A class-weighted random forest on the training accounts. The same rows,
+    seed and ``partitions`` give the same forest."""
     weighted = train_inputs.join(F.broadcast(weights.select("is_fraud", "weight")), "is_fraud")
+    # Bootstrap samples follow partitions and row order, so fix both.
+    weighted = weighted.repartition(partitions, "from_account").sortWithinPartitions("from_account")
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                 **{**FOREST_PARAMS, **params})
     return rf.fit(weighted)
@@ -196,6 +198,6 @@ def feature_importance(model: RandomForestClassificationModel, spark: SparkSessi
     """Mean impurity decrease per risk feature (normalised to sum to 1),
     largest first, with one bar mark per whole 0.02."""
     values = [float(v) for v in model.featureImportances.toArray()]
-    rows = list(zip(RISK_FEATURES, values))
+    rows = sorted(zip(RISK_FEATURES, values, strict=True), key=lambda r: (-r[1], r[0]))
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.withColumn("bar", F.repeat(F.lit("█"), F.floor(F.col("importance") / F.lit(0.02)).cast("int")))

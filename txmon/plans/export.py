@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txmon.plans.ingest import ingest_wire_batches
 from txmon.sources import wire_xml
-from txmon.sources.tables import head_payments, new_run_dir, read_payments, read_table
+from txmon.sources.tables import head_payments, new_run_dir, read_payments, read_table, stored
 
 EXPORT_BANK = "Example Bank"
 EXPORT_DATE = "2024-01-01"
@@ -30,18 +30,6 @@ def payments_to_wire_messages(
     return stored
 
 
-def write_wire_batches(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_size: int = 10_000,
-    bank: str = EXPORT_BANK, date: str = EXPORT_DATE,
-) -> str:
-    """Write every stored payment as XML batch documents of at most
-    ``batch_size`` messages; returns the folder written."""
-    out_dir = out_dir or new_run_dir(spark, "wire_batches")
-    messages = wire_xml.payments_to_wire_messages(read_payments(spark, tables_dir))
-    wire_xml.write_wire_xml(wire_xml.wire_batch_documents(messages, bank, date, batch_size), out_dir)
-    return out_dir
-
-
 def export_wire_xml(
     spark: SparkSession, tables_dir: str, n: int = 200, out_dir: str | None = None,
     bank: str = EXPORT_BANK, date: str = EXPORT_DATE,
@@ -49,8 +37,8 @@ def export_wire_xml(
     """The first ``n`` payments in source order as wire messages, written as
     one batch document under ``out_dir``; returns the messages."""
     out_dir = out_dir or new_run_dir(spark, "export_wire_xml")
-    messages = wire_xml.payments_to_wire_messages(head_payments(read_payments(spark, tables_dir), n))
-    messages = messages.persist()
+    first = head_payments(read_payments(spark, tables_dir), n)
+    messages = stored(wire_xml.payments_to_wire_messages(first), "first_wire_messages")
     wire_xml.write_wire_xml(wire_xml.wire_batch_documents(messages, bank, date, batch_size=max(n, 1)), out_dir)
     return messages
 

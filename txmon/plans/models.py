@@ -8,20 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.operators import anomaly, features
-from txmon.sources.tables import new_run_dir, read_payments
+from txmon.sources.tables import new_run_dir, read_payments, stored
 
 FOREST_PARAMS = {"n_trees": 100, "max_samples": 256, "contamination": 0.01, "seed": 42}
 
 
-def fit_and_save_forest(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> str:
+#: What the scan's result and reports show of a payment.
+DETAILS = ["from_account", "from_bank", "to_bank", "amount_paid", "payment_format", "currency_mismatch", "is_laundering"]
+
+
+def fit_save_and_score(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
     """Fit the isolation forest on every payment's features and save it with
-    its offset; returns the model folder."""
-    model_dir = model_dir or new_run_dir(spark, "isolation_forest")
+    its offset and category codes. Returns the flagged scores that fixed the
+    offset, with the payment details."""
     tx = read_payments(spark, tables_dir)
     codes_path = os.path.join(model_dir, "codes")
     features.category_codes(tx).write.mode("overwrite").parquet(codes_path)
-    matrix = features.anomaly_feature_matrix(tx, spark.read.parquet(codes_path))
-    anomaly.fit_isolation_forest(matrix, **FOREST_PARAMS).save(spark, model_dir)
+    rows = features.feature_matrix(
+        features.transaction_features(tx, spark.read.parquet(codes_path)), features.ANOMALY_FEATURES)
+    forest, raw = anomaly.fit_and_score(rows.select("txn_id", "features", *DETAILS), **FOREST_PARAMS)
+    forest.save(spark, model_dir)
+    return anomaly.flag_anomalies(raw.withColumn("anomaly_score", F.col("raw_score") - F.lit(forest.offset)))
+
+
+def fit_and_save_forest(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> str:
+    """Fit and save the forest; returns the model folder."""
+    model_dir = model_dir or new_run_dir(spark, "isolation_forest")
+    fit_save_and_score(spark, tables_dir, model_dir)
     return model_dir
 
 
@@ -58,21 +71,7 @@ def anomaly_detection(spark: SparkSession, tables_dir: str, out_dir: str | None
     summary, confusion counts, the 10 lowest scores, flagged rows per
     format and the flagged rows that are known fraud."""
     out_dir = out_dir or new_run_dir(spark, "anomaly_detection")
-    model_dir = fit_and_save_forest(spark, tables_dir, os.path.join(out_dir, "model"))
-    forest = anomaly.IsolationForest.load(spark, model_dir)
-    # Score the feature rows with the payment details carried along, so the
-    # reports need no join back to the payments.
-    tx = read_payments(spark, tables_dir)
-    rows = features.feature_matrix(features.transaction_features(tx, saved_codes(spark, model_dir)),
-                                   features.ANOMALY_FEATURES)
-    raw = anomaly.raw_scores(rows, forest)
-    scored_rows = anomaly.flag_anomalies(raw.withColumn("anomaly_score", F.col("raw_score") - F.lit(forest.offset)))
-    details_path = os.path.join(out_dir, "scored_payments")
-    scored_rows.select(
-        "txn_id", "anomaly_score", "ai_prediction", "ai_flag", "from_account", "from_bank", "to_bank", "amount_paid",
-        "payment_format", "currency_mismatch", "is_laundering",
-    ).write.mode("overwrite").parquet(details_path)
-    detailed = spark.read.parquet(details_path)
+    detailed = fit_save_and_score(spark, tables_dir, os.path.join(out_dir, "model"))
     scored = detailed.select("txn_id", "anomaly_score", "ai_prediction", "ai_flag")
     reports = {
         "summary": anomaly.anomaly_summary(detailed),
@@ -105,20 +104,17 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_risk_model(spark: SparkSession, tables_dir: str, out_dir: str):
     """Profile accounts, split them, fit the weighted forest on the training
-    accounts and save it under ``out_dir``. Returns the profiles (persisted),
-    the split, the model inputs and the model."""
+    accounts and save it under ``out_dir``. Returns the profiles, the model
+    inputs with their split, and the model; both tables are stored."""
     from txmon.operators import risk
 
-    profiles_path = os.path.join(out_dir, "profiles")
-    _profiles(spark, tables_dir).write.mode("overwrite").parquet(profiles_path)
-    profiles = spark.read.parquet(profiles_path)
-    split = risk.stratified_split(profiles)
-    inputs = risk.model_inputs(profiles).join(split.select("from_account", "split"), "from_account")
+    profiles = stored(_profiles(spark, tables_dir), "risk_profiles")
+    split = risk.stratified_split(profiles).select("from_account", "split")
+    inputs = stored(risk.model_inputs(profiles).join(split, "from_account"), "risk_inputs")
     train = inputs.where(F.col("split") == "train")
-    weights = risk.balanced_class_weights(split.where(F.col("split") == "train"))
-    model = risk.fit_risk_model(train, weights)
+    model = risk.fit_risk_model(train, risk.balanced_class_weights(train))
     model.write().overwrite().save(os.path.join(out_dir, "model"))
-    return profiles, split, inputs, model
+    return profiles, inputs, model
 
 
 def account_risk_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +127,7 @@ def account_risk_scoring(spark: SparkSession, tables_dir: str, out_dir: str | No
     from txmon.operators import risk
 
     out_dir = out_dir or new_run_dir(spark, "account_risk_scoring")
-    profiles, split, inputs, model = train_risk_model(spark, tables_dir, out_dir)
+    profiles, inputs, model = train_risk_model(spark, tables_dir, out_dir)
     scored = risk.risk_categories(risk.risk_scores(inputs, model))
     result = scored.select("from_account", F.col("is_fraud").cast("int").alias("is_fraud"), "split", "risk_score",
                            "risk_category")
@@ -166,7 +162,7 @@ def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txmon.operators import risk
 
     out_dir = new_run_dir(spark, "risk_scores")
-    _, _, inputs, _ = train_risk_model(spark, tables_dir, out_dir)
+    _, inputs, _ = train_risk_model(spark, tables_dir, out_dir)
     model = RandomForestClassificationModel.load(os.path.join(out_dir, "model"))
     return risk.risk_categories(risk.risk_scores(inputs, model)).select("from_account", "risk_score", "risk_category")
 
@@ -174,5 +170,5 @@ def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txmon.operators import risk
 
-    _, _, _, model = train_risk_model(spark, tables_dir, new_run_dir(spark, "feature_importance"))
+    _, _, model = train_risk_model(spark, tables_dir, new_run_dir(spark, "feature_importance"))
     return risk.feature_importance(model, spark)

@@ -141,26 +141,26 @@ def ledger_line_rejections(lines: DataFrame) -> DataFrame:
 
 
 def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files as raw lines: ``line_id`` ascending in file and
-    line order, ``file_name``, 1-based ``line_no`` within the file and the
+    """Read CSV export files as raw lines: ``line_id`` ascending in file path
+    and line order, ``file_name``, 1-based ``line_no`` within the file and the
     line text. Nothing is inferred; parse with :func:`ingest_ledger_lines`."""
     from txmon.functions.ordered import bucketed_row_number
 
     raw = spark.read.option("lineSep", "\n").text(path)
     lines = raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
+        F.monotonically_increasing_id().alias("_read"),
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
     )
+    # A block is read by one task, in order; blocks are ordered by file and place.
+    per_file = bucketed_row_number(
+        lines, keys=["file_name"], bucket=F.col("_block"), bucket_order=F.col("_bucket").asc(),
+        order=[F.col("_read").asc()], out="line_no")
     numbered = bucketed_row_number(
-        lines,
-        keys=["file_name"],
-        bucket=F.shiftright(F.col("line_id"), 20),
-        bucket_order=F.col("_bucket").asc(),
-        order=[F.col("line_id").asc()],
-        out="line_no",
-    )
-    return numbered.select("line_id", "file_name", "line_no", "line")
+        per_file, keys=[], bucket=F.struct("file_name", "_block"), bucket_order=F.col("_bucket").asc(),
+        order=[F.col("_read").asc()], out="line_id")
+    return numbered.select((F.col("line_id") - 1).alias("line_id"), "file_name", "line_no", "line")
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -97,6 +97,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_root(spark), "txmon", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the work root and read back,
+    for results that several later steps read."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_side_outputs(spark: SparkSession, job: str, outputs: dict[str, DataFrame], out_dir: str | None = None) -> str:
     """Write a job's reports (small tables) as Parquet, one folder each, under
     ``out_dir`` (a fresh folder under the work root by default); returns the

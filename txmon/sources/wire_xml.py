@@ -265,8 +265,9 @@ def _amount_text(c: Column) -> Column:
     """Decimal text that reads back to the same double: the shortest
     round-trip digits, written without an exponent."""
     shortest = c.cast("string")
-    plain = shortest.try_cast("decimal(38,10)").cast("string")
-    return F.when(shortest.contains("E"), plain).otherwise(shortest)
+    large = shortest.try_cast("decimal(38,10)").cast("string")
+    small = F.rtrim(shortest.try_cast("decimal(38,37)").cast("string"), F.lit("0"))
+    return F.when(~shortest.contains("E"), shortest).when(F.abs(c) < 1, small).otherwise(large)
 
 
 def payments_to_wire_messages(tx: DataFrame) -> DataFrame:
@@ -278,7 +279,7 @@ def payments_to_wire_messages(tx: DataFrame) -> DataFrame:
     return ranked.select(
         F.format_string("WT-%06d", F.col("_rank")).alias("wire_id"),
         "txn_id",
-        F.date_format("timestamp", "yyyy/MM/dd HH:mm").alias("timestamp"),
+        F.replace(F.substring(F.col("timestamp").cast("string"), 1, 16), F.lit("-"), F.lit("/")).alias("timestamp"),
         F.col("from_bank").cast("string").alias("from_bank"),
         "from_account",
         F.col("to_bank").cast("string").alias("to_bank"),
@@ -348,9 +349,8 @@ def wire_batch_documents(messages: DataFrame, bank: str, date: str, batch_size:
 
 
 def write_wire_xml(documents: DataFrame, path: str) -> None:
-    """Write each document as its own UTF-8 file, one folder per batch
-    (``batch_no=<n>``)."""
-    documents.repartition("batch_no").write.mode("overwrite").partitionBy("batch_no").text(path)
+    """Write each document as its own UTF-8 file, all in one folder."""
+    documents.select("xml").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_wire_files(spark: SparkSession, path: str) -> DataFrame:

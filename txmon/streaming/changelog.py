@@ -28,13 +28,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """All batches written under ``root`` with their ``batch_id``, or None
-    when nothing has been written yet."""
-    if not _exists(spark, root):
+    when nothing has been written yet. Batches without the marker that Spark
+    writes last are unfinished and left out."""
+    paths = _finished_batches(spark, root)
+    if not paths:
         return None
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    return reader.option("basePath", root).parquet(root)
+    return reader.option("basePath", root).parquet(*paths)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
@@ -63,8 +65,8 @@ def run_until_caught_up(
     return query
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _finished_batches(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    pattern = jvm.org.apache.hadoop.fs.Path(root, "batch_id=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or ())

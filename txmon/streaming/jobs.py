@@ -214,11 +214,10 @@ def amount_spike_stream(payments: DataFrame, out_dir: str, factor: float = 5, mi
         before = (
             candidates.groupBy("from_account").agg(F.max_by("_r", "_r._k").alias("_r"))
             .select("from_account", "_r.*")
-            .join(starts.select("from_account", "_start", "_start_day"), ["from_account"])
         )
-        rows = later.unionByName(null_safe_join(before.drop("_start", "_start_day"), starts, ["from_account"]),
-                                 allowMissingColumns=True)
-        changed = windows.previous_payment(rows).where(F.col("_k") >= F.col("_start"))
+        rows = later.unionByName(null_safe_join(before, starts, ["from_account"]), allowMissingColumns=True)
+        # Only laundering payments can be spikes, now or after a later batch.
+        changed = windows.previous_payment(rows).where((F.col("_k") >= F.col("_start")) & (F.col("is_laundering") == 1))
         cur, prev = F.col("amount_paid"), F.col("previous_amount")
         spike = (F.col("is_laundering") == 1) & (cur > F.lit(float(factor)) * prev) & (prev > F.lit(float(min_previous)))
         out = changed.select(
