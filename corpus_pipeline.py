@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.llm import byte_bpe, credentials, leaks, near_duplicates, toxicity
-from txmon.llm.common import stored, text_or_empty, tokenizer_file
-from txmon.sources.tables import read_table
+from txmon.llm.common import text_or_empty, tokenizer_file
+from txmon.sources.tables import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,19 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txmon.sources.tables import new_run_dir
-
-SPACES = " \t\n\x0b\x0c\r"
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to a fresh folder under the shared work root and
-    read back, so that several later reads don't compute it again and a lost
-    executor costs no recomputation."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_or_empty(text: str | Column) -> Column:
     """The text column with null read as an empty text."""

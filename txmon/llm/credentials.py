@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmon.llm.common import free_name, stored, text_or_empty
-from txmon.sources.tables import read_table
+from txmon.llm.common import free_name, text_or_empty
+from txmon.sources.tables import read_table, stored
 
 #: Kinds in the order in which spans that start together are listed.
 BASE_KINDS = ("assign", "access", "hex")

@@ -24,8 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmon.llm.common import stored, text_or_empty
-from txmon.sources.tables import read_table
+from txmon.llm.common import text_or_empty
+from txmon.sources.tables import read_table, stored
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg canvas iframe object select textarea button dialog".split())

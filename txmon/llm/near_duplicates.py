@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmon.functions.components import connected_components
 from txmon.llm import golay
-from txmon.llm.common import free_name, stored, text_or_empty
-from txmon.llm.components import connected_components
-from txmon.sources.tables import read_table
+from txmon.llm.common import free_name, text_or_empty
+from txmon.sources.tables import read_table, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

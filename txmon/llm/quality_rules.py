@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmon.llm.common import stored, text_or_empty
-from txmon.sources.tables import read_table
+from txmon.llm.common import text_or_empty
+from txmon.sources.tables import read_table, stored
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20

@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmon.llm.common import stored, text_or_empty
-from txmon.sources.tables import new_run_dir, read_table
+from txmon.llm.common import text_or_empty
+from txmon.sources.tables import new_run_dir, read_table, stored
 
 #: Bounds the size of an archive, which one task reads whole.
 RECORDS_PER_FILE = 4_000
