@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txmon.functions.joins import broadcast_if_small
 from txmon.llm.common import read_bytes, text_or_empty, tokenizer_file
 from txmon.llm.token_counts import WHITE_SPACE, byte_letters
 from txmon.sources.tables import new_run_dir, read_table
@@ -53,6 +55,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, zeros = [], []
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in reversed(range(bits)):
             ones = (ids >> bit & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
@@ -111,12 +114,13 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All tokens in order: undoes the planes' orders from the last plane up."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.length, kind)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             before = np.empty_like(ids)
             before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << bit)
+            before[ones] = ids[zeros:] | kind(1 << bit)
             ids = before
         return ids
 
@@ -161,18 +165,19 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(model)
         settings = json.loads(model)
-        self.special = [t["content"] for t in settings["added_tokens"]]
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)")
         self.pieces = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.words = regex.compile(f"[^{WHITE_SPACE}]+")
-        self.letters = {b: c for c, b in byte_letters().items()}
+        self.words = re.compile(f"[^{WHITE_SPACE}]+")
+        self.letters = str.maketrans({chr(b): c for c, b in byte_letters().items()})
+        self.tokenize = self.tokenizer.model.tokenize
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() or max(word) < "İ":
-            # Latin letters lower-case one by one and have no combining marks.
-            if not any(s in word for s in self.special):
-                ids = self[word] = b"".join(map(self.part, self.pieces.findall(word.lower())))
-                return ids
+        # Latin letters lower-case one by one and have no combining marks.
+        if (word.isascii() or max(word) < "İ") and not self.special.search(word):
+            lower = word.lower()
+            ids = self[word] = self.part(lower) if word.isalpha() else b"".join(map(self.part, self.pieces.findall(lower)))
+            return ids
         encoded = self.tokenizer.encode(word, add_special_tokens=False)
         ids = self[word] = np.array(encoded.ids, "<u4").tobytes()
         return ids
@@ -180,8 +185,9 @@ class WordIds(dict):
     def part(self, piece: str) -> bytes:
         ids = self.parts.get(piece)
         if ids is None:
-            letters = "".join([self.letters[b] for b in piece.encode()])
-            ids = self.parts[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+            letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+            tokens = self.tokenize(letters)
+            ids = self.parts[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -264,7 +270,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = shards.select("path", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     columns = "path string, first_id long, size long, doc_id long, start long, n_tokens long, token_ids binary"
-    rows = files.mapInPandas(unpack, columns).join(offsets, "path")
+    rows = files.mapInPandas(unpack, columns).join(broadcast_if_small(offsets), "path")
     doc_id = F.when(F.col("doc_id") != F.lit(-1 << 63), F.col("doc_id"))
     return rows.select(doc_id.alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
 
