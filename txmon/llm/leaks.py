@@ -40,12 +40,16 @@ FILTER_BITS = 22
 class WordHashes(dict):
     """XXH64 of words, remembered up to a number of words."""
 
-    def __missing__(self, word: str) -> int:
+    def __init__(self):
         from xxhash import xxh64_intdigest
 
+        super().__init__()
+        self.digest = xxh64_intdigest
+
+    def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        value = self[word] = xxh64_intdigest(word)
+        value = self[word] = self.digest(word)
         return value
 
     def of(self, text: str) -> np.ndarray:
@@ -131,6 +135,7 @@ class LeakFinder:
 
     def _find(self, words: np.ndarray, hits: dict[int, np.ndarray]) -> list[tuple[object, float, int, int]]:
         best: dict[object, tuple[float, int, int]] = {}
+        counts: dict[int, np.ndarray] = {}
         share = 2 * self.min_similarity / (1 + self.min_similarity)
         for length, (size, ids, own, prints, near) in self.lengths.items():
             places = hits[size]
@@ -138,9 +143,11 @@ class LeakFinder:
             need = math.ceil(share * count - 1e-9)
             if len(places) < need or length > len(words):
                 continue
-            seen = np.zeros(len(words) + 1, np.int32)
-            seen[places + 1] = 1
-            seen = np.cumsum(seen)
+            if size not in counts:
+                seen = np.zeros(len(words) + 1, np.int32)
+                seen[places + 1] = 1
+                counts[size] = np.cumsum(seen)
+            seen = counts[size]
             last = len(words) - length + 1
             starts = np.nonzero(seen[count : count + last] - seen[:last] >= need)[0]
             for part in np.array_split(starts, -(-len(starts) // 4_096)) if len(starts) else ():
@@ -149,9 +156,9 @@ class LeakFinder:
                 candidates = np.zeros((len(part), len(ids)), bool)
                 for block in range(BLOCKS):
                     candidates |= near[block][fingerprints[:, block]]
-                for w, i in zip(*np.nonzero(candidates), strict=True):
-                    if np.bitwise_count(fingerprints[w] ^ prints[i]).sum() > RADIUS:
-                        continue
+                windows, found = np.nonzero(candidates)
+                close = np.bitwise_count(fingerprints[windows] ^ prints[found]).sum(axis=1) <= RADIUS
+                for w, i in zip(windows[close], found[close], strict=True):
                     at = int(part[w])
                     similarity = weighted_similarity(shingles(words[at : at + length], size), own[i])
                     if similarity >= self.min_similarity and similarity > best.get(ids[i], (0.0,))[0]:
