@@ -7,7 +7,7 @@ the file: the token at a position, how often a token occurs in a range, and
 where its k-th occurrence is.
 
 File layout: ``MAGIC``, the header's length as an unsigned 32-bit number, a
-JSON header (token count, planes, zeros per plane, documents, stored sizes),
+JSON header (token count, zeros per plane, documents, first id, stored sizes),
 then zstd frames of the document ids and sizes (signed 64-bit) and of each
 plane (packed bits), all little-endian.
 """
@@ -34,8 +34,12 @@ MODEL_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Text bytes that make up one shard, about; bounds a task's memory.
 SHARD_BYTES = 8_000_000
-#: Distinct words whose ids a task keeps at a time.
-MAX_WORDS = 600_000
+#: Distinct pieces of text whose ids a Python worker keeps at a time.
+MAX_PIECES = 600_000
+#: Characters up to U+012F by Unicode category, as in a pattern's brackets.
+LAST_LATIN = "\u012f"
+LATIN_LETTERS = f"A-Za-zªµºÀ-ÖØ-öø-{LAST_LATIN}"
+LATIN_NUMBERS = "0-9²³¹¼½¾"
 MAGIC = b"WAVELET1"
 BLOCK = 512
 
@@ -133,20 +137,25 @@ def pack_shard(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes
     matrix = WaveletMatrix.build(ids, bits)
     press = zstandard.ZstdCompressor(level=1).compress
     parts = [press(x.tobytes()) for x in (doc_ids.astype("<i8"), sizes.astype("<i8"), *matrix.planes)]
-    header = json.dumps({"tokens": len(ids), "zeros": matrix.zeros, "documents": len(doc_ids), "sizes": [len(p) for p in parts]}).encode()
+    header = {"tokens": len(ids), "zeros": matrix.zeros, "documents": len(doc_ids), "first_id": int(doc_ids[0]), "sizes": [len(p) for p in parts]}
+    header = json.dumps(header).encode()
     return b"".join([MAGIC, struct.pack("<I", len(header)), header, *parts])
 
 
+def read_header(content: bytes) -> tuple[dict, int]:
+    """The header of a file, and where it ends."""
+    if content[: len(MAGIC)] != MAGIC:
+        raise ValueError("not a token shard")
+    at = len(MAGIC) + 4
+    end = at + struct.unpack_from("<I", content, len(MAGIC))[0]
+    return json.loads(content[at:end]), end
+
+
 def open_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     """Document ids, their token counts, and the token matrix of a file."""
     import zstandard
 
-    if content[: len(MAGIC)] != MAGIC:
-        raise ValueError("not a token shard")
-    at = len(MAGIC) + 4
-    length = struct.unpack_from("<I", content, len(MAGIC))[0]
-    header = json.loads(content[at : at + length])
-    at += length
+    header, at = read_header(content)
     parts = []
     for size in header["sizes"]:
         parts.append(zstandard.ZstdDecompressor().decompress(content[at : at + size]))
@@ -155,46 +164,45 @@ def open_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return np.frombuffer(parts[0], "<i8"), np.frombuffer(parts[1], "<i8"), WaveletMatrix(header["tokens"], planes, header["zeros"])
 
 
-class WordIds(dict):
-    """Packed token ids by word, for a tokenizer that drops white space."""
+class PieceIds(dict):
+    """Packed token ids by piece of text, for a tokenizer that drops white space
+    and lower-cases. Pieces are matches of its split pattern in Latin text, and
+    whole words of other scripts."""
 
     def __init__(self, model: bytes):
-        import regex
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenize = self.tokenizer.model.tokenize
         settings = json.loads(model)
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)")
-        self.pieces = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # Latin letters lower-case one by one and have no combining marks.
+        self.other = re.compile("|".join([f"[^\\x00-{LAST_LATIN}]", *[re.escape(t["content"]) for t in settings["added_tokens"]]]))
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for name, characters in ((r"\p{L}", LATIN_LETTERS), (r"\p{N}", LATIN_NUMBERS), (r"\s", WHITE_SPACE)):
+            pattern = pattern.replace(name, characters)
+        self.pieces = re.compile(pattern)
         self.words = re.compile(f"[^{WHITE_SPACE}]+")
         self.letters = str.maketrans({chr(b): c for c, b in byte_letters().items()})
-        self.tokenize = self.tokenizer.model.tokenize
-        self.parts: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        # Latin letters lower-case one by one and have no combining marks.
-        if (word.isascii() or max(word) < "İ") and not self.special.search(word):
-            lower = word.lower()
-            ids = self[word] = self.part(lower) if word.isalpha() else b"".join(map(self.part, self.pieces.findall(lower)))
-            return ids
-        encoded = self.tokenizer.encode(word, add_special_tokens=False)
-        ids = self[word] = np.array(encoded.ids, "<u4").tobytes()
-        return ids
-
-    def part(self, piece: str) -> bytes:
-        ids = self.parts.get(piece)
-        if ids is None:
+    def __missing__(self, piece: str) -> bytes:
+        if self.other.search(piece):
+            numbers = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
             letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-            tokens = self.tokenize(letters)
-            ids = self.parts[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            numbers = [t.id for t in self.tokenize(letters)]
+        ids = self[piece] = struct.pack(f"<{len(numbers)}I", *numbers)
         return ids
 
+    def split(self, text: str) -> list[str]:
+        if not self.other.search(text):
+            return self.pieces.findall(text.lower())
+        return [p for word in self.words.findall(text) for p in ([word] if self.other.search(word) else self.pieces.findall(word.lower()))]
+
     def encode(self, text: str) -> bytes:
-        if len(self) > MAX_WORDS:
+        if len(self) > MAX_PIECES:
             self.clear()
-            self.parts.clear()
-        return b"".join(map(self.__getitem__, self.words.findall(text)))
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
 def with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
@@ -219,15 +227,18 @@ def write_token_index(
     Every document ends with ``end_id``, so null and empty texts have one
     token. Rows that repeat an id are all kept, next to each other. Spark's
     writer commits the files, so a task that runs again leaves no half files."""
-    model = docs.sparkSession.sparkContext.broadcast(read_bytes(model_path or tokenizer_file(MODEL_FILE)))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": read_bytes(model_path or tokenizer_file(MODEL_FILE))})
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
     end = struct.pack("<I", end_id)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(model.value)
+        # A Python worker keeps this value for its next tasks, and so the known pieces.
+        kept = shared.value
+        if "pieces" not in kept:
+            kept["pieces"] = PieceIds(kept["model"])
         for batch in batches:
-            yield pd.Series([words.encode(t) + end for t in batch], dtype=object)
+            yield pd.Series([kept["pieces"].encode(t) + end for t in batch], dtype=object)
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("doc_id", na_position="first", kind="stable")
@@ -262,8 +273,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
-                doc_ids, counts, _ = open_shard(content)
-                yield pd.DataFrame({"path": [name], "first_id": [doc_ids[0]], "size": [counts.sum()]})
+                header, _ = read_header(content)
+                yield pd.DataFrame({"path": [name], "first_id": [header["first_id"]], "size": [header["tokens"]]})
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
     shards = files.mapInPandas(sizes, "path string, first_id long, size long")
