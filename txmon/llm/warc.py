@@ -37,9 +37,9 @@ RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
 FIELDS = "path string, offset long, next long, record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
-def base32_sha1(data: Column) -> Column:
-    """SHA-1 in upper-case base32, four letters from every five hex digits."""
-    digest = F.sha1(data)
+def base32_digest(digest: Column) -> Column:
+    """A SHA-1 digest in hex as upper-case base32, four letters from every five
+    hex digits."""
     part = lambda i: F.conv(F.substring(digest, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
     letter = lambda i: F.substring(F.lit(BASE32), F.floor(part(i) / F.pow(F.lit(2), 15 - i % 4 * 5)).cast("int") % 32 + 1, F.lit(1))
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), letter), "")
@@ -81,8 +81,7 @@ def write_warc(
     first = stored(first.select("digest", "first"), "warc_first_payloads")
     joined = rows.join(first, "digest", "left")
     refers_to = F.when(F.col("first") != F.col("id"), F.col("first"))
-    digest = base32_sha1(F.col("html").cast("binary"))
-    record = record_text(F.col("id"), F.col("url"), F.col("html"), digest, refers_to, captured)
+    record = record_text(F.col("id"), F.col("url"), F.col("html"), base32_digest(F.col("digest")), refers_to, captured)
     joined.select(record.alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
