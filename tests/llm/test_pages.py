@@ -64,3 +64,29 @@ def test_wrapper_marks_constant_text():
     slots = {n[main_text.LABEL]: n for n in body[main_text.CHILDREN]}
     assert slots["div top"][main_text.TEXT] and slots["div top"][main_text.PAGES] == 4
     assert slots["div c"][main_text.CHILDREN][0][main_text.TEXT] is None
+
+
+def read_host(pages):
+    """Texts of the pages of one host."""
+    trees = [main_text.page_wrapper(main_text.page_tree(html)) for html in pages]
+    merged = trees[0]
+    for tree in trees[1:]:
+        merged = main_text.merge_wrappers(merged, tree)
+    rules = main_text.reading_rules(merged)
+    return [main_text.main_text(html, rules) for html in pages]
+
+
+def test_template_text_inside_articles_is_left_out():
+    def story(i):
+        return [f"Story {i}", *(f"Part {i}.{k}" for k in range(i % 4 + 1))]
+
+    notice = "<div>Made for you by our <b>members</b></div>"
+    pages = ["<article>" + "".join(f"<p>{x}</p>" for x in story(i)) + (notice.replace("div", "p") if i != 1 else "") + "</article>" for i in range(12)]
+    assert read_host(pages) == ["\n".join(story(i)) for i in range(12)]
+    pages = [f"<body>{notice}<div>Only {i}</div>" for i in range(5)]
+    assert read_host(pages) == [f"Only {i}" for i in range(5)]
+
+
+def test_short_article_teasers_do_not_hide_the_text():
+    pages = [f"<div><p>A long story about the number {i}</p></div><article>Next: {i + 1}</article>" for i in range(5)]
+    assert all(f"A long story about the number {i}" in text for i, text in enumerate(read_host(pages)))

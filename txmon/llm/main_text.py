@@ -1,15 +1,15 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from one template. Their element trees are aligned by
-simple tree matching into a wrapper: a node whose text is the same on every
-page belongs to the template, a node whose text varies is a content slot. Each
+simple tree matching into a wrapper: a node whose text is the same on nearly all
+pages belongs to the template, a node whose text varies is a content slot. Each
 task aligns the pages it holds, and the wrappers of a host are then aligned
 with each other, so every page counts and no host has to fit into one task.
 
-A page's text is then read with its host's wrapper. An ``article`` or ``main``
-element marks content by itself, so copies of one article on a host stay
-content; without one, the varying slots are taken. Menus, page headers and
-footers, sidebars, notices, adverts, forms and comments are left out anywhere.
+A page's text is then read with its host's wrapper, which leaves out template
+texts wherever they stand. ``article`` and ``main`` elements narrow the reading
+down where they hold most of the host's text. Menus, page headers and footers,
+sidebars, notices, adverts, forms and comments are left out anywhere.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ FURNITURE_NAMES = frozenset(
     "gdpr masthead menu modal nav navbar navigation newsletter notice outbrain popup promo promoted recommended related "
     "reply replies respond share sharing sidebar signup social sponsor sponsored subscribe subscription taboola toolbar widget".split())
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "#page address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul aside".split())
 #: Open elements that a start tag closes, up to the nearest of the containers.
 CLOSES = {
@@ -47,8 +47,13 @@ CLOSES = {
 }
 NAME_PARTS = re.compile(r"[a-z]+")
 MAX_DEPTH = 200
-#: A text is the template's when it is the same on all of at least so many pages.
+#: A text is the template's when at least so many pages have it in one place.
 MIN_PAGES = 3
+#: By how large a share of its pages a template text leads over other texts in its
+#: place: it is on four fifths of them.
+MIN_LEAD = 0.6
+EQUAL_TEXT = 1_000
+MAX_CELLS = 2_500
 MAX_HOSTS_HELD = 2_000
 
 
@@ -116,18 +121,23 @@ def page_tree(html: str) -> Element:
 
 
 # A wrapper node is a list: label, pages, text digest ("" without text, None when
-# it varies), children. Siblings with one label share a node.
-LABEL, PAGES, TEXT, CHILDREN = range(4)
+# no text prevails), how many more pages have that text than another, characters
+# of text over all pages, children in page order.
+LABEL, PAGES, TEXT, VOTES, SIZE, CHILDREN = range(6)
+
+
+def kind(element: Element) -> str:
+    return "main" if element.role == "main" else element.tag
 
 
 def label(element: Element) -> str:
-    return f"{element.tag} {element.mark}".strip()
+    return f"{kind(element)} {element.mark}".strip()
 
 
-def page_wrapper(element: Element) -> list:
-    """The wrapper of a single page, without what is never content. Only blocks
-    have nodes; text in inline elements counts as their block's."""
-    texts, slots = [], {}
+def own_parts(block: Element) -> tuple[str, list[Element]]:
+    """Text of a block and the blocks right below it. Text in inline elements
+    counts as their block's; what is never content is left out."""
+    texts, blocks = [], []
 
     def gather(inline: Element) -> None:
         for child in inline.children:
@@ -136,37 +146,50 @@ def page_wrapper(element: Element) -> list:
             elif child.skip:
                 continue
             elif child.tag in BLOCKS:
-                own = page_wrapper(child)
-                slots[own[LABEL]] = merge_repeated(slots[own[LABEL]], own) if own[LABEL] in slots else own
+                blocks.append(child)
             else:
                 gather(child)
 
-    gather(element)
-    text = " ".join("".join(texts).split())
-    digest = blake2b(text.encode("utf-8", "replace"), digest_size=6).hexdigest() if text else ""
-    return [label(element), 1, digest, list(slots.values())]
+    gather(block)
+    return " ".join("".join(texts).split()), blocks
 
 
-def merge_repeated(a: list, b: list) -> list:
-    """Two siblings of one page as one node."""
-    merged = merge_wrappers(a, b)
-    merged[PAGES] = 1
-    return merged
+def text_digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=6).hexdigest() if text else ""
 
 
-def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most nodes of two trees that can be paired with
-    order and ancestry kept, and the pairs among the roots' children."""
+def page_wrapper(element: Element) -> list:
+    """The wrapper of a single page: a node for each of its blocks."""
+    text, blocks = own_parts(element)
+    return [label(element), 1, text_digest(text), 1, len(text), [page_wrapper(b) for b in blocks]]
+
+
+def similarity(a: list, b: list) -> int:
+    """Weight of the best matching of two trees with order and ancestry kept. A
+    pair of equal texts outweighs any usual number of pairs with equal labels."""
     if a[LABEL] != b[LABEL]:
+        return 0
+    own = EQUAL_TEXT if a[TEXT] and a[TEXT] == b[TEXT] else 1
+    return own + matching(a[CHILDREN], b[CHILDREN])[0] if a[CHILDREN] and b[CHILDREN] else own
+
+
+def matching(left: list[list], right: list[list]) -> tuple[int, list[tuple[int, int]]]:
+    """Simple tree matching of two lists of siblings: its weight and the pairs.
+    Very long lists are matched half by half, so the work grows with their length."""
+    if not left or not right:
         return 0, []
-    left, right = a[CHILDREN], b[CHILDREN]
-    if [x[LABEL] for x in left] == [x[LABEL] for x in right]:
-        return 1 + sum(matching(x, y)[0] for x, y in zip(left, right, strict=True)), [(i, i) for i in range(len(left))]
-    scores = [[matching(x, y)[0] for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + scores[i][j])
+    if len(left) * len(right) > MAX_CELLS:
+        i, j = len(left) // 2, len(right) // 2
+        first, pairs = matching(left[:i], right[:j])
+        second, more = matching(left[i:], right[j:])
+        return first + second, pairs + [(i + x, j + y) for x, y in more]
+    best = [[0] * (len(right) + 1)]
+    for x in left:
+        above, row, last = best[-1], [0], 0
+        for j, y in enumerate(right):
+            last = max(last, above[j + 1], above[j] + similarity(x, y) if x[LABEL] == y[LABEL] else 0)
+            row.append(last)
+        best.append(row)
     pairs, i, j = [], len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -176,71 +199,112 @@ def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
         else:
             i, j = i - 1, j - 1
             pairs.append((i, j))
-    return 1 + best[-1][-1], pairs[::-1]
+    return best[-1][-1], pairs[::-1]
 
 
 def merge_wrappers(a: list, b: list) -> list:
     """The wrapper of the pages of two wrappers with one root label."""
-    _, pairs = matching(a, b)
+    left, right = a[CHILDREN], b[CHILDREN]
+    labels = [x[LABEL] for x in left]
+    if labels == [y[LABEL] for y in right] and len(set(labels)) == len(labels):
+        pairs = [(i, i) for i in range(len(left))]
+    else:
+        pairs = matching(left, right)[1]
     children, i, j = [], 0, 0
-    for x, y in [*pairs, (len(a[CHILDREN]), len(b[CHILDREN]))]:
-        children += a[CHILDREN][i:x] + b[CHILDREN][j:y]
-        if x < len(a[CHILDREN]) and y < len(b[CHILDREN]):
-            children.append(merge_wrappers(a[CHILDREN][x], b[CHILDREN][y]))
+    for x, y in pairs:
+        children += [*left[i:x], *right[j:y], merge_wrappers(left[x], right[y])]
         i, j = x + 1, y + 1
-    return [a[LABEL], a[PAGES] + b[PAGES], a[TEXT] if a[TEXT] == b[TEXT] else None, children]
-
-
-def content_roots(page: Element) -> list[Element]:
-    """The outermost article elements, else main elements, outside furniture."""
-    articles, mains = [], []
-
-    def walk(element: Element) -> None:
+    children += left[i:] + right[j:]
+    if a[TEXT] == b[TEXT]:
+        text, votes = a[TEXT], a[VOTES] + b[VOTES]
+    else:
+        text, votes = (a if a[VOTES] > b[VOTES] else b)[TEXT], abs(a[VOTES] - b[VOTES])
+    return [a[LABEL], a[PAGES] + b[PAGES], text if votes else None, votes, a[SIZE] + b[SIZE], children]
+
+
+def is_template(node: list, pages: int) -> bool:
+    """Whether a node's text belongs to the template of a host with so many pages."""
+    return bool(node[TEXT]) and node[VOTES] >= max(MIN_PAGES, MIN_LEAD * node[PAGES]) and 2 * node[PAGES] >= pages
+
+
+def slot_text(node: list, pages: int) -> int:
+    """Characters in the content slots of a tree."""
+    return (0 if is_template(node, pages) else node[SIZE]) + sum(slot_text(c, pages) for c in node[CHILDREN])
+
+
+def all_text(node: list) -> int:
+    return node[SIZE] + sum(map(all_text, node[CHILDREN]))
+
+
+def text_inside(node: list, tag: str, pages: int) -> tuple[int, int]:
+    """Characters within the outermost elements of a tag, and those in content
+    slots outside of them."""
+    if node[LABEL].split(" ", 1)[0] == tag:
+        return all_text(node), 0
+    parts = [text_inside(c, tag, pages) for c in node[CHILDREN]]
+    return sum(p[0] for p in parts), sum(p[1] for p in parts) + (0 if is_template(node, pages) else node[SIZE])
+
+
+def reading_rules(wrapper: list) -> dict:
+    """What a wrapper says about reading a page: the ``root`` elements that hold
+    the main text, and for each block (``below`` its parent, by label) the digests
+    of its template ``texts``."""
+    pages = wrapper[PAGES]
+
+    def rules(nodes: list[list]) -> dict:
+        groups: dict[str, list] = {}
+        for node in nodes:
+            for child in node[CHILDREN]:
+                groups.setdefault(child[LABEL], []).append(child)
+        below = {name: found for name, group in groups.items() if (found := rules(group))}
+        texts = sorted({n[TEXT] for n in nodes if is_template(n, pages)})
+        return {k: v for k, v in (("texts", texts), ("below", below)) if v}
+
+    root = "#page"
+    for tag in ("main", "article"):
+        inside, outside = text_inside(wrapper, tag, pages)
+        if inside and inside >= outside:
+            root = tag
+    return {**rules([wrapper]), "root": root}
+
+
+def read_blocks(page: Element, rules: dict, root: str) -> str:
+    """Text within the ``root`` elements of a page, one line for each block,
+    without the template texts of the rules."""
+    blocks: list[list[str]] = [[]]
+
+    def read(element: Element, own: dict, inside: bool, in_content: bool, template: bool) -> None:
+        block = element.tag in BLOCKS
+        if block:
+            blocks.append([])
+            inside = inside or kind(element) == root
+            in_content = in_content or kind(element) in ("article", "main")
+            template = "texts" in own and text_digest(own_parts(element)[0]) in own["texts"]
         for child in element.children:
-            if isinstance(child, str) or child.skip:
-                continue
-            if child.tag == "article":
-                articles.append(child)
-            else:
-                if child.tag == "main" or child.role == "main":
-                    mains.append(child)
-                walk(child)
-
-    walk(page)
-    return articles or mains[:1]
-
-
-def read_blocks(element: Element, wrapper: list | None, blocks: list[list[str]], in_content: bool) -> None:
-    """Append the text of an element to ``blocks``, a new one for each block."""
-    if element.tag in BLOCKS:
-        blocks.append([])
-    constant = not in_content and wrapper is not None and wrapper[PAGES] >= MIN_PAGES and wrapper[TEXT]
-    slots = {w[LABEL]: w for w in wrapper[CHILDREN]} if wrapper and not in_content else {}
-    for child in element.children:
-        if isinstance(child, str):
-            if not constant:
-                blocks[-1].append(child)
-        elif not child.skip and (in_content or child.tag != "header"):
-            if child.tag in ("br", "td", "th", "img"):
-                blocks[-1].append(" ")
-            own = slots.get(label(child)) if child.tag in BLOCKS else wrapper
-            read_blocks(child, own, blocks, in_content)
-    if element.tag in BLOCKS:
-        blocks.append([])
-
-
-def main_text(html: str, wrapper: list | None = None) -> str:
-    """Main text of a page, one line for each block."""
+            if isinstance(child, str):
+                if inside and not template:
+                    blocks[-1].append(child)
+            elif not child.skip and (in_content or child.tag != "header"):
+                if child.tag in ("br", "td", "th", "img"):
+                    blocks[-1].append(" ")
+                read(child, own.get("below", {}).get(label(child), {}) if child.tag in BLOCKS else own, inside, in_content, template)
+        if block:
+            blocks.append([])
+
+    read(page, rules, False, False, False)
+    lines = (" ".join("".join(parts).split()) for parts in blocks)
+    return "\n".join(line for line in lines if line)
+
+
+def main_text(html: str, rules: dict | None = None) -> str:
+    """Main text of a page, one line for each block, by the reading rules of its
+    host or of the page alone. Where nothing but template text is left, the page
+    is a copy of the host's others and keeps it."""
     page = page_tree(html)
-
-    def text(roots: list[Element], known: list | None, in_content: bool) -> str:
-        blocks: list[list[str]] = [[]]
-        for root in roots:
-            read_blocks(root, known, blocks, in_content)
-        lines = (" ".join("".join(parts).split()) for parts in blocks)
-        return "\n".join(line for line in lines if line)
-
-    return text(content_roots(page), None, True) or text([page], wrapper, False) or text([page], None, False)
+    rules = rules or reading_rules(page_wrapper(page))
+    return (
+        read_blocks(page, rules, rules["root"]) or read_blocks(page, {}, rules["root"])
+        or read_blocks(page, rules, "#page") or read_blocks(page, {}, "#page"))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -290,14 +354,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     @F.pandas_udf("string")
     def read(html: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[str, list] = {}
+        known: dict[str, dict] = {}
         for texts, hosts in html:
             out = []
             for text, wrapper in zip(texts, hosts, strict=True):
                 if wrapper is not None and wrapper not in known:
                     if len(known) > MAX_HOSTS_HELD:
                         known.clear()
-                    known[wrapper] = json.loads(wrapper)
+                    known[wrapper] = reading_rules(json.loads(wrapper))
                 out.append(main_text(text, known.get(wrapper)))
             yield pd.Series(out, dtype=object)
 
