@@ -90,3 +90,12 @@ def test_template_text_inside_articles_is_left_out():
 def test_short_article_teasers_do_not_hide_the_text():
     pages = [f"<div><p>A long story about the number {i}</p></div><article>Next: {i + 1}</article>" for i in range(5)]
     assert all(f"A long story about the number {i}" in text for i, text in enumerate(read_host(pages)))
+
+
+def test_names_alone_drop_no_content():
+    layouts = ('<div class="content no-sidebar"><h1>Story {i}</h1><p>Body {i}</p></div>',
+               '<div class="no-sidebar"><article class="post category-social"><h1>Story {i}</h1><p>Body {i}</p></article></div>')
+    for layout in layouts:
+        pages = [layout.format(i=i) + f'<div class="comments">ok {i}</div>' for i in range(5)]
+        assert read_host(pages) == [f"Story {i}\nBody {i}" for i in range(5)]
+        assert main_text.main_text(layout.format(i=1)) == "Story 1\nBody 1"

@@ -8,8 +8,9 @@ with each other, so every page counts and no host has to fit into one task.
 
 A page's text is then read with its host's wrapper, which leaves out template
 texts wherever they stand. ``article`` and ``main`` elements narrow the reading
-down where they hold most of the host's text. Menus, page headers and footers,
-sidebars, notices, adverts, forms and comments are left out anywhere.
+down where they hold most of the host's text. Menus, page footers, forms and the
+like are left out by their tag. A class or id that sounds like a sidebar, an
+advert or comments counts only if the wrapper shows a side part of the template.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style noscript template head title svg canvas iframe object select textarea button dialog".split())
 FURNITURE = frozenset("nav footer aside form menu".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog form menu menubar".split())
-#: Parts of class and id names that mark what is not the article.
+#: Parts of class and id names that hint at what is not the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr masthead menu modal nav navbar navigation newsletter notice outbrain popup promo promoted recommended related "
@@ -58,12 +59,12 @@ MAX_HOSTS_HELD = 2_000
 
 
 class Element:
-    __slots__ = ("children", "mark", "role", "skip", "tag")
+    __slots__ = ("children", "mark", "named", "role", "skip", "tag")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]] = ()):
         self.tag, self.children = tag, []
         self.mark = self.role = ""
-        self.skip = tag in HIDDEN or tag in FURNITURE
+        self.skip, self.named = tag in HIDDEN or tag in FURNITURE, False
         if not attributes or self.skip:
             return
         values = {k: v or "" for k, v in attributes}
@@ -71,8 +72,8 @@ class Element:
         self.role = values.get("role", "").lower()
         self.skip = (
             self.role in FURNITURE_ROLES
-            or "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-            or bool(self.mark and tag not in ("html", "body") and FURNITURE_NAMES.intersection(NAME_PARTS.findall(self.mark))))
+            or "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""))
+        self.named = bool(self.mark and FURNITURE_NAMES.intersection(NAME_PARTS.findall(self.mark)))
 
 
 class TreeBuilder(HTMLParser):
@@ -245,11 +246,17 @@ def text_inside(node: list, tag: str, pages: int) -> tuple[int, int]:
     return sum(p[0] for p in parts), sum(p[1] for p in parts) + (0 if is_template(node, pages) else node[SIZE])
 
 
+def holds_article(node: list) -> bool:
+    return node[LABEL].split(" ", 1)[0] in ("article", "main") or any(map(holds_article, node[CHILDREN]))
+
+
 def reading_rules(wrapper: list) -> dict:
     """What a wrapper says about reading a page: the ``root`` elements that hold
     the main text, and for each block (``below`` its parent, by label) the digests
-    of its template ``texts``."""
+    of its template ``texts`` and whether it is a ``side`` part: one that many
+    pages have and that holds no article and less than half of the host's text."""
     pages = wrapper[PAGES]
+    most = slot_text(wrapper, pages) / 2
 
     def rules(nodes: list[list]) -> dict:
         groups: dict[str, list] = {}
@@ -258,7 +265,8 @@ def reading_rules(wrapper: list) -> dict:
                 groups.setdefault(child[LABEL], []).append(child)
         below = {name: found for name, group in groups.items() if (found := rules(group))}
         texts = sorted({n[TEXT] for n in nodes if is_template(n, pages)})
-        return {k: v for k, v in (("texts", texts), ("below", below)) if v}
+        side = sum(n[PAGES] for n in nodes) >= MIN_PAGES and not any(map(holds_article, nodes)) and sum(slot_text(n, pages) for n in nodes) < most
+        return {k: v for k, v in (("texts", texts), ("below", below), ("side", side)) if v}
 
     root = "#page"
     for tag in ("main", "article"):
@@ -285,9 +293,12 @@ def read_blocks(page: Element, rules: dict, root: str) -> str:
                 if inside and not template:
                     blocks[-1].append(child)
             elif not child.skip and (in_content or child.tag != "header"):
+                known = own.get("below", {}).get(label(child), {}) if child.tag in BLOCKS else own
+                if child.named and child.tag in BLOCKS and "side" in known:
+                    continue
                 if child.tag in ("br", "td", "th", "img"):
                     blocks[-1].append(" ")
-                read(child, own.get("below", {}).get(label(child), {}) if child.tag in BLOCKS else own, inside, in_content, template)
+                read(child, known, inside, in_content, template)
         if block:
             blocks.append([])
 
