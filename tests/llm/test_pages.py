@@ -99,3 +99,17 @@ def test_names_alone_drop_no_content():
         pages = [layout.format(i=i) + f'<div class="comments">ok {i}</div>' for i in range(5)]
         assert read_host(pages) == [f"Story {i}\nBody {i}" for i in range(5)]
         assert main_text.main_text(layout.format(i=1)) == "Story 1\nBody 1"
+
+
+def test_wrappers_do_not_grow_with_the_pages(spark):
+    def story(i):
+        word = "".join(chr(97 + int(d)) for d in str(i))
+        return f'<div id="post-{i}" class="post-{i} entry"><p>Story {i}</p></div><div id="{word}">Own {i}</div><p>Read more of it</p>'
+
+    rows = [("one.example", story(i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "host string, html string").repartition(7)
+    found = main_text.host_wrappers(df).collect()
+    assert len(found) == 1 and len(found[0].wrapper) < 2_000
+    wrapper = main_text.json.loads(found[0].wrapper)
+    assert wrapper[main_text.PAGES] == 600
+    assert main_text.main_text(story(700), main_text.reading_rules(wrapper)) == "Story 700\nOwn 700"

@@ -4,7 +4,8 @@ Pages of one host come from one template. Their element trees are aligned by
 simple tree matching into a wrapper: a node whose text is the same on nearly all
 pages belongs to the template, a node whose text varies is a content slot. Each
 task aligns the pages it holds, and the wrappers of a host are then aligned
-with each other, so every page counts and no host has to fit into one task.
+with each other in several rounds. Nodes that few pages have are dropped on the
+way, so every page counts and no host has to fit into one task.
 
 A page's text is then read with its host's wrapper, which leaves out template
 texts wherever they stand. ``article`` and ``main`` elements narrow the reading
@@ -47,6 +48,7 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 NAME_PARTS = re.compile(r"[a-z]+")
+SHARED_NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+){0,2}")
 MAX_DEPTH = 200
 #: A text is the template's when at least so many pages have it in one place.
 MIN_PAGES = 3
@@ -55,6 +57,12 @@ MIN_PAGES = 3
 MIN_LEAD = 0.6
 EQUAL_TEXT = 1_000
 MAX_CELLS = 2_500
+#: Pages that are aligned one by one before rare nodes are dropped, and the share
+#: of pages below which a node is rare.
+PAGES_AT_ONCE = 64
+RARE = 0.05
+#: Into how many groups a host's wrappers are dealt in each round of merging.
+MERGE_GROUPS = (1_024, 32, 1)
 MAX_HOSTS_HELD = 2_000
 
 
@@ -132,7 +140,11 @@ def kind(element: Element) -> str:
 
 
 def label(element: Element) -> str:
-    return f"{kind(element)} {element.mark}".strip()
+    """Tag and first telling name of an element. Names with digits or of many
+    words belong to single pages, as do the names of articles."""
+    if kind(element) in ("article", "main", "body"):
+        return kind(element)
+    return next((f"{kind(element)} {name}" for name in element.mark.split() if SHARED_NAME.fullmatch(name)), kind(element))
 
 
 def own_parts(block: Element) -> tuple[str, list[Element]]:
@@ -223,6 +235,22 @@ def merge_wrappers(a: list, b: list) -> list:
     return [a[LABEL], a[PAGES] + b[PAGES], text if votes else None, votes, a[SIZE] + b[SIZE], children]
 
 
+def without_rare(node: list, pages: int) -> list:
+    """A wrapper without the nodes that few of its pages have; their text counts
+    as their parent's. What is left can't grow with the number of pages."""
+    kept = [without_rare(c, pages) for c in node[CHILDREN] if c[PAGES] >= RARE * pages]
+    dropped = sum(all_text(c) for c in node[CHILDREN] if c[PAGES] < RARE * pages)
+    return [*node[:SIZE], node[SIZE] + dropped, kept]
+
+
+def merge_many(wrappers: list[list]) -> list:
+    """One wrapper from several, merged in pairs."""
+    while len(wrappers) > 1:
+        pairs = [merge_wrappers(a, b) for a, b in zip(wrappers[::2], wrappers[1::2], strict=False)]
+        wrappers = [without_rare(w, w[PAGES]) for w in pairs] + (wrappers[-1:] if len(wrappers) % 2 else [])
+    return wrappers[0]
+
+
 def is_template(node: list, pages: int) -> bool:
     """Whether a node's text belongs to the template of a host with so many pages."""
     return bool(node[TEXT]) and node[VOTES] >= max(MIN_PAGES, MIN_LEAD * node[PAGES]) and 2 * node[PAGES] >= pages
@@ -323,34 +351,35 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     JSON. Pages without a host have none."""
 
     def induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, list] = {}
+        held: dict[str, list[list]] = {}
 
         def flush() -> pd.DataFrame:
-            rows = pd.DataFrame({"host": list(held), "wrapper": [json.dumps(w) for w in held.values()]}, dtype=object)
+            rows = pd.DataFrame({"host": list(held), "wrapper": [json.dumps(merge_many(w)) for w in held.values()]}, dtype=object)
             held.clear()
             return rows
 
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                own = page_wrapper(page_tree(html))
-                held[host] = merge_wrappers(held[host], own) if host in held else own
+                own, parts = page_wrapper(page_tree(html)), held.setdefault(host, [])
+                if parts and parts[-1][PAGES] < PAGES_AT_ONCE:
+                    parts[-1] = merge_wrappers(parts[-1], own)
+                else:
+                    if len(parts) == 2:
+                        parts[:] = [merge_many(parts)]
+                    parts.append(own)
                 if len(held) > MAX_HOSTS_HELD:
                     yield flush()
         yield flush()
 
     @F.pandas_udf("string")
     def combine(parts: pd.Series) -> pd.Series:
-        def one(wrappers) -> str:
-            wrappers = [json.loads(w) for w in wrappers]
-            while len(wrappers) > 1:
-                pairs = zip(wrappers[::2], wrappers[1::2], strict=False)
-                wrappers = [merge_wrappers(a, b) for a, b in pairs] + (wrappers[-1:] if len(wrappers) % 2 else [])
-            return json.dumps(wrappers[0])
-
-        return pd.Series([one(w) for w in parts], dtype=object)
+        return pd.Series([w[0] if len(w) == 1 else json.dumps(merge_many([json.loads(x) for x in w])) for w in parts], dtype=object)
 
-    parts = pages.where("host IS NOT NULL").mapInPandas(induce, "host string, wrapper string")
-    return parts.groupBy("host").agg(F.sort_array(F.collect_list("wrapper")).alias("parts")).select("host", combine("parts").alias("wrapper"))
+    wrappers = pages.where("host IS NOT NULL").mapInPandas(induce, "host string, wrapper string")
+    for groups in MERGE_GROUPS:
+        dealt = wrappers.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)).alias("part"))
+        wrappers = dealt.agg(F.sort_array(F.collect_list("wrapper")).alias("parts")).select("host", combine("parts").alias("wrapper"))
+    return wrappers
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
