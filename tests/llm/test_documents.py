@@ -64,7 +64,8 @@ def test_benchmark_leaks_match_brute_force(spark, docs):
     items = [(i, prose(n, 100 + i)) for i, n in enumerate((3, 15, 20, 37, 58))] + [(9, None), (10, "")]
     whole = items[3][1]
     texts = [None, "", prose(500, 1), f"{prose(50, 2)} {whole.upper()}, {prose(9, 3)}", whole.rsplit(" ", 1)[0] + " other",
-             " | ".join(items[4][1].split()), whole.replace(" ", " x ", 3), items[0][1], f"{prose(3_000, 4)} {items[1][1]} {items[2][1]}"]
+             " | ".join(items[4][1].split()), whole.replace(" ", " x ", 3), items[0][1], f"{prose(3_000, 4)} {items[1][1]} {items[2][1]}",
+             *[" ".join(items[i][1].split()[first:last]) for i, first, last in ((1, 0, -1), (1, 1, None), (4, 0, -10), (4, 0, -12), (0, 0, -1))]]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = leaks.benchmark_leaks(docs(texts), benchmark).collect()
 
@@ -77,14 +78,15 @@ def test_benchmark_leaks_match_brute_force(spark, docs):
         words = re.findall(r"\w+", (text or "").lower())
         for item, question in items:
             asked = (question or "").lower().split()
-            for at in range(len(words) - len(asked) + 1 if asked else 0):
+            for at in range(max(1, len(words) - len(asked) + 1) if asked and words else 0):
                 a, b = parts(words[at : at + len(asked)]), parts(asked)
                 if (a & b).total() >= 0.8 * (a | b).total():
                     want.add((doc, item))
+    assert {(10, 1), (11, 1), (12, 4)} <= want
     assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
     several = [leaks.LeakFinder(part).find_all([t or "" for t in texts]) for part in leaks.item_passes(benchmark, items_per_pass=2)]
     assert {(i, leak[0]) for run in several for i, text in enumerate(run, 1) for leak in text} == want
-    assert sorted(r.doc_id for r in leaks.drop_leaked(docs(texts), benchmark).collect()) == sorted(set(range(1, 10)) - {d for d, _ in want})
+    assert sorted(r.doc_id for r in leaks.drop_leaked(docs(texts), benchmark).collect()) == sorted(set(range(1, len(texts) + 1)) - {d for d, _ in want})
     assert leaks.benchmark_leaks(docs([]), benchmark).count() == 0
 
 

@@ -8,7 +8,8 @@ candidates are settled by the exact weighted similarity of five-word shingles.
 
 A window can only reach the similarity if nearly all of its shingles occur in
 the benchmark, so windows that fall short of that number are passed over before
-they get a fingerprint; none of them could be a match.
+they get a fingerprint; none of them could be a match. A document shorter than an
+item is compared as one window, as long as it can still reach the similarity.
 """
 
 from __future__ import annotations
@@ -140,8 +141,18 @@ class LeakFinder:
         for length, (size, ids, own, prints, near) in self.lengths.items():
             places = hits[size]
             count = length - size + 1
+            if length > len(words):
+                own_count = len(words) - size + 1
+                least = math.ceil(share * (count + own_count) / 2 - 1e-9)
+                if own_count >= least and len(places) >= least:
+                    fingerprint = window_fingerprints(words, np.array([0]), len(words))
+                    for i in np.nonzero(np.bitwise_count(fingerprint ^ prints).sum(axis=1) <= RADIUS)[0]:
+                        similarity = weighted_similarity(shingles(words, size), own[i])
+                        if similarity >= self.min_similarity and similarity > best.get(ids[i], (0.0,))[0]:
+                            best[ids[i]] = similarity, 0, len(words)
+                continue
             need = math.ceil(share * count - 1e-9)
-            if len(places) < need or length > len(words):
+            if len(places) < need:
                 continue
             if size not in counts:
                 seen = np.zeros(len(words) + 1, np.int32)
