@@ -106,6 +106,15 @@ def test_credentials(docs):
     assert credentials.judged_credentials(docs([])).count() == 0
 
 
+def test_a_value_in_many_repositories_is_a_copy(docs):
+    """The tokens are made up for the test."""
+    copied, own = "ghp_" + "aB3dE5gH7jK9" * 3, "ghp_" + "zY8xW6vU4tS2" * 3
+    df = docs([f"doc {copied}"] * 30 + [f"key {own}"] * 2).withColumn("source", credentials.F.lit("one"))
+    rows = {r.doc_id: r.finds[0] for r in credentials.judged_credentials(df).collect()}
+    assert all(rows[i].shared and not rows[i].live for i in range(1, 31))
+    assert all(rows[i].live and not rows[i].shared for i in (31, 32))
+
+
 def test_restoring_disguised_words():
     corpus = ["the idiot and the stupid clown were pathetic losers " * 30, prose(2_000, 9)]
     restorer = toxicity.Restorer(toxicity.gram_costs(toxicity.count_grams(corpus, toxicity.letter_codes())))

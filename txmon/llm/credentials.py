@@ -3,8 +3,8 @@
 Every text is searched for assigned values, access keys, long hexadecimal
 strings and tokens of well-known formats. A hash of each value is counted over
 the whole corpus: how many repositories and how many owners hold it. A value
-that many owners share is an example copied from documentation; a random-looking
-one that stays with its owner is likely a live credential.
+that many owners or many repositories hold is an example copied from
+documentation; a random-looking one in few places is likely a live credential.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "token", "login", "private_key")
 #: A value with more owners than this is a copied example.
 MAX_OWNERS = 2
+#: So is one in more repositories than this, however few owners they have.
+MAX_REPOSITORIES = 5
 MIN_ENTROPY = 3.0
 REPLACEMENT = "[credential removed]"
 
@@ -101,10 +103,11 @@ def ownership(finds: DataFrame) -> DataFrame:
 def judged_credentials(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """``(doc_id, finds)``, one row per id: an array of ``start, rank, end,
-    live, shared``. ``live``: looks random and has at most ``max_owners``
-    owners; ``shared``: has more. A null owner or repository counts as one more.
+    live, shared``. ``shared``: has more than ``max_owners`` owners or
+    ``max_repositories`` repositories; ``live``: looks random and isn't shared. A null owner or repository counts as one more.
     Null and empty texts have no finds; other columns are ignored."""
     found = stored(
         docs.select(
@@ -113,7 +116,7 @@ def judged_credentials(
         "credentials")
     single = found.select("doc_id", "repository", "owner", F.explode("finds").alias("f"))
     uses = stored(ownership(single.select("f.value", "repository", "owner")), "credential_owners")
-    shared = F.col("owners") > max_owners
+    shared = (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)
     verdict = F.struct("f.start", "f.rank", "f.end", (F.col("f.random") & ~shared).alias("live"), shared.alias("shared"))
     judged = single.select("doc_id", "f", F.col("f.value").alias("value")).join(uses, "value").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(verdict)).alias("judged"))
