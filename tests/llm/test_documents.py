@@ -55,6 +55,14 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert near_duplicates.near_duplicate_groups(docs([])).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(docs):
+    texts = [prose(200, i) for i in range(12)]
+    df = docs([*texts, *texts[:3]])
+    for same in ("CAST(NULL AS long)", "7L", "IF(doc_id % 2 = 0, 7L, NULL)"):
+        kept = near_duplicates.drop_near_duplicates(df.withColumn("doc_id", near_duplicates.F.expr(same)))
+        assert kept.columns == df.columns and sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_links_need_a_covered_distance(docs):
     with pytest.raises(ValueError):
         near_duplicates.near_duplicate_groups(docs(["a"]), max_bits=5)

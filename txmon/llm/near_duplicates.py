@@ -137,6 +137,22 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return first.union(seekers.join(found, "key").where(close & (F.col("part_a") != F.col("part_b"))).select("a", "b"))
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(fingerprint, group, component_id)`` for rows of ``doc_id, fingerprint``:
+    ``group`` is one of the linked fingerprints, the same for all of them, and
+    ``component_id`` the smallest id among their documents."""
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    links = stored(fingerprint_links(nodes, max_bits).distinct(), "fingerprint_links")
+    members = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
+    linked = nodes.join(members, "fingerprint")
+    roots = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    merged = linked.join(roots, "group").select("fingerprint", "group", "component_id")
+    return stored(
+        nodes.join(merged, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("group", "fingerprint").alias("group"), F.coalesce("component_id", "first_id").alias("component_id")),
+        "fingerprint_groups")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
@@ -150,26 +166,24 @@ def near_duplicate_groups(
     prints = stored(
         docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint")),
         "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = stored(fingerprint_links(nodes, max_bits).distinct(), "fingerprint_links")
-    members = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), "component")
-    linked = nodes.join(members, "fingerprint")
-    roots = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    merged = linked.join(roots, "component").select("fingerprint", "component_id")
-    groups = stored(
-        nodes.join(merged, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")),
-        "fingerprint_groups")
+    groups = fingerprint_groups(prints, max_bits)
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay when one of each group is kept: the one with the
-    smallest id. Rows that repeat an id are kept once; all columns are kept."""
-    group = free_name(docs, "component_id")
-    kept = near_duplicate_groups(docs, id_col, text_col).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias(group)).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col(group))).drop(group).dropDuplicates([id_col])
+    """The documents that stay when one row of each group is kept: the one with
+    the smallest id, and among rows with that id the one with the smallest hash of
+    all its columns. Null ids come last. All columns are kept."""
+    row, kept_id, kept_row = (free_name(docs, n) for n in ("row_hash", "kept_id", "kept_row"))
+    columns = [F.col(f"`{f.name}`") for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    rows = docs.withColumn(row, F.xxhash64(*columns))
+    prints = stored(
+        rows.select(F.col(id_col).alias("doc_id"), F.col(row).alias("row"), fingerprint(text_col).alias("fingerprint")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
+    kept = prints.join(fingerprint_groups(prints), "fingerprint").groupBy("group").agg(first)
+    kept = kept.select(F.col("first.doc_id").alias(kept_id), F.col("first.row").alias(kept_row))
+    same = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(row) == F.col(kept_row))
+    return rows.join(kept, same).dropDuplicates([id_col, row]).drop(row, kept_id, kept_row)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
