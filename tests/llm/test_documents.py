@@ -123,6 +123,17 @@ def test_a_value_in_many_repositories_is_a_copy(docs):
     assert all(rows[i].live and not rows[i].shared for i in (31, 32))
 
 
+def test_credentials_of_texts_under_one_id_stay_apart(docs):
+    """The passwords are made up for the test."""
+    texts = ["a password=hunter2hunter2", "longer text, secret=abcdefgh12345", "plain", "plain", None]
+    for same in ("CAST(NULL AS long)", "7L"):
+        df = docs(texts).withColumn("doc_id", credentials.F.expr(same))
+        assert sorted(len(r.finds) for r in credentials.judged_credentials(df).collect()) == [0, 0, 0, 1, 1]
+        clean = [r.text for r in credentials.remove_credentials(df).collect()]
+        removed = credentials.REPLACEMENT
+        assert sorted(clean, key=str) == sorted([f"a {removed}", f"longer text, {removed}", "plain", "plain", None], key=str)
+
+
 def test_restoring_disguised_words():
     corpus = ["the idiot and the stupid clown were pathetic losers " * 30, prose(2_000, 9)]
     restorer = toxicity.Restorer(toxicity.gram_costs(toxicity.count_grams(corpus, toxicity.letter_codes())))

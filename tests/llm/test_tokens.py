@@ -65,6 +65,14 @@ def test_token_counts_of_a_table(docs):
     assert token_counts.token_counts(docs([])).count() == 0
 
 
+def test_token_counts_of_texts_under_one_id_stay_apart(docs):
+    texts = [None, "one", "two words " * 50, "two words " * 50]
+    for same in ("CAST(NULL AS long)", "7L"):
+        df = docs(texts).withColumn("doc_id", token_counts.F.expr(same))
+        got = token_counts.token_counts(df, chunk_chars=100).collect()
+        assert sorted(r.n_bytes for r in got) == [0, 3, 500, 500]
+
+
 def test_wavelet_matrix_answers_like_the_plain_list():
     ids = np.random.default_rng(3).integers(0, 40, 3_000).astype(np.uint32)
     doc_ids, sizes, matrix = token_index.open_shard(token_index.pack_shard(np.array([5, 7]), np.array([1_000, 2_000]), ids))

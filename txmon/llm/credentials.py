@@ -92,6 +92,10 @@ def credentials(text: str | Column) -> Column:
     return find(text_or_empty(text))
 
 
+def text_hash(text: str | Column) -> Column:
+    return F.xxhash64(text_or_empty(text))
+
+
 def ownership(finds: DataFrame) -> DataFrame:
     """``(value, repositories, owners)`` over the corpus from rows of
     ``(value, repository, owner)``. Counts per owner come first, so a value that
@@ -105,25 +109,26 @@ def judged_credentials(
     repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = MAX_OWNERS,
     max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
-    """``(doc_id, finds)``, one row per id: an array of ``start, rank, end,
+    """``(doc_id, text_hash, finds)``, one row per input row: an array of ``start, rank, end,
     live, shared``. ``shared``: has more than ``max_owners`` owners or
     ``max_repositories`` repositories; ``live``: looks random and isn't shared. A null owner or repository counts as one more.
-    Null and empty texts have no finds; other columns are ignored."""
+    Null and empty texts have no finds; other columns are ignored. ``text_hash``
+    tells texts with one id apart."""
     found = stored(
         docs.select(
-            F.col(id_col).alias("doc_id"), F.col(repository_col).cast("string").alias("repository"),
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"),
+            F.col(repository_col).cast("string").alias("repository"),
             F.col(owner_col).cast("string").alias("owner"), credentials(text_col).alias("finds")),
         "credentials")
-    single = found.select("doc_id", "repository", "owner", F.explode("finds").alias("f"))
+    single = found.select("row", "repository", "owner", F.explode("finds").alias("f"))
     uses = stored(ownership(single.select("f.value", "repository", "owner")), "credential_owners")
     shared = (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)
     verdict = F.struct("f.start", "f.rank", "f.end", (F.col("f.random") & ~shared).alias("live"), shared.alias("shared"))
-    judged = single.select("doc_id", "f", F.col("f.value").alias("value")).join(uses, "value").groupBy("doc_id").agg(
+    judged = single.select("row", "f", F.col("f.value").alias("value")).join(uses, "value").groupBy("row").agg(
         F.sort_array(F.collect_set(verdict)).alias("judged"))
-    key = judged.withColumnRenamed("doc_id", "judged_id")
-    rows = found.select("doc_id").distinct().join(key, F.col("doc_id").eqNullSafe(F.col("judged_id")), "left")
+    rows = found.select("row", "doc_id", "text_hash").join(judged, "row", "left")
     nothing = F.array().cast(judged.schema["judged"].dataType)
-    return rows.select("doc_id", F.coalesce("judged", nothing).alias("finds"))
+    return rows.select("doc_id", "text_hash", F.coalesce("judged", nothing).alias("finds"))
 
 
 def span_text(finds: Column) -> Column:
@@ -137,9 +142,11 @@ def remove_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hexadecimal strings and every other live credential taken out of the text.
     A column ``n_chars`` follows the new text."""
     judged = judged_credentials(docs, id_col, text_col, id_col, owner_col)
-    key, spans = free_name(docs, "credential_doc"), free_name(docs, "credential_spans")
+    key, spans, hashed = (free_name(docs, f"credential_{n}") for n in ("doc", "spans", "hash"))
     doomed = F.filter("finds", lambda f: (f["rank"] < len(BASE_KINDS)) | f["live"])
-    cuts = judged.select(F.col("doc_id").alias(key), F.transform(doomed, lambda f: F.array(f["start"], f["end"])).alias(spans)).where(F.size(spans) > 0)
+    cuts = judged.select(
+        F.col("doc_id").alias(key), F.col("text_hash").alias(hashed), F.transform(doomed, lambda f: F.array(f["start"], f["end"])).alias(spans))
+    cuts = cuts.where(F.size(spans) > 0).dropDuplicates([key, hashed])
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, all_spans: pd.Series) -> pd.Series:
@@ -153,7 +160,7 @@ def remove_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
         return pd.Series([one(t, s) for t, s in zip(texts, all_spans, strict=True)], dtype=object)
 
-    joined = docs.join(cuts, F.col(id_col).eqNullSafe(F.col(key)), "left")
+    joined = docs.join(cuts, F.col(id_col).eqNullSafe(F.col(key)) & (text_hash(text_col) == F.col(hashed)), "left")
     changed, text = F.col(spans).isNotNull(), free_name(docs, "credential_text")
     joined = joined.withColumn(text, F.when(changed, cut(text_or_empty(text_col), F.coalesce(spans, F.array().cast("array<array<int>>")))).otherwise(F.col(text_col)))
     kept = {text_col: F.col(text)}

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.llm.common import read_bytes, text_or_empty, tokenizer_file
-from txmon.sources.tables import read_table
+from txmon.sources.tables import read_table, stored
 
 MODEL_FILE = "byte_bpe_50k.json"
 CHUNK_CHARS = 32_768
@@ -276,16 +276,15 @@ def token_counts(
     text, for the model file of a byte-level BPE tokenizer. A string of one of
     its special tokens counts as one token.
 
-    Null and empty texts have no token. A row that repeats an id and its text
-    is counted once, so the result has one row per id. Other columns are
-    ignored."""
+    Null and empty texts have no token. The result has one row per input row,
+    also where ids are null or repeat. Other columns are ignored."""
     content = docs.sparkSession.sparkContext.broadcast(read_bytes(model_path or tokenizer_file(MODEL_FILE)))
     cut = (
         f"transform(sequence(0, int(greatest(length(text) - 1, 0) / {chunk_chars})),"
         f" i -> struct(i AS number, substring(text, i * {chunk_chars} + 1, {chunk_chars}) AS part))"
     )
-    chunks = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")).select(
-        "doc_id", F.explode(F.expr(cut)).alias("chunk"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
+    chunks = rows.select("row", "doc_id", F.explode(F.expr(cut)).alias("chunk"))
 
     @F.pandas_udf("head string, inner long, tail string")
     def chunk_map(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -302,7 +301,9 @@ def token_counts(
 
     piece = F.struct(
         F.col("chunk.number").alias("number"), F.octet_length("chunk.part").alias("bytes"), chunk_map("chunk.part").alias("map"))
-    texts = chunks.select("doc_id", piece.alias("piece")).groupBy("doc_id").agg(F.sort_array(F.collect_set("piece")).alias("pieces"))
+    # Stored, because the row numbers may differ when the rows are read again.
+    pieces = stored(chunks.select("row", "doc_id", piece.alias("piece")), "token_count_pieces")
+    texts = pieces.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     n_bytes = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["bytes"])
     return texts.select("doc_id", n_bytes.alias("n_bytes"), compose(F.col("pieces.map")).alias("n_tokens"))
 
