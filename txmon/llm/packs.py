@@ -63,7 +63,7 @@ def gather(batches: Iterator[pd.DataFrame], pack_bytes: int) -> Iterator[tuple[l
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             ids.append(doc_id)
             texts.append(text)
-            size += len(text)
+            size += len(text) + 1
             if size >= pack_bytes:
                 yield ids, texts
                 ids, texts, size = [], [], 0

@@ -31,15 +31,16 @@ from txmon.llm.packs import by_part, gather, group_starts, pack_arrays, packed_i
 from txmon.sources.tables import read_table, stored
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 #: Strings with one anchor fit the bits of a mask.
 MOST_STARTS = 41
 #: Text bytes in one pack of documents, about, and for each sorting group.
 PACK_BYTES = 8_000_000
 #: Starts hashed at a time; bounds a task's memory.
 SLICE = 1 << 20
-#: Anchors have low hashes by choice, so other bits deal them out.
-SKIPPED = np.uint64(20)
+#: Deals anchors out by all bits of their hash; the low half then tells those
+#: of one group apart well enough to find out which may be shared.
+DEAL = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PrefixHashes:
@@ -128,6 +129,19 @@ def same_bytes(text: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray
     return True
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = np.argsort(values)
+    found = np.zeros(len(values), bool)
+    again = values[order[1:]] == values[order[:-1]]
+    found[order[1:][again]] = found[order[:-1][again]] = True
+    return found
+
+
+def dealt(anchors: np.ndarray) -> np.ndarray:
+    return anchors * DEAL >> np.uint64(33)
+
+
 def full_mask(runs: np.ndarray) -> np.ndarray:
     return (np.uint64(1) << runs.astype(np.uint64)) - np.uint64(1)
 
@@ -193,16 +207,18 @@ def distinct_pieces(
 def pieces_to_sort(text: np.ndarray, ids: np.ndarray, ends: np.ndarray, shared: np.ndarray, groups: int, min_bytes: int) -> Iterator[tuple[int, bytes]]:
     """For each sorting group, one copy of every piece with a shared anchor and
     the lowest document id that has it, its places there, and the places of the
-    copies in later documents, which are repeats already."""
+    copies in later documents, which are repeats already. ``shared`` has
+    the low halves of the shared anchors' hashes."""
     anchors, docs, starts, runs, keys = pieces(text, ends, min_bytes)
-    keep = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, anchors), len(shared) - 1)] == anchors)
+    short = anchors.astype(np.uint32)
+    keep = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, short), len(shared) - 1)] == short)
     anchors, docs, starts, runs = anchors[keep], ids[docs[keep]], starts[keep], runs[keep]
     order, new = distinct_pieces(text, starts, runs, docs, keys[keep], min_bytes)
     anchors, docs, starts, runs = anchors[order], docs[order], starts[order], runs[order]
     copies = np.diff(np.r_[new, len(order)])
     first = docs == np.repeat(docs[new], copies)
     own_copies = np.add.reduceat(first, new, dtype=np.int64) if len(new) else copies
-    for group, rows in by_part(anchors[new] >> SKIPPED, groups):
+    for group, rows in by_part(dealt(anchors[new]), groups):
         at, members = new[rows], spread(new[rows], copies[rows])
         own, later = members[first[members]], members[~first[members]]
         yield group, pack_arrays(
@@ -213,7 +229,8 @@ def pieces_to_sort(text: np.ndarray, ids: np.ndarray, ends: np.ndarray, shared:
 def repeated_starts(text: np.ndarray, anchors: np.ndarray, docs: np.ndarray, starts: np.ndarray, runs: np.ndarray, min_bytes: int) -> np.ndarray:
     """For each piece a mask of its starts whose string also starts in a piece
     of a document with a smaller id."""
-    keys = PrefixHashes(text).of(starts, runs + min_bytes - 1)
+    hashes = PrefixHashes(text)
+    keys = hashes.of(starts, runs + min_bytes - 1)
     order, new = distinct_pieces(text, starts, runs, docs, keys, min_bytes)
     counts = np.diff(np.r_[new, len(order)])
     models = order[new]
@@ -226,16 +243,19 @@ def repeated_starts(text: np.ndarray, anchors: np.ndarray, docs: np.ndarray, sta
         rows = models[several]
         owner = np.repeat(np.arange(len(rows)), runs[rows])
         offset = spread(np.zeros(len(rows), np.int64), runs[rows])
-        at, seed = starts[rows][owner] + offset, 1
+        at, seed = starts[rows][owner] + offset, 0
         while True:
-            hashes = PrefixHashes(text, seed)
+            # A string whose hash is alone has no repeat to be sorted next to.
+            alone = ~repeated(hashes.of(at, min_bytes))
+            at, owner, offset = at[~alone], owner[~alone], offset[~alone]
             sorted_at = sort_suffixes(hashes, at, anchors[rows][owner], min_bytes)
             a, b = at[sorted_at[:-1]], at[sorted_at[1:]]
-            same = hashes.extension(a, b, min_bytes) == min_bytes
+            same = hashes.of(a, min_bytes) == hashes.of(b, min_bytes)
             if same_bytes(text, a[same], b[same], np.full(int(same.sum()), min_bytes)):
                 break
             seed += 1
-        begin = np.flatnonzero(np.r_[True, ~same])
+            hashes = PrefixHashes(text, seed)
+        begin = np.flatnonzero(np.r_[True, ~same][: len(at)])
         ids = docs[rows][owner][sorted_at]
         lowest = np.repeat(np.minimum.reduceat(ids, begin), np.diff(np.r_[begin, len(ids)]))
         repeats = sorted_at[lowest < ids]
@@ -282,26 +302,28 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for pack, content in zip(batch["pack"], batch["documents"], strict=True):
                 _, ends, text = unpack_arrays(content)
                 hashes, owners, *_ = pieces(text, ends, min_bytes)
-                order = np.lexsort((owners, hashes))
+                # Documents are in order, and stay so among equal hashes.
+                order = np.argsort(hashes, kind="stable")
                 hashes, owners = hashes[order], owners[order]
                 # Twice where two documents here have it, else once.
                 hashes = hashes[group_starts(hashes, owners)]
                 again = np.r_[False, False, hashes[2:] == hashes[:-2]][: len(hashes)]
                 hashes = hashes[~again]
-                rows = [(group, pack, pack_arrays(hashes[i])) for group, i in by_part(hashes >> SKIPPED, groups)]
+                rows = [(group, pack, pack_arrays(hashes[i].astype(np.uint32))) for group, i in by_part(dealt(hashes), groups)]
                 yield pd.DataFrame(rows, columns=["part", "pack", "hashes"])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         each = [unpack_arrays(h)[0] for h in rows["hashes"]]
-        hashes = np.sort(np.concatenate(each))
-        repeated = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        kept = [np.intersect1d(h, repeated) for h in each]
+        several = repeated(np.concatenate(each))
+        kept = [h[r] for h, r in zip(each, np.split(several, np.cumsum([len(h) for h in each])[:-1]), strict=True)]
         out = [(pack, pack_arrays(k)) for pack, k in zip(rows["pack"], kept, strict=True) if len(k)]
         return pd.DataFrame(out, columns=["pack", "hashes"])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pack, content, hashes in zip(batch["pack"], batch["documents"], batch["found"], strict=True):
+                if hashes is None:
+                    continue
                 ids, ends, text = unpack_arrays(content)
                 wanted = np.sort(np.concatenate([unpack_arrays(h)[0] for h in hashes]))
                 rows = [(group, pack, sent) for group, sent in pieces_to_sort(text, ids, ends, wanted, groups, min_bytes)]
@@ -330,14 +352,16 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     "doc_id": ids, "n_bytes": np.diff(ends, prepend=0), "kept": [r[0] for r in rows],
                     "span_starts": [r[1] for r in rows], "span_ends": [r[2] for r in rows]})
 
-    def beside_packs(found: DataFrame, column: str, how: str) -> DataFrame:
-        return packs.join(found.groupBy("pack").agg(F.collect_list(column).alias("found")), "pack", how)
+    def beside_packs(found: DataFrame, column: str) -> DataFrame:
+        # Both joins have this form, so that Spark shuffles the packs once.
+        found = found.groupBy("pack").agg(F.collect_list(column).alias("found"))
+        return packs.select("pack", "documents").join(found, "pack", "left")
 
     seen = packs.mapInPandas(anchors, "part long, pack long, hashes binary")
     both = seen.groupBy("part").applyInPandas(shared, "pack long, hashes binary")
-    sent = beside_packs(both, "hashes", "inner").mapInPandas(send, "part long, pack long, pieces binary")
+    sent = beside_packs(both, "hashes").mapInPandas(send, "part long, pack long, pieces binary")
     found = sent.groupBy("part").applyInPandas(match, "pack long, found binary")
-    rows = beside_packs(found, "found", "left").mapInPandas(
+    rows = beside_packs(found, "found").mapInPandas(
         remove, "doc_id long, n_bytes long, kept binary, span_starts array<long>, span_ends array<long>")
     return rows.withColumn("doc_id", real_id("doc_id"))
 

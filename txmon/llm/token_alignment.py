@@ -33,8 +33,10 @@ PACK_BYTES = 4_000_000
 PIECE_ENDS = 1 << 16
 #: Links expanded at a time, about; bounds a task's memory.
 SLICE = 1 << 22
-#: A pair of ids is one number: the first id above these bits, the second in them.
-ID_BITS = np.uint64(32)
+#: Bits of an id. A pair of ids is one number, the first id above the second,
+#: and the number of a document in its pack fits above both.
+ID_BITS = np.uint64(20)
+PAIR = np.uint64((1 << 40) - 1)
 
 class BytePairs:
     """Ids and token bytes of a byte-level BPE with a rank table."""
@@ -116,28 +118,23 @@ class Alignment:
             yield "".join(names[order[begin:end]])[:-1]
             begin = end
 
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document number, id pair and number of links, sorted, once for each
-        pair that a document links."""
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Document number and id pair as one number, sorted, and how many links
+        the document has between the two ids."""
         partners = np.repeat(self.in_b, self.in_a)
         first = np.repeat(self.b_until - self.in_b, self.in_a)
-        docs = np.repeat(np.arange(len(self.n_a)), self.n_a)
+        keys = np.repeat(np.arange(len(self.n_a), dtype=np.uint64), self.n_a) << ID_BITS | self.a
         slices = np.cumsum(partners) // SLICE
-        found = [(docs[:0], np.zeros(0, np.uint64), docs[:0])]
-        for rows in np.split(np.arange(len(self.a)), np.flatnonzero(np.diff(slices)) + 1):
+        found = [(keys[:0], first[:0])]
+        for rows in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(slices)) + 1):
             n = partners[rows]
-            pairs = np.repeat(self.a[rows].astype(np.uint64) << ID_BITS, n) | self.b[spread(first[rows], n)]
-            found.append(added_up(np.repeat(docs[rows], n), pairs, np.ones(len(pairs), np.int64)))
-        docs, pairs, counts = map(np.concatenate, zip(*found, strict=True))
-        return added_up(docs, pairs, counts) if len(found) > 2 else (docs, pairs, counts)
-
-
-def added_up(docs: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One row for each document and pair, sorted, with the sum of the counts."""
-    order = np.lexsort((pairs, docs))
-    docs, pairs = docs[order], pairs[order]
-    new = group_starts(docs, pairs)
-    return docs[new], pairs[new], np.add.reduceat(counts[order], new) if len(new) else counts
+            found.append(np.unique(np.repeat(keys[rows] << ID_BITS, n) | self.b[spread(first[rows], n)], return_counts=True))
+        keys, counts = map(np.concatenate, zip(*found, strict=True))
+        if len(found) > 2:
+            order = np.argsort(keys)
+            new = group_starts(keys[order])
+            keys, counts = keys[order][new], np.add.reduceat(counts[order], new)
+        return keys, counts
 
 
 def align(texts: list[str], first: BytePairs, second: Pieces, sizes: list[np.ndarray]) -> bytes:
@@ -165,7 +162,8 @@ def align_tokens(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None, pieces_path: str | None = None,
 ) -> DataFrame:
     """Encode every text with both tokenizers and find the groups; the result is
-    stored, for :func:`token_groups` and :func:`link_counts`.
+    stored, for :func:`token_groups` and :func:`link_counts`. Vocabularies may
+    have up to 2**20 ids.
 
     The texts are encoded after a space, which the second tokenizer adds itself;
     strings of special tokens are ordinary text. Null and empty texts have no
@@ -178,10 +176,13 @@ def align_tokens(
         sizes = [np.array([len(t) for t in side.tokens]) for side in (first, second)]
         for ids, texts in gather(batches, PACK_BYTES):
             content = align(texts, first, second, sizes)
-            yield pd.DataFrame({"n_chars": [sum(map(len, texts))], "ids": [np.array(ids, np.int64)], "tokens": [content]})
+            keys, counts = Alignment(content).links()
+            yield pd.DataFrame({
+                "n_chars": [sum(map(len, texts))], "ids": [np.array(ids, np.int64)], "tokens": [content],
+                "links": [pack_arrays(keys >> 2 * ID_BITS, keys & PAIR, narrow(counts))]})
 
     texts = spread_for_python(docs.select(packed_id(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
-    packs = texts.mapInPandas(encode, "n_chars long, ids array<long>, tokens binary")
+    packs = texts.mapInPandas(encode, "n_chars long, ids array<long>, tokens binary, links binary")
     return stored(packs.select(F.monotonically_increasing_id().alias("pack"), "*"), "aligned_tokens")
 
 
@@ -219,8 +220,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for pack, content in zip(batch["pack"], batch["tokens"], strict=True):
-                found, docs = np.unique(Alignment(content).links()[1], return_counts=True)
+            for pack, content in zip(batch["pack"], batch["links"], strict=True):
+                found, docs = np.unique(unpack_arrays(content)[1], return_counts=True)
                 rows = [(part, pack, pack_arrays(found[i], narrow(docs[i]))) for part, i in by_part(found >> ID_BITS, parts)]
                 yield pd.DataFrame(rows, columns=["part", "pack", "pairs"])
 
@@ -235,17 +236,12 @@ def link_counts(aligned: DataFrame) -> DataFrame:
         replies = [pack_arrays(s[0], narrow(totals[p]), best[p]) for s, p in zip(sent, places, strict=True)]
         return pd.DataFrame({"pack": rows["pack"], "counts": replies})
 
-    def document_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pack, content in zip(batch["pack"], batch["tokens"], strict=True):
-                docs, found, links = Alignment(content).links()
-                if len(docs):
-                    yield pd.DataFrame({"pack": [pack], "links": [pack_arrays(narrow(docs), found, narrow(links))]})
-
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pack, content, counts in zip(batch["pack"], batch["links"], batch["counts"], strict=True):
                 docs, found, links = unpack_arrays(content)
+                if not len(docs):
+                    continue
                 known, totals, best = map(np.concatenate, zip(*map(unpack_arrays, counts), strict=True))
                 order = np.argsort(known)
                 at = order[np.searchsorted(known, found, sorter=order)]
@@ -254,11 +250,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
                     "pack": pack, "number": docs[new].astype(np.int64), "n_links": np.add.reduceat(links, new),
                     "n_best": np.add.reduceat(links * best[at], new), "count_sum": np.add.reduceat(links * totals[at].astype(np.int64), new)})
 
-    tokens = aligned.select("pack", "tokens")
-    sent = tokens.mapInPandas(pairs, "part long, pack long, pairs binary")
+    links = aligned.select("pack", "links")
+    sent = links.mapInPandas(pairs, "part long, pack long, pairs binary")
     counts = sent.groupBy("part").applyInPandas(count, "pack long, counts binary")
     counts = counts.groupBy("pack").agg(F.collect_list("counts").alias("counts"))
-    links = tokens.mapInPandas(document_links, "pack long, links binary")
     return links.join(counts, "pack").mapInPandas(add_up, "pack long, number long, n_links long, n_best long, count_sum long")
 
 
