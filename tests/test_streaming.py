@@ -40,7 +40,24 @@ def _arrive(src, live, names):
         os.link(os.path.join(src, name), os.path.join(live, name))
 
 
-@pytest.mark.parametrize("kind", ["velocity", "structuring", "format", "portfolio", "spikes"])
+def report_alerts(tx):
+    """The four sections of the report from the batch rules."""
+    sections = (
+        ("structuring", rules.structuring_alerts(tx), "wire_count", "total_sent"), ("velocity", rules.velocity_alerts(tx), "total_wires", "total_amount"),
+        ("mismatch", rules.currency_mismatch_by_account(tx), "mismatch_count", "total_amount"), ("top_fraud", rules.top_fraud_accounts(tx), "total_wires", "total_amount"))
+    out = None
+    for section, alerts, count, total in sections:
+        has = lambda c, alerts=alerts: F.col(c) if c in alerts.columns else F.lit(None)
+        part = alerts.select(
+            F.lit(section).alias("section"), "from_account", "from_bank", has("payment_currency").cast("string").alias("payment_currency"),
+            has("receiving_currency").cast("string").alias("receiving_currency"), F.col(count).alias("payment_count"),
+            F.round(F.col(total).cast("decimal(30,6)"), 2).cast("double").alias("total_amount"), has("fraud_count").cast("long").alias("fraud_count"),
+            has("fraud_rate_pct").cast("double").alias("fraud_rate_pct"))
+        out = part if out is None else out.union(part)
+    return out
+
+
+@pytest.mark.parametrize("kind", ["velocity", "structuring", "format", "portfolio", "spikes", "report"])
 def test_payment_streams_with_restart(spark, tmp_path, kind):
     src, live, names = _stage(spark, tmp_path, "payments", "txn_id", 6)
     out = str(tmp_path / "out")
@@ -49,6 +66,7 @@ def test_payment_streams_with_restart(spark, tmp_path, kind):
         "structuring": (S.structuring_stream, S.structuring_result, lambda tx: rules.structuring_alerts(tx)),
         "format": (S.fraud_by_format_stream, S.fraud_by_format_result, lambda tx: summaries.fraud_rate_by_format(tx)),
         "portfolio": (S.portfolio_stream, S.portfolio_result, lambda tx: summaries.portfolio_overview(tx)),
+        "report": (S.report_alert_stream, S.report_alert_result, report_alerts),
         "spikes": (S.amount_spike_stream, S.amount_spike_result, lambda tx: windows.amount_spikes(tx)),
     }[kind]
     _arrive(src, live, names[:3])

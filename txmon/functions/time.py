@@ -30,3 +30,10 @@ def parse_minute_time(c: str | Column) -> Column:
 def is_minute_time(c: str | Column) -> Column:
     """True when the text is a valid ``yyyy/MM/dd HH:mm`` time."""
     return parse_minute_time(c).isNotNull()
+
+
+def ntz_seconds(c: str | Column) -> Column:
+    """Seconds from 1970 of a time without zone, the same in any session zone."""
+    time = F.col(c) if isinstance(c, str) else c
+    day = F.to_date(time)
+    return F.unix_date(day).cast("long") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)

@@ -3,12 +3,13 @@ payments, re-sent copies, and the match between wire messages and payments."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmon.functions.components import connected_components
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.ordered import bucketed_row_number, null_safe_join
+from txmon.functions.time import ntz_seconds
 from txmon.operators import rules
 from txmon.schema import PAYMENT_COLUMNS
 
@@ -135,14 +136,14 @@ def post_fraud_dispersal(tx: DataFrame, hours: int = 24) -> DataFrame:
     up per minute and receiver."""
     span = hours * 3600
     received = tx.where("is_laundering = 1").select(
-        "txn_id", "to_account", "amount_received", "receiving_currency", _ntz_seconds("timestamp").alias("_at"))
+        "txn_id", "to_account", "amount_received", "receiving_currency", ntz_seconds("timestamp").alias("_at"))
     reach = received.where("_at IS NOT NULL").withColumn(
         "_part", F.explode(F.array(F.floor(F.col("_at") / span), F.floor(F.col("_at") / span) + 1)))
     onward = (
         tx.where((F.col("to_account") != F.col("from_account")) & F.col("timestamp").isNotNull())
         .groupBy("from_account", F.col("payment_currency").alias("_currency"), "timestamp", F.col("to_account").alias("_next"))
         .agg(F.count("*").alias("_n"), F.sum(F.col("amount_paid").cast("decimal(30,6)")).alias("_paid"))
-        .withColumn("_then", _ntz_seconds("timestamp")).withColumn("_stretch", F.floor(F.col("_then") / span))
+        .withColumn("_then", ntz_seconds("timestamp")).withColumn("_stretch", F.floor(F.col("_then") / span))
     )
     meets = (
         (F.col("to_account") == F.col("from_account")) & (F.col("receiving_currency") == F.col("_currency"))
@@ -172,11 +173,6 @@ GROUP BY f.txn_id, f.to_account, f.amount_received, f.receiving_currency
 """
 
 
-def _ntz_seconds(column: str) -> Column:
-    """Seconds from 1970 of a time without zone, in any session zone."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(column))
-
-
 def reconcile_wires(messages: DataFrame, tx: DataFrame) -> DataFrame:
     """Pair stored wire messages with payments of the same accounts and minute,
     first where the amounts paid agree, then among the rest, each in id order.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txmon.functions.money import mean_of, percent, round_half_away, rounded_total
+from txmon.functions.money import exact_total, mean_of, percent, round_half_away, rounded_total
 
 
 def dataset_profile(tx: DataFrame) -> DataFrame:
@@ -163,3 +163,38 @@ FROM (
   FROM payments GROUP BY payment_format
 )
 """
+
+
+CUBE_DIMENSIONS = ["week", "from_bank", "payment_currency", "payment_format"]
+
+
+def risk_cube(tx: DataFrame) -> DataFrame:
+    """Laundering rate for every combination of week, sending bank, currency and
+    payment format, with all subtotals; ``grouped_by`` names the dimensions that
+    a row's values stand for, so a null value differs from a subtotal.
+
+    The payments are added up once, by all four dimensions; the subtotals come
+    from those sums."""
+    day = F.to_date("timestamp")
+    sums = tx.groupBy(F.date_sub(day, F.weekday(day)).alias("week"), *CUBE_DIMENSIONS[1:]).agg(
+        F.count("*").alias("n"), F.sum("is_laundering").alias("bad"), exact_total("amount_paid").alias("paid"))
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
+    cube = sums.cube(*CUBE_DIMENSIONS).agg(
+        named.alias("grouped_by"), F.sum("n").alias("total_transactions"), F.sum("bad").alias("confirmed_fraud"),
+        F.sum("paid").cast("double").alias("total_amount"))
+    rate = round_half_away(percent("confirmed_fraud", "total_transactions"), 2)
+    return cube.where("total_transactions > 0").select(
+        "grouped_by", *CUBE_DIMENSIONS, "total_transactions", "confirmed_fraud", "total_amount", rate.alias("fraud_rate_pct"))
+
+
+RISK_CUBE_SQL = """
+SELECT concat_ws(',', CASE WHEN GROUPING(week) = 0 THEN 'week' END, CASE WHEN GROUPING(from_bank) = 0 THEN 'from_bank' END,
+                 CASE WHEN GROUPING(payment_currency) = 0 THEN 'payment_currency' END,
+                 CASE WHEN GROUPING(payment_format) = 0 THEN 'payment_format' END) AS grouped_by,
+       week, from_bank, payment_currency, payment_format, COUNT(*) AS total_transactions,
+       CAST(SUM(is_laundering) AS BIGINT) AS confirmed_fraud,
+       CAST(SUM(CAST(amount_paid AS DECIMAL(30,6))) AS DOUBLE) AS total_amount,
+       floor(CAST(SUM(is_laundering) AS DOUBLE) * 100.0 / COUNT(*) * 100.0 + 0.5) / 100.0 AS fraud_rate_pct
+FROM (SELECT *, CAST(date_trunc('week', timestamp) AS DATE) AS week FROM payments)
+GROUP BY CUBE (week, from_bank, payment_currency, payment_format)
+"""

@@ -47,6 +47,9 @@ from txmon.streaming.changelog import (
 )
 
 SENDER = ["from_account", "from_bank"]
+#: What identifies an alert of the report. Mismatch alerts merge an account's
+#: banks, so ``bank`` is null for them.
+REPORT_KEYS = ["section", "from_account", "bank", "payment_currency", "receiving_currency"]
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -156,6 +159,61 @@ def portfolio_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return agg.withColumn("fraud_rate_pct", round_half_away(percent("confirmed_fraud", "total_transactions"), 3))
 
 
+def report_alert_stream(payments: DataFrame, out_dir: str, low: float = 9000, high: float = 9999) -> None:
+    """Keep the alerts of the report's four sections in one changelog.
+
+    A payment counts for its sender, for the sender's structuring group if its
+    amount lies in the band, and for the account's currency pair if its
+    currencies differ. All groups share one stateful aggregation. A batch writes
+    only the alerts that are new or changed."""
+    sender, nothing = F.col("from_bank"), F.lit(None)
+
+    def group(kind: str, bank: F.Column, paid: F.Column, received: F.Column) -> F.Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), bank.cast("long").alias("bank"), paid.cast("string").alias("payment_currency"),
+            received.cast("string").alias("receiving_currency"))
+
+    groups = F.array_compact(F.array(
+        group("sender", sender, nothing, nothing),
+        F.when(F.col("amount_paid").between(F.lit(low), F.lit(high)), group("structuring", sender, nothing, nothing)),
+        F.when(F.col("payment_currency") != F.col("receiving_currency"), group("mismatch", nothing, F.col("payment_currency"), F.col("receiving_currency"))),
+    ))
+    rows = payments.select("from_account", "from_bank", "amount_paid", "is_laundering", F.explode(groups).alias("g"))
+    rows = rows.select("from_account", "from_bank", "amount_paid", "is_laundering", "g.*")
+    totals = rows.groupBy("kind", "from_account", "bank", "payment_currency", "receiving_currency").agg(
+        F.min("from_bank").alias("from_bank"), F.count(F.lit(1)).alias("payment_count"),
+        F.sum(F.col("amount_paid").cast(MONEY)).alias("total"), F.sum("is_laundering").alias("fraud_count"))
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        write_batch(report_alerts_of(batch), os.path.join(out_dir, "changes"), batch_id)
+
+    run_until_caught_up(totals, os.path.join(out_dir, "checkpoint"), handler, output_mode="update")
+
+
+def report_alerts_of(totals: DataFrame, structuring: int = 3, velocity: int = 51, mismatch: int = 6) -> DataFrame:
+    """The alerts that groups of payments raise. Payments are only ever added,
+    so an alert once raised stays."""
+    count, fraud = F.col("payment_count"), F.col("fraud_count")
+    is_sender = F.col("kind") == "sender"
+    sections = F.array_compact(F.array(
+        F.when((F.col("kind") == "structuring") & (count >= structuring), F.lit("structuring")),
+        F.when(is_sender & (count >= velocity), F.lit("velocity")),
+        F.when((F.col("kind") == "mismatch") & (count >= mismatch), F.lit("mismatch")),
+        F.when(is_sender & (fraud > 0), F.lit("top_fraud")),
+    ))
+    top = F.col("section") == "top_fraud"
+    return totals.withColumn("section", F.explode(sections)).select(
+        *REPORT_KEYS, "from_bank", "payment_count", F.round("total", 2).cast("double").alias("total_amount"),
+        F.when(top, fraud).alias("fraud_count"), F.when(top, round_half_away(percent(fraud, count), 2)).alias("fraud_rate_pct"))
+
+
+def report_alert_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    alerts = _current_groups(spark, out_dir, REPORT_KEYS)
+    return alerts.select(
+        "section", "from_account", "from_bank", "payment_currency", "receiving_currency", "payment_count", "total_amount",
+        "fraud_count", "fraud_rate_pct")
+
+
 # ---------------------------------------------------------------------------
 # Amount spikes with late rows
 
@@ -366,6 +424,12 @@ def stream_portfolio_overview(spark: SparkSession, tables_dir: str, out_dir: str
     return portfolio_result(spark, out_dir)
 
 
+def stream_report_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "stream_report_alerts")
+    report_alert_stream(_payments(spark, tables_dir), out_dir)
+    return report_alert_result(spark, out_dir)
+
+
 def stream_amount_spikes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_amount_spikes")
     amount_spike_stream(_payments(spark, tables_dir), out_dir)
