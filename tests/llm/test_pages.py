@@ -23,6 +23,17 @@ def test_archive_round_trip(spark, tmp_path):
         assert (bytes(row.payload) if row.payload is not None else None) == (data if first == page else None)
 
 
+def test_false_record_starts(spark, tmp_path):
+    """Pages made up to look like records with impossible lengths, and many starts
+    without an end."""
+    starts = ["WARC/1.1\r\nContent-Length: 99999999999999999999\r\n\r\n", f"WARC/1.1\r\nContent-Length: {'9' * 5_000}\r\n\r\n", "WARC/1.1\r\n" * 50_000]
+    starts += ["WARC/1.1\r\nContent-Length: 900000\r\n\r\n" * 20_000, "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n" * 9]
+    df = spark.createDataFrame(list(enumerate(starts)), "page_id long, html string").selectExpr("*", "'u' AS url")
+    warc.write_warc(df, str(tmp_path / "w"))
+    got = {r.record_id: bytes(r.payload).decode() for r in warc.read_warc(spark, str(tmp_path / "w")).collect()}
+    assert got == {f"<urn:page:{i}>": html for i, html in enumerate(starts)}
+
+
 def test_short_payloads_can_be_kept_whole(spark, tmp_path):
     df = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     warc.write_warc(df, str(tmp_path / "w"), min_revisit_bytes=3)

@@ -28,13 +28,19 @@ from pyspark.sql import functions as F
 from txmon.llm.common import text_or_empty
 from txmon.sources.tables import new_run_dir, read_table, stored
 
-#: Bounds the size of an archive, which one task reads whole.
-RECORDS_PER_FILE = 4_000
+#: About the most bytes of an archive, which one task reads whole, unless a
+#: single page is larger.
+ARCHIVE_BYTES = 1 << 28
+#: Pages up to each of these sizes share archives.
+SIZES = [1 << 16, 1 << 20, 1 << 24, 1 << 31]
 CAPTURED = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
-FIELDS = "path string, offset long, next long, record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+HEAD_END = re.compile(rb"\r\n\r\n")
+#: Longer numbers are beyond any file.
+STATED_LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*(\d{1,15})[ \t]*(?=\r\n)")
+FIELDS = "path string, offset long, record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
 def base32_digest(digest: Column) -> Column:
@@ -73,7 +79,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, that
     with the smallest id is a response and the others revisit it (rows that
     repeat the smallest id are responses too). A null page is an empty payload,
-    a null URL is left out. Other columns are ignored."""
+    a null URL is left out, and a null page id gives an empty one. Other columns
+    are ignored."""
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     long_enough = rows.where(F.octet_length("html") >= min_revisit_bytes)
@@ -82,39 +89,56 @@ def write_warc(
     joined = rows.join(first, "digest", "left")
     refers_to = F.when(F.col("first") != F.col("id"), F.col("first"))
     record = record_text(F.col("id"), F.col("url"), F.col("html"), base32_digest(F.col("digest")), refers_to, captured)
-    joined.select(record.alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
-
-
-def candidate_records(path: str, content: bytes, payloads: bool) -> Iterator[tuple]:
-    """Every place of a file that reads like a record's start, as ``FIELDS``."""
-    for start in RECORD_START.finditer(content):
-        head_end = content.find(b"\r\n\r\n", start.start())
-        if head_end < 0:
-            continue
-        lines = content[start.end() : head_end].decode("utf-8", "replace").split("\r\n")
-        head = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        length = head.get("content-length", "")
-        if not (length.isascii() and length.isdigit()):
-            continue
-        block = content[head_end + 4 : head_end + 4 + int(length)]
-        http, parted, payload = block.partition(b"\r\n\r\n")
-        if not parted or not http.startswith(b"HTTP/"):
-            http, payload = b"", block
-        kind, size = head.get("warc-type"), len(payload)
+    size = F.octet_length("html")
+    largest = rows.agg(F.max(size)).first()[0] or 0
+    for low, high in zip([-1, *SIZES], SIZES, strict=False):
+        if low < largest:
+            part = joined.where((size > low) & (size <= high)).select(record.alias("value"))
+            part.write.mode("append").option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // high)).text(path)
+
+
+def candidates(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every place of a file that reads like a record's start: its offset, where
+    its head ends, and where the next record would start. One pass each finds
+    starts, ends of heads and stated lengths, whatever the payloads hold."""
+    starts = np.array([m.start() for m in RECORD_START.finditer(content)], np.int64)
+    ends = np.array([m.start() for m in HEAD_END.finditer(content)], np.int64)
+    lengths = [(m.start(), int(m[1])) for m in STATED_LENGTH.finditer(content)]
+    at, stated = np.array(lengths, np.int64).reshape(-1, 2).T
+    head, field = np.searchsorted(ends, starts), np.searchsorted(at, starts)
+    known = (head < len(ends)) & (field < len(at))
+    starts, head, field = starts[known], ends[head[known]], field[known]
+    following = head + 4 + stated[field] + 4
+    inside = (at[field] <= head) & (following <= len(content))
+    return starts[inside], head[inside], following[inside]
+
+
+def parse_record(path: str, content: bytes, start: int, head_end: int, following: int, payloads: bool) -> tuple:
+    """The record at an offset, as ``FIELDS``."""
+    lines = content[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
+    head = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    block = content[head_end + 4 : following - 4]
+    http, parted, payload = block.partition(b"\r\n\r\n")
+    if not parted or not http.startswith(b"HTTP/"):
+        http, payload = b"", block
+    kind, size = head.get("warc-type"), len(payload)
+    if kind == "revisit":
+        stated = re.search(rb"(?im)^content-length:\s*(\d{1,18})\s*$", http)
+        size = int(stated[1]) if stated else None
+        digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+    else:
         digest = b32encode(sha1(payload).digest()).decode()
-        if kind == "revisit":
-            stated = re.search(rb"(?im)^content-length:\s*(\d{1,18})\s*$", http)
-            size = int(stated[1]) if stated else None
-            digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
-        yield (
-            path, start.start(), head_end + 4 + int(length) + 4, head.get("warc-record-id"), kind, head.get("warc-target-uri"),
-            head.get("warc-refers-to"), digest, size, payload if payloads and kind != "revisit" else None)
+    return (
+        path, start, head.get("warc-record-id"), kind, head.get("warc-target-uri"), head.get("warc-refers-to"), digest, size,
+        payload if payloads and kind != "revisit" else None)
 
 
 def reachable(offsets: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Mask of the candidates on the chain that starts at offset 0, by pointer
     jumping. ``offsets`` ascend; ``following`` has where each record ends."""
     n = len(offsets)
+    if not n:
+        return np.zeros(0, bool)
     at = np.searchsorted(offsets, following)
     known = (at < n) & (offsets[np.minimum(at, n - 1)] == following)
     jump = np.append(np.where(known, at, n), n)
@@ -127,8 +151,8 @@ def reachable(offsets: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of all archives under ``path``: columns ``FIELDS`` without
-    ``next``. Digest and size describe the full payload, also of a revisit,
+    """The records of all archives under ``path``: columns ``FIELDS``.
+    Digest and size describe the full payload, also of a revisit,
     whose own payload is null. A damaged archive gives the records before the
     damage; an empty one gives none."""
 
@@ -136,16 +160,14 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         names = [f.split()[0] for f in FIELDS.split(", ")]
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
-                found = list(candidate_records(name, content, payloads))
-                for at in range(0, len(found), 1_000):
-                    yield pd.DataFrame(found[at : at + 1_000], columns=names, dtype=object)
-
-    def keep_chain(candidates: pd.DataFrame) -> pd.DataFrame:
-        candidates = candidates.sort_values("offset")
-        return candidates[reachable(candidates["offset"].to_numpy(np.int64), candidates["next"].to_numpy(np.int64))]
+                starts, heads, following = candidates(content)
+                chain = np.flatnonzero(reachable(starts, following))
+                for part in np.split(chain, range(1_000, len(chain), 1_000)):
+                    found = [parse_record(name, content, *map(int, (starts[i], heads[i], following[i])), payloads) for i in part]
+                    yield pd.DataFrame(found, columns=names, dtype=object)
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-    return files.mapInPandas(scan, FIELDS).groupBy("path").applyInPandas(keep_chain, FIELDS).drop("next")
+    return files.mapInPandas(scan, FIELDS)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
