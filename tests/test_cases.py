@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tests.frames import payments
 from tests.helpers import assert_frames_match, data_dir, duck
 from txmon.operators import cases, rules
 from txmon.plans import cases as jobs
@@ -138,3 +139,19 @@ def test_report_lines_match_reference_sql(spark, job_name, sql_name):
 
     d = data_dir("sf0.01")
     assert_frames_match(getattr(report, job_name)(read_payments(spark, d)).toPandas(), duck(d, getattr(report, sql_name)))
+
+
+def test_dispersal_ignores_the_session_zone(spark):
+    """Payments around a change to summer time, made up for the test."""
+    at = dt.datetime(2026, 3, 8, 1, 50)
+    tx = payments(spark, [
+        {"to_account": "B", "amount_received": 10.0, "is_laundering": 1, "timestamp": at},
+        {"from_account": "B", "to_account": "C", "amount_paid": 9.0, "timestamp": at + dt.timedelta(minutes=40)},
+        {"from_account": "B", "to_account": "C", "amount_paid": 9.0, "timestamp": at + dt.timedelta(hours=24, minutes=1)}])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r.onward_payments for r in cases.post_fraud_dispersal(tx).collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

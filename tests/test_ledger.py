@@ -78,3 +78,10 @@ def test_files_are_numbered_by_path_not_by_size(spark, tmp_path):
     rows = read_ledger_files(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [r.line for r in rows[:4]] == ["a1", "a2", "b1", "b2"]
     assert [r.line_no for r in rows[:4]] == [1, 2, 1, 2] and len(rows) == 501
+
+
+def test_no_line_stops_the_load(spark):
+    """Deliberately absurd lines are quarantined like any other bad line."""
+    lines = ['"a",' * 3_000, '"' * 100_000, 'x"' * 100_001, '"a"' * 50_000 + ",b"]
+    df = spark.createDataFrame([(i, "f.csv", i + 1, t) for i, t in enumerate(lines)], "line_id long, file_name string, line_no long, line string")
+    assert {r.kind for r in ledger.classify_ledger_lines(df).select("kind").collect()} == {"rejected"}

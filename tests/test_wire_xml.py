@@ -3,6 +3,8 @@
 import datetime as dt
 import glob
 
+from pyspark.sql import functions as F
+
 from tests.helpers import data_dir
 from txmon.plans import export, ingest
 from txmon.sources import wire_xml
@@ -130,3 +132,31 @@ def test_wire_ids_are_ranks(spark):
         tx = tx.withColumn(c, F.lit(None).cast(t))
     ids = {r.txn_id: r.wire_id for r in wire_xml.payments_to_wire_messages(tx).collect()}
     assert ids == {5: "WT-000001", 7: "WT-000002", 999_999_999: "WT-000003"}
+
+
+def test_root_is_that_of_the_document(spark):
+    """Tags in comments before the root are no elements (made-up documents)."""
+    plain = document(message("WT-1"))
+    docs = [plain.replace("?><", "?><!-- made by <tool> v1 --><"), plain.replace("WireTransferBatch", "Other"), "<!-- <WireTransferBatch> --><Other/>"]
+    assert [(r.doc_id, r.wire_id) for r in wire_xml.parse_wire_batches(batches(spark, docs)).collect()] == [(0, "WT-1")]
+
+
+def test_amounts_beyond_a_double_are_rejected(spark):
+    b = batches(spark, [document(message("WT-1", AmountPaid="9" * 400), message("WT-2", AmountReceived="-" + "9" * 400), message("WT-3", AmountPaid="9" * 300))])
+    parsed = wire_xml.parse_wire_batches(b)
+    assert [r.wire_id for r in wire_xml.validate_wire_messages(parsed).collect()] == ["WT-3"]
+    assert wire_xml.wire_message_rejections(parsed).count() == 2
+
+
+def test_amount_text_reads_back(spark):
+    amounts = [0.0, -0.5, 9250.0, 1e7, 12345678.25, -98765432.1, 1e30, 1.7976931348623157e308, 1.2345678901234566e-25, 5e-324, 1e-3, -2.5e-7, None]
+    texts = spark.createDataFrame([(a,) for a in amounts], "a double").select(wire_xml._amount_text(F.col("a"))).collect()
+    assert [None if t is None else float(t) for t, in texts] == amounts
+    assert not any("E" in (t or "") for t, in texts)
+
+
+def test_format_summary_counts_stored_messages(spark):
+    rows = [("WT-1", "ACH", 1), ("WT-2", "ACH", 0), ("WT-3", None, 1), ("WT-4", "Wire", None), ("WT-5", "ACH", 1)]
+    store = spark.createDataFrame(rows, "wire_id string, payment_format string, is_laundering int")
+    got = {r.payment_format: (r["count"], r.fraud_count) for r in wire_xml.wire_format_summary(store).collect()}
+    assert got == {"ACH": (3, 2), None: (1, 1), "Wire": (1, None)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmon.functions.money import exact_total, mean_of, percent, round_half_away, rounded_total
@@ -79,21 +79,32 @@ FROM (
 """
 
 
-def portfolio_overview(tx: DataFrame) -> DataFrame:
-    """One row: payments, confirmed fraud, total and mean paid (2 places,
-    currencies unconverted), exact distinct sending accounts and banks, and
-    the fraud rate to 3 places."""
-    agg = tx.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("is_laundering").alias("confirmed_fraud"),
-        rounded_total("amount_paid", 2).alias("total_volume"),
-        round_half_away(mean_of("amount_paid"), 2).alias("avg_transaction"),
+def sender_sums() -> list[Column]:
+    """Sums per sender account and bank that make up the overview."""
+    return [
+        F.count(F.lit(1)).alias("_rows"), F.sum("is_laundering").alias("_fraud"), exact_total("amount_paid").alias("_paid"),
+        F.count("amount_paid").alias("_amounts")]
+
+
+def portfolio_of(senders: DataFrame) -> DataFrame:
+    """The overview from the sums of all senders."""
+    agg = senders.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_transactions"),
+        F.sum("_fraud").cast("long").alias("confirmed_fraud"),
+        F.round(F.sum("_paid"), 2).cast("double").alias("total_volume"),
+        round_half_away(F.sum("_paid").cast("double") / F.sum("_amounts"), 2).alias("avg_transaction"),
         F.count_distinct("from_account").alias("unique_accounts"),
         F.count_distinct("from_bank").alias("unique_banks"),
     )
-    return agg.withColumn(
-        "fraud_rate_pct", round_half_away(percent("confirmed_fraud", "total_transactions"), 3)
-    )
+    return agg.withColumn("fraud_rate_pct", round_half_away(percent("confirmed_fraud", "total_transactions"), 3))
+
+
+def portfolio_overview(tx: DataFrame) -> DataFrame:
+    """One row: payments, confirmed fraud, total and mean paid (2 places,
+    currencies unconverted), exact distinct sending accounts and banks, and
+    the fraud rate to 3 places. The distinct counts run over one row per sender
+    instead of over all payments."""
+    return portfolio_of(tx.groupBy("from_account", "from_bank").agg(*sender_sums()))
 
 
 PORTFOLIO_OVERVIEW_SQL = """

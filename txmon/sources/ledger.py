@@ -29,7 +29,8 @@ from txmon.functions.time import parse_minute_time
 from txmon.schema import LEDGER_FIELDS, LEDGER_HEADER, PAYMENT_COLUMNS
 
 # A comma splits fields only when an even number of double quotes follows it.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Nothing is tried twice, so a line may hold any number of quotes.
+_FIELD_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 

@@ -65,23 +65,30 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-@F.pandas_udf(T.StringType())
-def xml_syntax_error(docs: pd.Series) -> pd.Series:
-    """Null for a well-formed XML document, else the parser's message (for
-    example ``mismatched tag: line 46, column 16``)."""
+@F.pandas_udf(T.StructType([T.StructField("error", T.StringType()), T.StructField("root", T.StringType())]))
+def xml_check(docs: pd.Series) -> pd.DataFrame:
+    """The parser's message for a document that isn't well-formed (for example
+    ``mismatched tag: line 46, column 16``), and the name of the root element."""
     from xml.parsers import expat
 
-    def check(doc: str | None) -> str | None:
+    def check(doc: str | None) -> tuple[str | None, str | None]:
         if doc is None:
-            return "empty document"
+            return "empty document", None
+        names: list[str] = []
+
+        def first(name: str, _: dict) -> None:
+            names.append(name)
+            parser.StartElementHandler = None
+
         parser = expat.ParserCreate()
+        parser.StartElementHandler = first
         try:
             parser.Parse(doc, True)
         except expat.ExpatError as err:
-            return str(err)
-        return None
+            return str(err), None
+        return None, names[0]
 
-    return docs.map(check)
+    return pd.DataFrame([check(d) for d in docs], columns=["error", "root"], dtype=object)
 
 
 def _trimmed(c: Column) -> Column:
@@ -89,11 +96,12 @@ def _trimmed(c: Column) -> Column:
 
 
 def check_documents(batches: DataFrame) -> DataFrame:
-    """Adds ``error``: null for a well-formed document, else the fault. The
-    other functions accept checked documents and then do not check again."""
-    if "error" in batches.columns:
+    """Adds ``error``: null for a well-formed document, else the fault, and
+    ``root``, the root element's name. The other functions accept checked
+    documents and then do not check again."""
+    if {"error", "root"} <= set(batches.columns):
         return batches
-    return batches.withColumn("error", xml_syntax_error(F.col("xml")))
+    return batches.select("*", xml_check(F.col("xml")).alias("_checked")).select(*batches.columns, "_checked.*")
 
 
 _documents = check_documents
@@ -110,12 +118,8 @@ def parse_wire_batches(batches: DataFrame) -> DataFrame:
     1-based ``position``, the ``id`` attribute as ``wire_id``, the root's
     attributes and the text of the first child of each of the 11 names (null
     if missing, '' if empty)."""
-    ok = _documents(batches).where(F.col("error").isNull())
-    root = ok.select(
-        "doc_id",
-        F.regexp_extract("xml", r"<([A-Za-z_][\w.:-]*)[\s/>]", 1).alias("_root"),
-        F.from_xml("xml", _DOCUMENT_SCHEMA, _XML_OPTIONS).alias("_d"),
-    ).where(F.col("_root") == ROOT_TAG)
+    ok = _documents(batches).where(F.col("error").isNull() & (F.col("root") == ROOT_TAG))
+    root = ok.select("doc_id", F.from_xml("xml", _DOCUMENT_SCHEMA, _XML_OPTIONS).alias("_d"))
     messages = root.select(
         "doc_id",
         F.col("_d._bank").alias("batch_bank"),
@@ -134,6 +138,11 @@ def parse_wire_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def _finite(text: Column) -> Column:
+    """Whether a text is a decimal number that a double can hold."""
+    return text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < F.lit(float("inf")))
+
+
 def _classified(parsed: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when accepted) and typed values."""
     paid, received, label = (_trimmed(F.col(c)) for c in ("amount_paid", "amount_received", "is_laundering"))
@@ -148,8 +157,8 @@ def _classified(parsed: DataFrame) -> DataFrame:
     for element, column in WIRE_ELEMENTS:
         checks.append((F.col(column).isNull(), F.lit(f"missing {element} element")))
     checks += [
-        (~F.col("_paid").rlike(NUMBER_PATTERN), F.lit("AmountPaid is not a number")),
-        (~F.col("_received").rlike(NUMBER_PATTERN), F.lit("AmountReceived is not a number")),
+        (~_finite(F.col("_paid")), F.lit("AmountPaid is not a number")),
+        (~_finite(F.col("_received")), F.lit("AmountReceived is not a number")),
         (~F.col("_label").rlike(INTEGER_PATTERN) | F.col("_label").try_cast("int").isNull(),
          F.lit("IsLaundering is not an integer")),
         ((F.col("timestamp") != "") & F.col("_ts").isNull(), F.lit("Timestamp is not a yyyy/MM/dd HH:mm time")),
@@ -265,9 +274,13 @@ def _amount_text(c: Column) -> Column:
     """Decimal text that reads back to the same double: the shortest
     round-trip digits, written without an exponent."""
     shortest = c.cast("string")
-    large = shortest.try_cast("decimal(38,10)").cast("string")
-    small = F.rtrim(shortest.try_cast("decimal(38,37)").cast("string"), F.lit("0"))
-    return F.when(~shortest.contains("E"), shortest).when(F.abs(c) < 1, small).otherwise(large)
+    part = lambda i: F.regexp_extract(shortest, r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$", i)
+    digits, power = F.concat(part(2), part(3)), part(4).try_cast("int")
+    # The decimal point moves by the exponent, over added zeros if need be.
+    whole = F.substr(F.rpad(digits, F.greatest(power + 2, F.length(digits)), F.lit("0")), F.lit(1), power + 1)
+    large = F.concat(part(1), whole, F.lit("."), F.rpad(F.substr(digits, power + 2), F.greatest(F.length(digits) - power - 1, F.lit(1)), F.lit("0")))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~shortest.contains("E"), shortest).when(power < 0, small).otherwise(large)
 
 
 def payments_to_wire_messages(tx: DataFrame) -> DataFrame:

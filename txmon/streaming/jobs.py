@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.ordered import null_safe_join
 from txmon.functions.positions import with_positions
-from txmon.operators import anomaly, features, windows
+from txmon.operators import anomaly, features, summaries, windows
 from txmon.schema import MONEY, PAYMENT_COLUMNS, WIRE_STORE_COLUMNS
 from txmon.sources import ledger, wire_xml
 from txmon.sources.tables import conform_payments, new_run_dir, read_table
@@ -138,25 +138,11 @@ def fraud_by_format_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def portfolio_stream(payments: DataFrame, out_dir: str) -> None:
     """Keep per sender account and bank the partial sums of the overview; the
     distinct counts are then the numbers of distinct keys."""
-    _aggregate_stream(payments, SENDER, [
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("is_laundering").alias("_fraud"),
-        F.sum(F.col("amount_paid").cast(MONEY)).alias("_paid"),
-        F.count("amount_paid").alias("_amounts"),
-    ], out_dir)
+    _aggregate_stream(payments, SENDER, summaries.sender_sums(), out_dir)
 
 
 def portfolio_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    groups = _current_groups(spark, out_dir, SENDER)
-    agg = groups.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_transactions"),
-        F.sum("_fraud").cast("long").alias("confirmed_fraud"),
-        F.round(F.sum("_paid"), 2).cast("double").alias("total_volume"),
-        round_half_away(F.sum("_paid").cast("double") / F.sum("_amounts"), 2).alias("avg_transaction"),
-        F.count_distinct("from_account").alias("unique_accounts"),
-        F.count_distinct("from_bank").alias("unique_banks"),
-    )
-    return agg.withColumn("fraud_rate_pct", round_half_away(percent("confirmed_fraud", "total_transactions"), 3))
+    return summaries.portfolio_of(_current_groups(spark, out_dir, SENDER))
 
 
 def report_alert_stream(payments: DataFrame, out_dir: str, low: float = 9000, high: float = 9999) -> None:
