@@ -18,6 +18,7 @@ import json
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from txmon.functions.joins import broadcast_if_small
 from txmon.llm.common import read_bytes, text_or_empty, tokenizer_file
+from txmon.llm.packs import gather
 from txmon.llm.token_counts import WHITE_SPACE, byte_letters
 from txmon.sources.tables import new_run_dir, read_table
 
@@ -34,8 +36,12 @@ MODEL_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Text bytes that make up one shard, about; bounds a task's memory.
 SHARD_BYTES = 8_000_000
-#: Distinct pieces of text whose ids a Python worker keeps at a time.
-MAX_PIECES = 600_000
+#: Stands for a missing id in a file: no id is smaller.
+NO_ID = -1 << 63
+#: Distinct words whose ids a Python worker notes before it forgets the older ones.
+MAX_WORDS = 400_000
+#: The header of a file is shorter.
+HEADER_BYTES = 4_096
 #: Characters up to U+012F by Unicode category, as in a pattern's brackets.
 LAST_LATIN = "\u012f"
 LATIN_LETTERS = f"A-Za-zªµºÀ-ÖØ-öø-{LAST_LATIN}"
@@ -137,7 +143,7 @@ def pack_shard(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes
     matrix = WaveletMatrix.build(ids, bits)
     press = zstandard.ZstdCompressor(level=1).compress
     parts = [press(x.tobytes()) for x in (doc_ids.astype("<i8"), sizes.astype("<i8"), *matrix.planes)]
-    header = {"tokens": len(ids), "zeros": matrix.zeros, "documents": len(doc_ids), "first_id": int(doc_ids[0]), "sizes": [len(p) for p in parts]}
+    header = {"tokens": len(ids), "first_id": int(doc_ids[0]), "documents": len(doc_ids), "zeros": matrix.zeros, "sizes": [len(p) for p in parts]}
     header = json.dumps(header).encode()
     return b"".join([MAGIC, struct.pack("<I", len(header)), header, *parts])
 
@@ -164,10 +170,11 @@ def open_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return np.frombuffer(parts[0], "<i8"), np.frombuffer(parts[1], "<i8"), WaveletMatrix(header["tokens"], planes, header["zeros"])
 
 
-class PieceIds(dict):
-    """Packed token ids by piece of text, for a tokenizer that drops white space
-    and lower-cases. Pieces are matches of its split pattern in Latin text, and
-    whole words of other scripts."""
+class WordIds(dict):
+    """Packed token ids by word, for a tokenizer that drops white space and
+    lower-cases. No token crosses white space, and most words of a text have
+    been seen before. Latin words are split by the tokenizer's own pattern;
+    words of other scripts go to it whole."""
 
     def __init__(self, model: bytes):
         from tokenizers import Tokenizer
@@ -175,6 +182,10 @@ class PieceIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenize = self.tokenizer.model.tokenize
+        self.kind = np.min_scalar_type(self.tokenizer.get_vocab_size() - 1)
+        self.before: dict[str, bytes] = {}
+        #: Ids of single characters, such as the marks that follow a word.
+        self.marks: dict[str, bytes] = {}
         settings = json.loads(model)
         # Latin letters lower-case one by one and have no combining marks.
         self.other = re.compile("|".join([f"[^\\x00-{LAST_LATIN}]", *[re.escape(t["content"]) for t in settings["added_tokens"]]]))
@@ -182,40 +193,40 @@ class PieceIds(dict):
         for name, characters in ((r"\p{L}", LATIN_LETTERS), (r"\p{N}", LATIN_NUMBERS), (r"\s", WHITE_SPACE)):
             pattern = pattern.replace(name, characters)
         self.pieces = re.compile(pattern)
-        self.words = re.compile(f"[^{WHITE_SPACE}]+")
         self.letters = str.maketrans({chr(b): c for c, b in byte_letters().items()})
-
-    def __missing__(self, piece: str) -> bytes:
-        if self.other.search(piece):
-            numbers = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        else:
-            letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-            numbers = [t.id for t in self.tokenize(letters)]
-        ids = self[piece] = struct.pack(f"<{len(numbers)}I", *numbers)
+        self.words = re.compile(f"[^{WHITE_SPACE}]+")
+        # In ASCII, str.split() parts words at the same characters but for four.
+        self.plain = re.compile("[\\x00-\\x1b -\\x7f]*")
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            if word.isascii() and word.isalpha():
+                ids = self.packed(self.tokenize(word.lower()))
+            elif self.other.search(word):
+                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+            else:
+                ids = b"".join([self.marks.get(p) or self.piece_ids(p) for p in self.pieces.findall(word.lower())])
+        self[word] = ids
         return ids
 
-    def split(self, text: str) -> list[str]:
-        if not self.other.search(text):
-            return self.pieces.findall(text.lower())
-        return [p for word in self.words.findall(text) for p in ([word] if self.other.search(word) else self.pieces.findall(word.lower()))]
+    def packed(self, tokens: list) -> bytes:
+        return array(self.kind.char, [t.id for t in tokens]).tobytes()
+
+    def piece_ids(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+        ids = self.packed(self.tokenize(letters))
+        if len(piece) == 1:
+            self.marks[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > MAX_PIECES:
+        if len(self) > MAX_WORDS:
+            # What was used since the last time stays at hand.
+            self.before = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, self.split(text)))
-
-
-def with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """``docs`` of ``doc_id`` and ``text`` with the number of the id range that
-    each belongs to. Ranges follow the ids' distribution; null ids come first."""
-    total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
-    shards = max(1, round(total / shard_bytes))
-    cuts = []
-    if shards > 1:
-        share = [i / shards for i in range(1, shards)]
-        cuts = docs.agg(F.percentile_approx("doc_id", share, 10 * shards).alias("cuts")).first().cuts or []
-    bounds = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]).cast("array<long>")
-    return docs.withColumn("shard", F.size(F.filter(bounds, lambda c: c < F.col("doc_id"))) if cuts else F.lit(0))
+        words = text.split() if self.plain.fullmatch(text) else self.words.findall(text)
+        return b"".join(map(self.__getitem__, words))
 
 
 def write_token_index(
@@ -224,31 +235,29 @@ def write_token_index(
 ) -> None:
     """Write the token ids of all documents to shard files under ``path``.
 
-    Every document ends with ``end_id``, so null and empty texts have one
-    token. Rows that repeat an id are all kept, next to each other. Spark's
-    writer commits the files, so a task that runs again leaves no half files."""
+    Spark deals the documents out by ranges of ids. A task takes its range in id
+    order and closes a shard whenever it has enough text, so one shard is all
+    that it holds. Every document ends with ``end_id``, so null and empty texts
+    have one token. Rows that repeat an id are all kept, next to each other;
+    those without an id come first. Spark's writer commits the files, so a task
+    that runs again leaves no half files."""
     shared = docs.sparkSession.sparkContext.broadcast({"model": read_bytes(model_path or tokenizer_file(MODEL_FILE))})
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    end = struct.pack("<I", end_id)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        # A Python worker keeps this value for its next tasks, and so the known pieces.
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A Python worker keeps this value for its next tasks, and so the known words.
         kept = shared.value
-        if "pieces" not in kept:
-            kept["pieces"] = PieceIds(kept["model"])
-        for batch in batches:
-            yield pd.Series([kept["pieces"].encode(t) + end for t in batch], dtype=object)
-
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("doc_id", na_position="first", kind="stable")
-        sizes = shard["ids"].map(len).to_numpy(np.int64) // 4
-        ids = np.frombuffer(b"".join(shard["ids"]), "<u4")
-        doc_ids = shard["doc_id"].fillna(-1 << 63).to_numpy(np.int64)
-        return pd.DataFrame({"file": [pack_shard(doc_ids, sizes, ids)]})
-
-    encoded = with_shards(texts, shard_bytes).select("shard", "doc_id", encode("text").alias("ids"))
-    files = encoded.groupBy("shard").applyInPandas(pack, "file binary")
+        if "words" not in kept:
+            kept["words"] = WordIds(kept["model"])
+        words = kept["words"]
+        end = np.array([end_id], words.kind).tobytes()
+        for doc_ids, parts in gather(batches, shard_bytes):
+            found = [words.encode(t) + end for t in parts]
+            sizes = np.array([len(f) for f in found], np.int64) // words.kind.itemsize
+            yield pd.DataFrame({"file": [pack_shard(np.array(doc_ids, np.int64), sizes, np.frombuffer(b"".join(found), words.kind))]})
+
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    files = ordered.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))).mapInPandas(pack, "file binary")
     files.select(F.col("file").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).text(path)
 
 
@@ -266,23 +275,19 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
                 for at in range(0, len(doc_ids), 1_000):
                     part = slice(at, at + 1_000)
                     yield pd.DataFrame({
-                        "path": name, "first_id": doc_ids[0], "size": len(ids), "doc_id": doc_ids[part], "start": starts[part], "n_tokens": sizes[part],
+                        "path": name, "doc_id": doc_ids[part], "start": starts[part], "n_tokens": sizes[part],
                         "token_ids": [ids[a:b].tobytes() for a, b in zip(starts[part], ends[part], strict=True)],
                     })
 
-    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"], strict=True):
-                header, _ = read_header(content)
-                yield pd.DataFrame({"path": [name], "first_id": [header["first_id"]], "size": [header["tokens"]]})
-
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-    shards = files.mapInPandas(sizes, "path string, first_id long, size long")
+    head = F.decode(F.substring("content", 1, HEADER_BYTES), "ISO-8859-1")
+    stated = lambda name: F.regexp_extract(head, f'"{name}": (-?[0-9]+)', 1).cast("long")
+    shards = files.select("path", stated("first_id").alias("first_id"), stated("tokens").alias("size"))
     before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = shards.select("path", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    columns = "path string, first_id long, size long, doc_id long, start long, n_tokens long, token_ids binary"
+    columns = "path string, doc_id long, start long, n_tokens long, token_ids binary"
     rows = files.mapInPandas(unpack, columns).join(broadcast_if_small(offsets), "path")
-    doc_id = F.when(F.col("doc_id") != F.lit(-1 << 63), F.col("doc_id"))
+    doc_id = F.when(F.col("doc_id") != F.lit(NO_ID), F.col("doc_id"))
     return rows.select(doc_id.alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
 
 
