@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from txmon.functions.joins import broadcast_if_small
 from txmon.llm.common import read_bytes, text_or_empty, tokenizer_file
-from txmon.llm.packs import gather
+from txmon.llm.packs import gather, spread
 from txmon.llm.token_counts import WHITE_SPACE, byte_letters
 from txmon.sources.tables import new_run_dir, read_table
 
@@ -46,6 +46,8 @@ HEADER_BYTES = 4_096
 LAST_LATIN = "\u012f"
 LATIN_LETTERS = f"A-Za-zªµºÀ-ÖØ-öø-{LAST_LATIN}"
 LATIN_NUMBERS = "0-9²³¹¼½¾"
+#: Marks that may follow a word and are one piece together.
+MARKS = ".,;:!?\")"
 MAGIC = b"WAVELET1"
 BLOCK = 512
 
@@ -184,8 +186,8 @@ class WordIds(dict):
         self.tokenize = self.tokenizer.model.tokenize
         self.kind = np.min_scalar_type(self.tokenizer.get_vocab_size() - 1)
         self.before: dict[str, bytes] = {}
-        #: Ids of single characters, such as the marks that follow a word.
-        self.marks: dict[str, bytes] = {}
+        #: Ids by piece, as words share them.
+        self.known: dict[str, bytes] = {}
         settings = json.loads(model)
         # Latin letters lower-case one by one and have no combining marks.
         self.other = re.compile("|".join([f"[^\\x00-{LAST_LATIN}]", *[re.escape(t["content"]) for t in settings["added_tokens"]]]))
@@ -195,38 +197,55 @@ class WordIds(dict):
         self.pieces = re.compile(pattern)
         self.letters = str.maketrans({chr(b): c for c, b in byte_letters().items()})
         self.words = re.compile(f"[^{WHITE_SPACE}]+")
-        # In ASCII, str.split() parts words at the same characters but for four.
-        self.plain = re.compile("[\\x00-\\x1b -\\x7f]*")
+        # White space for Arrow, but not for the tokenizer.
+        self.separators = re.compile("[\\x1c-\\x1f]")
 
     def __missing__(self, word: str) -> bytes:
         ids = self.before.get(word)
         if ids is None:
-            if word.isascii() and word.isalpha():
-                ids = self.packed(self.tokenize(word.lower()))
+            letters = word.rstrip(MARKS)
+            if letters.isalpha() and (letters.isascii() or not self.other.search(letters)):
+                # A plain word and the marks after it are two pieces.
+                ids = self.piece(letters.lower())
+                if len(letters) < len(word):
+                    ids += self.piece(word[len(letters) :])
             elif self.other.search(word):
                 ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
             else:
-                ids = b"".join([self.marks.get(p) or self.piece_ids(p) for p in self.pieces.findall(word.lower())])
+                ids = b"".join(map(self.piece, self.pieces.findall(word.lower())))
         self[word] = ids
         return ids
 
-    def packed(self, tokens: list) -> bytes:
-        return array(self.kind.char, [t.id for t in tokens]).tobytes()
-
-    def piece_ids(self, piece: str) -> bytes:
-        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-        ids = self.packed(self.tokenize(letters))
-        if len(piece) == 1:
-            self.marks[piece] = ids
+    def piece(self, piece: str) -> bytes:
+        ids = self.known.get(piece)
+        if ids is None:
+            letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+            ids = self.known[piece] = array(self.kind.char, [t.id for t in self.tokenize(letters)]).tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Joined ids of the texts, each followed by ``end_id``, and how many
+        each has. A word that occurs again is only numbered, not looked up."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
         if len(self) > MAX_WORDS:
             # What was used since the last time stays at hand.
             self.before = dict(self)
             self.clear()
-        words = text.split() if self.plain.fullmatch(text) else self.words.findall(text)
-        return b"".join(map(self.__getitem__, words))
+            self.known.clear()
+        if any(map(self.separators.search, texts)):
+            words = pa.array([self.words.findall(t) for t in texts], pa.list_(pa.string()))
+        else:
+            words = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        numbered = words.values.dictionary_encode()
+        known = [self[w] for w in numbered.dictionary.to_numpy(zero_copy_only=False)]
+        at = numbered.indices.to_numpy()
+        size = np.array([len(k) for k in known], np.int64) // self.kind.itemsize
+        begin = np.cumsum(size) - size
+        ids = np.frombuffer(b"".join(known), self.kind)[spread(begin[at], size[at])]
+        ends = np.r_[0, np.cumsum(size[at])][words.offsets.to_numpy()]
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 def write_token_index(
@@ -249,12 +268,9 @@ def write_token_index(
         kept = shared.value
         if "words" not in kept:
             kept["words"] = WordIds(kept["model"])
-        words = kept["words"]
-        end = np.array([end_id], words.kind).tobytes()
         for doc_ids, parts in gather(batches, shard_bytes):
-            found = [words.encode(t) + end for t in parts]
-            sizes = np.array([len(f) for f in found], np.int64) // words.kind.itemsize
-            yield pd.DataFrame({"file": [pack_shard(np.array(doc_ids, np.int64), sizes, np.frombuffer(b"".join(found), words.kind))]})
+            ids, sizes = kept["words"].encode(parts, end_id)
+            yield pd.DataFrame({"file": [pack_shard(np.array(doc_ids, np.int64), sizes, ids)]})
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))).mapInPandas(pack, "file binary")
