@@ -124,3 +124,25 @@ def test_wrappers_do_not_grow_with_the_pages(spark):
     wrapper = main_text.json.loads(found[0].wrapper)
     assert wrapper[main_text.PAGES] == 600
     assert main_text.main_text(story(700), main_text.reading_rules(wrapper)) == "Story 700\nOwn 700"
+
+
+def test_comments_and_adverts_go_whatever_their_size():
+    comments = "<div class='comments'>" + "".join(f"<p>A long reader comment {{i}} {k}</p>" for k in range(30)) + "</div>"
+    layout = "<div class='text'><p>Short story {i}</p></div><div class='ad'>Buy {i}</div>" + comments
+    for n in (1, 2, 8):
+        assert read_host([layout.format(i=i) for i in range(n)]) == [f"Short story {i}" for i in range(n)]
+    assert main_text.main_text(layout.format(i=7)) == "Short story 7"
+    threads = "<article><p>Story</p></article><div id='comments'><article class='comment'>Nice</article></div>"
+    assert main_text.main_text(threads) == "Story"
+    # The name means something else where nothing but it is there.
+    assert main_text.main_text("<div class='notice'><p>The whole page</p></div>") == "The whole page"
+
+
+def test_rare_adverts_go_on_a_large_host():
+    pages = [f"<div><p>Story {i}</p>{'<p class=sponsored>Buy now</p>' if i % 40 == 0 else ''}</div>" for i in range(400)]
+    assert read_host(pages) == [f"Story {i}" for i in range(400)]
+
+
+def test_shared_headings_stay_before_own_text():
+    story = "<article><h1>Story {i}</h1><h2>Summary</h2><p>In short {i}</p><section><h2>Details</h2><div><p>At length {i}</p></div></section><h2>Share this</h2></article>"
+    assert read_host([story.format(i=i) for i in range(6)]) == [f"Story {i}\nSummary\nIn short {i}\nDetails\nAt length {i}" for i in range(6)]

@@ -10,8 +10,11 @@ way, so every page counts and no host has to fit into one task.
 A page's text is then read with its host's wrapper, which leaves out template
 texts wherever they stand. ``article`` and ``main`` elements narrow the reading
 down where they hold most of the host's text. Menus, page footers, forms and the
-like are left out by their tag. A class or id that sounds like a sidebar, an
-advert or comments counts only if the wrapper shows a side part of the template.
+like are left out by their tag, and blocks whose class or id is a word such as
+``sidebar``, ``ad`` or ``comments`` by that word, unless they hold an article. A
+name that only has such a word in it counts if the wrapper shows a side part of
+the template. A heading that many pages share stays where a page's own text
+follows it.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr masthead menu modal nav navbar navigation newsletter notice outbrain popup promo promoted recommended related "
     "reply replies respond share sharing sidebar signup social sponsor sponsored subscribe subscription taboola toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments reply replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset(
     "#page address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul aside".split())
@@ -67,12 +72,12 @@ MAX_HOSTS_HELD = 2_000
 
 
 class Element:
-    __slots__ = ("children", "mark", "named", "role", "skip", "tag")
+    __slots__ = ("children", "furniture", "mark", "named", "role", "skip", "tag")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]] = ()):
         self.tag, self.children = tag, []
         self.mark = self.role = ""
-        self.skip, self.named = tag in HIDDEN or tag in FURNITURE, False
+        self.skip, self.named, self.furniture = tag in HIDDEN or tag in FURNITURE, False, False
         if not attributes or self.skip:
             return
         values = {k: v or "" for k, v in attributes}
@@ -81,6 +86,8 @@ class Element:
         self.skip = (
             self.role in FURNITURE_ROLES
             or "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""))
+        words = COMMENT_NAMES if tag in ("article", "main") else FURNITURE_NAMES
+        self.furniture = tag not in ("html", "body") and not words.isdisjoint(self.mark.split())
         self.named = bool(self.mark and FURNITURE_NAMES.intersection(NAME_PARTS.findall(self.mark)))
 
 
@@ -122,13 +129,26 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
-def page_tree(html: str) -> Element:
+def page_tree(html: str, by_name: bool = True) -> Element:
+    """The element tree of a page; with ``by_name``, blocks named as furniture
+    are marked to be skipped."""
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    if by_name:
+        skip_furniture(builder.root)
     return builder.root
 
 
+def skip_furniture(element: Element) -> bool:
+    """Marks blocks named as furniture that hold no article. Returns whether the
+    element is or holds an article."""
+    inner = [skip_furniture(c) for c in element.children if not isinstance(c, str) and not c.skip]
+    article = any(inner) or kind(element) in ("article", "main") and not element.furniture
+    element.skip = element.skip or element.furniture and not article
+    return article
+
+
 # A wrapper node is a list: label, pages, text digest ("" without text, None when
 # no text prevails), how many more pages have that text than another, characters
 # of text over all pages, children in page order.
@@ -308,9 +328,12 @@ def read_blocks(page: Element, rules: dict, root: str) -> str:
     """Text within the ``root`` elements of a page, one line for each block,
     without the template texts of the rules."""
     blocks: list[list[str]] = [[]]
+    written = 0
 
     def read(element: Element, own: dict, inside: bool, in_content: bool, template: bool) -> None:
+        nonlocal written
         block = element.tag in BLOCKS
+        headings: list[tuple[list[str], str]] = []
         if block:
             blocks.append([])
             inside = inside or kind(element) == root
@@ -320,13 +343,25 @@ def read_blocks(page: Element, rules: dict, root: str) -> str:
             if isinstance(child, str):
                 if inside and not template:
                     blocks[-1].append(child)
+                    written += not child.isspace()
             elif not child.skip and (in_content or child.tag != "header"):
                 known = own.get("below", {}).get(label(child), {}) if child.tag in BLOCKS else own
                 if child.named and child.tag in BLOCKS and "side" in known:
                     continue
+                if child.tag in HEADINGS and inside and element.tag not in ("#page", "body"):
+                    text = own_parts(child)[0]
+                    if text_digest(text) in known.get("texts", ()):
+                        blocks.extend([[], []])
+                        headings.append((blocks[-2], text))
+                        continue
                 if child.tag in ("br", "td", "th", "img"):
                     blocks[-1].append(" ")
+                before = written
                 read(child, known, inside, in_content, template)
+                if written > before:
+                    for line, text in headings:
+                        line.append(text)
+                    headings.clear()
         if block:
             blocks.append([])
 
@@ -338,12 +373,20 @@ def read_blocks(page: Element, rules: dict, root: str) -> str:
 def main_text(html: str, rules: dict | None = None) -> str:
     """Main text of a page, one line for each block, by the reading rules of its
     host or of the page alone. Where nothing but template text is left, the page
-    is a copy of the host's others and keeps it."""
-    page = page_tree(html)
-    rules = rules or reading_rules(page_wrapper(page))
-    return (
-        read_blocks(page, rules, rules["root"]) or read_blocks(page, {}, rules["root"])
-        or read_blocks(page, rules, "#page") or read_blocks(page, {}, "#page"))
+    is a copy of the host's others and keeps it. Where the names leave nothing, they
+    are taken to mean something else."""
+    for page in map(page_tree, (html, html), (True, False)):
+        own = rules or reading_rules(page_wrapper(page))
+        text = (
+            read_blocks(page, own, own["root"]) or read_blocks(page, {}, own["root"])
+            or read_blocks(page, own, "#page") or read_blocks(page, {}, "#page"))
+        if text or not holds_furniture(page):
+            break
+    return text
+
+
+def holds_furniture(element: Element) -> bool:
+    return element.furniture or any(holds_furniture(c) for c in element.children if not isinstance(c, str))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
