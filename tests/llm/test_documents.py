@@ -142,6 +142,18 @@ def test_restoring_disguised_words():
         assert word in found, (disguised, found)
 
 
+def test_words_are_found_by_their_outline():
+    lexicon = dict.fromkeys(("idiot", "stupid", "loser", "moron"), 3.0)
+    corpus = ["the idiot and the stupid clown were pathetic losers and a loser, moron " * 30, prose(2_000, 9)]
+    restorer = toxicity.Restorer(toxicity.gram_costs(toxicity.count_grams(corpus, toxicity.letter_codes())))
+    looks = toxicity.lexicon_outlines(lexicon)
+    for disguised in ("idio7", "stuupid", "id-iot", "st.upid", "MORÓN", "m.o.r.0.n", "idiot"):
+        odds, words = toxicity.evidence(f"you {disguised}, go", lexicon, looks, restorer)
+        assert odds > 0 and words > 0, disguised
+    assert restorer.restore("loser$") == "losers"
+    assert toxicity.evidence("you idea, stoop lose more on", lexicon, looks, restorer) == (0.0, 0.0)
+
+
 def test_toxicity_learns_and_keeps_odd_rows(spark, docs):
     insults = ["idiot", "stupid", "clown", "moron"]
     texts = [f"{prose(30, i)} {insults[i % 4]} {insults[i // 4 % 4]}" if i % 5 == 0 else prose(30, i) for i in range(400)]

@@ -1,7 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
-Writers hide words as ``1d10t``, ``s t u p i d`` or ``looooser``. Each such
-stretch becomes a lattice: every character may stand for itself or for letters
+Writers hide words as ``1d10t``, ``s t u p i d``, ``stuupid`` or ``id-iot``.
+Stretches that look disguised, and words with the outline of a lexicon word, are
+decoded. A stretch becomes a lattice: every character may stand for itself or for letters
 it is used for, separators may vanish, and repeats may collapse. A Viterbi
 search finds the likeliest letters under a character 4-gram model of the whole
 corpus. The plain and the restored words are then looked up in a lexicon of
@@ -37,7 +38,6 @@ MAX_TRAINING_ROWS = 200_000
 #: A lexicon word stands in this many toxic texts at least, with these odds.
 MIN_TOXIC_TEXTS = 3
 MIN_LOG_ODDS = 2.5
-MAX_LEXICON = 50_000
 STEM_LETTERS = 5
 
 #: Letters that other characters are used for.
@@ -59,6 +59,35 @@ DISGUISED = re.compile(
     rf"|(?:[^\W_][ .\-_*]){{3,}}[^\W_](?![^\W_]))")
 
 
+def outline_table() -> dict[int, str | None]:
+    """Characters to what is left of them in an outline: letters that share a
+    lookalike are one, accents and marks go, white space stays."""
+    table: dict[int, str | None] = {}
+    for point in range(0x250):
+        base = unicodedata.normalize("NFD", chr(point))[0].lower()
+        table[point] = chr(point) if chr(point).isspace() else base if "a" <= base <= "z" else None
+    for mark, letters in LOOKALIKES.items():
+        table[ord(mark)] = letters[0] if len(letters) < 3 else None
+    same = {ord("l"): "i", ord("b"): "g"}
+    return {point: left and left.translate(same) for point, left in table.items()}
+
+
+OUTLINE = outline_table()
+REPEATED = re.compile(r"(\S)\1+")
+
+
+def outlines(text: str) -> str:
+    """The words of a text as they look without disguise: ``st.uup1d`` and
+    ``stupid`` have the same outline."""
+    return REPEATED.sub(r"\1", text.translate(OUTLINE))
+
+
+def lexicon_outlines(lexicon: dict[str, float]) -> set[str]:
+    """Outlines of the lexicon's words, and of these with an s."""
+    words = [w for w in lexicon if not w.endswith("-") and len(w) > 3]
+    return {outlines(w + end) for w in words for end in ("", "s")}
+
+
 def letter_codes() -> np.ndarray:
     """Code of each character below U+0250: 1-26 for a-z in either case and with
     any accent, 0 (a word's edge) for all others."""
@@ -153,12 +182,17 @@ class ToxicityModel:
     curve: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
-def evidence(text: str, lexicon: dict[str, float], restorer: Restorer) -> tuple[float, float]:
+def evidence(text: str, lexicon: dict[str, float], looks: set[str], restorer: Restorer) -> tuple[float, float]:
     """Summed log odds of the lexicon words in a text, restored ones included,
     and how many there are, both damped."""
     features = plain_features(text)
     for match in DISGUISED.finditer(text):
         features |= plain_features(restorer.restore(match[0]))
+    if not looks.isdisjoint(outlines(text).split()):
+        for word in set(text.split()):
+            if not word.isalpha() or REPEATED.search(word):
+                if outlines(word) in looks:
+                    features |= plain_features(restorer.restore(word))
     found = [lexicon[f] for f in features & lexicon.keys()]
     return math.log1p(math.fsum(sorted(found))), math.log1p(len(found))
 
@@ -237,7 +271,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     words = counts.where("gram < 0").withColumn("clean", F.col("n") - F.col("toxic"))
     words = words.withColumn("odds", share("toxic", float(sizes.toxic)) - share("clean", float(sizes.n - sizes.toxic)))
     strong = words.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("odds") >= MIN_LOG_ODDS))
-    lexicon = {r.word: r.odds for r in strong.orderBy(F.desc("toxic"), "word").limit(MAX_LEXICON).collect()}
+    lexicon = {r.word: r.odds for r in strong.collect()}
 
     model = ToxicityModel(gram_costs(grams), lexicon)
     curve_part = F.broadcast(sample.where(F.col("fold") == CURVE_FOLD).select("doc_id", "toxic"))
@@ -254,9 +288,9 @@ def text_evidence(spark: SparkSession, text: str | Column, model: ToxicityModel)
     @F.pandas_udf("odds double, words double")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         costs, lexicon = shared.value
-        restorer = Restorer(costs)
+        restorer, looks = Restorer(costs), lexicon_outlines(lexicon)
         for texts in batches:
-            yield pd.DataFrame([evidence(t, lexicon, restorer) for t in texts], columns=["odds", "words"], dtype=float)
+            yield pd.DataFrame([evidence(t, lexicon, looks, restorer) for t in texts], columns=["odds", "words"], dtype=float)
 
     return find(text_or_empty(text))
 
