@@ -1,6 +1,7 @@
 """Case-work jobs against reference SQL and small made-up ledgers."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -155,3 +156,27 @@ def test_dispersal_ignores_the_session_zone(spark):
             assert [r.onward_payments for r in cases.post_fraud_dispersal(tx).collect()] == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_nearest_pairs_match_a_greedy_search(spark):
+    """Messages and payments within a few hours, made up for the test."""
+    rnd = random.Random(3)
+    at = lambda: dt.datetime(2026, 3, 3, rnd.randint(8, 11), rnd.randint(0, 59))
+    sent = [{"from_account": rnd.choice("AB"), "to_account": "C", "amount_paid": rnd.choice([5.0, 6.0]), "timestamp": at()} for _ in range(80)]
+    tx = payments(spark, [*sent, {"to_account": None, "amount_paid": 5.0}])
+    rows = [(f"WT-{i:03}", rnd.choice("AB"), "C", "US Dollar", rnd.choice([5.0, 6.0]), at()) for i in range(70)] + [("WT-900", "A", "C", "US Dollar", 5.0, None)]
+    messages = spark.createDataFrame(rows, "wire_id string, from_account string, to_account string, payment_currency string, amount_paid double, timestamp timestamp_ntz")
+    every = []
+    for w, a, _, _, amount, t in rows[:-1]:
+        for i, r in enumerate(sent):
+            gap = abs(r["timestamp"] - t)
+            if (a, amount) == (r["from_account"], r["amount_paid"]) and gap <= dt.timedelta(minutes=20):
+                every.append((gap, *sorted([(t, 0, w), (r["timestamp"], 1, str(i))]), w, i, int((t - r["timestamp"]).total_seconds() // 60)))
+    want, used = set(), set()
+    for *_, w, i, minutes in sorted(every):
+        if w not in used and i not in used:
+            used |= {w, i}
+            want.add((w, i, minutes))
+    got = cases.nearest_wire_payments(messages, tx, minutes=20).collect()
+    assert len(got) == len(want) > 30 and sum(abs(r.minutes_later) for r in got) == sum(abs(m) for *_, m in want)
+    assert {r.wire_id for r in got} == {w for w, *_ in want}

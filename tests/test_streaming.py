@@ -40,6 +40,18 @@ def _arrive(src, live, names):
         os.link(os.path.join(src, name), os.path.join(live, name))
 
 
+def frozen_accounts(tx):
+    """Payments by or to frozen accounts, found in one pass over all payments."""
+    rows, frozen = [], {}
+    for r in tx.orderBy("txn_id").collect():
+        sides = [frozen.get((r.from_bank, r.from_account)), frozen.get((r.to_bank, r.to_account))]
+        if any(s is not None for s in sides):
+            rows.append((r.txn_id, *sides, r.amount_paid, r.payment_currency))
+        if r.is_laundering == 1 and r.from_bank is not None and r.from_account is not None:
+            frozen.setdefault((r.from_bank, r.from_account), r.txn_id)
+    return tx.sparkSession.createDataFrame(rows, "txn_id long, sender_frozen_by long, receiver_frozen_by long, amount_paid double, payment_currency string")
+
+
 def report_alerts(tx):
     """The four sections of the report from the batch rules."""
     sections = (
@@ -57,7 +69,7 @@ def report_alerts(tx):
     return out
 
 
-@pytest.mark.parametrize("kind", ["velocity", "structuring", "format", "portfolio", "spikes", "report"])
+@pytest.mark.parametrize("kind", ["velocity", "structuring", "format", "portfolio", "spikes", "report", "frozen"])
 def test_payment_streams_with_restart(spark, tmp_path, kind):
     src, live, names = _stage(spark, tmp_path, "payments", "txn_id", 6)
     out = str(tmp_path / "out")
@@ -66,6 +78,7 @@ def test_payment_streams_with_restart(spark, tmp_path, kind):
         "structuring": (S.structuring_stream, S.structuring_result, lambda tx: rules.structuring_alerts(tx)),
         "format": (S.fraud_by_format_stream, S.fraud_by_format_result, lambda tx: summaries.fraud_rate_by_format(tx)),
         "portfolio": (S.portfolio_stream, S.portfolio_result, lambda tx: summaries.portfolio_overview(tx)),
+        "frozen": (S.frozen_account_stream, S.frozen_account_result, frozen_accounts),
         "report": (S.report_alert_stream, S.report_alert_result, report_alerts),
         "spikes": (S.amount_spike_stream, S.amount_spike_result, lambda tx: windows.amount_spikes(tx)),
     }[kind]

@@ -160,3 +160,22 @@ def test_format_summary_counts_stored_messages(spark):
     store = spark.createDataFrame(rows, "wire_id string, payment_format string, is_laundering int")
     got = {r.payment_format: (r["count"], r.fraud_count) for r in wire_xml.wire_format_summary(store).collect()}
     assert got == {"ACH": (3, 2), None: (1, 1), "Wire": (1, None)}
+
+
+def test_history_holds_every_change(spark):
+    """Three states of one message, one of them sent twice (made-up values)."""
+    sent = [document(message("WT-1", AmountPaid="1"), message("WT-1", AmountPaid="1.0")), document(message("WT-1", AmountPaid="2", PaymentFormat="")), document(message("WT-1", AmountPaid="1"), message("WT-2"))]
+    b = batches(spark, sent)
+    store = read_table(spark, data_dir("sf0.001"), "wire_store").limit(0)
+    accepted = wire_xml.validate_wire_messages(wire_xml.parse_wire_batches(b))
+    rows = sorted(wire_xml.wire_message_history(store, accepted, b).collect(), key=lambda r: (r.wire_id, r.version_no))
+    assert [(r.wire_id, r.version_no, r.doc_id, r.changed, r.amount_paid) for r in rows] == [
+        ("WT-1", 1, 0, "", 1.0), ("WT-1", 2, 1, "amount_paid,payment_format", 2.0), ("WT-1", 3, 2, "amount_paid,payment_format", 1.0), ("WT-2", 1, 2, "", 9250.0)]
+    assert rows[0].valid_to == rows[1].valid_from and rows[2].valid_to is None
+
+
+def test_latest_versions_are_the_store(spark):
+    d = data_dir("sf0.01")
+    history = ingest.wire_message_history(spark, d).where("valid_to IS NULL")
+    store = ingest.ingest_wire_xml(spark, d).drop("parsed_at")
+    assert sorted(map(str, history.select(store.columns).collect())) == sorted(map(str, store.collect()))

@@ -12,6 +12,7 @@ from txmon.functions.ordered import bucketed_row_number, null_safe_join
 from txmon.functions.time import ntz_seconds
 from txmon.operators import rules
 from txmon.schema import PAYMENT_COLUMNS
+from txmon.sources.tables import stored
 
 SENDER = rules.SENDER
 CURRENCIES = ["payment_currency", "receiving_currency"]
@@ -213,6 +214,48 @@ def reconcile_wires(messages: DataFrame, tx: DataFrame) -> DataFrame:
     return both.unionByName(messages_left).unionByName(payments_left)
 
 
+def nearest_wire_payments(messages: DataFrame, tx: DataFrame, minutes: int = 60) -> DataFrame:
+    """Pair wire messages with payments of the same accounts, amount and currency
+    that are at most ``minutes`` apart, the nearest first: ``wire_id``, ``txn_id``
+    and by how many minutes the message is later. No row is in two pairs.
+
+    Both sides are sorted together, so each row sees its neighbours of the other
+    side without a join. Two rows that are each other's nearest become a pair and
+    leave; the rest is sorted again until no pair is left. Of equally near pairs
+    the earlier one counts, then the one with the lower ids."""
+    keys = ["from_account", "to_account", "payment_currency", "amount_paid"]
+
+    def side(df: DataFrame, number: str, later: int) -> DataFrame:
+        return df.select(*keys, ntz_seconds("timestamp").alias("at"), F.lit(later).alias("side"), F.col(number).cast("string").alias("id")).dropna()
+
+    left, found = stored(side(messages, "wire_id", 0).union(side(tx, "txn_id", 1)), "wire_payment_times"), []
+    in_order = Window.partitionBy(*keys).orderBy("at", "side", "id")
+    own = F.struct("at", "side", "id")
+    while True:
+        others = lambda s: F.when(F.col("side") == s, own)
+        before = [F.last(others(s), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias(f"before{s}") for s in (0, 1)]
+        after = [F.first(others(s), ignorenulls=True).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias(f"after{s}") for s in (0, 1)]
+        rows = left.select(*keys, own.alias("own"), *before, *after)
+        last = F.when(F.col("own.side") == 0, F.col("before1")).otherwise(F.col("before0"))
+        following = F.when(F.col("own.side") == 0, F.col("after1")).otherwise(F.col("after0"))
+        pair = lambda a, b: F.when(b["at"] - a["at"] <= minutes * 60, F.struct((b["at"] - a["at"]).alias("gap"), a.alias("a"), b.alias("b")))
+        nearest = rows.select(*keys, "own", F.array_min(F.array_compact(F.array(pair(last, F.col("own")), pair(F.col("own"), following)))).alias("pair"))
+        mutual = nearest.where("pair IS NOT NULL").groupBy(*keys, "pair").agg(F.count("*").alias("n")).where("n = 2")
+        pairs = stored(mutual.select(*keys, "pair"), "wire_payment_pairs")
+        if pairs.isEmpty():
+            break
+        found.append(pairs)
+        used = pairs.select(*keys, F.explode(F.array("pair.a", "pair.b")).alias("p")).select(*keys, "p.*")
+        left = stored(left.join(used, [*keys, "at", "side", "id"], "left_anti"), "wire_payment_times")
+    out = left.sparkSession.createDataFrame([], "wire_id string, txn_id long, minutes_later long")
+    for pairs in found:
+        first = F.col("pair.a.side") == 0
+        out = out.union(pairs.select(
+            F.when(first, F.col("pair.a.id")).otherwise(F.col("pair.b.id")), F.when(first, F.col("pair.b.id")).otherwise(F.col("pair.a.id")).cast("long"),
+            F.when(first, -F.col("pair.gap")).otherwise(F.col("pair.gap")) / 60))
+    return out.withColumn("minutes_later", F.col("minutes_later").cast("long"))
+
+
 _COMPARED = ("amount_paid", "payment_currency", "amount_received", "receiving_currency", "payment_format")
 WIRE_RECONCILIATION_SQL = f"""
 WITH w AS (SELECT *, date_trunc('minute', timestamp) AS m FROM wire_archive),

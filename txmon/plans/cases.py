@@ -54,3 +54,9 @@ def post_fraud_dispersal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wire_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.reconcile_wires(read_table(spark, tables_dir, "wire_archive"), read_payments(spark, tables_dir))
+
+
+def nearest_wire_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored wire messages and the payments they were sent for, also where the
+    two times differ by up to an hour."""
+    return cases.nearest_wire_payments(read_table(spark, tables_dir, "wire_archive"), read_payments(spark, tables_dir))

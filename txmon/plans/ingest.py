@@ -112,3 +112,12 @@ def wire_format_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from txmon.sources import wire_xml
 
     return wire_xml.wire_format_summary(ingest_wire_xml(spark, tables_dir))
+
+
+def wire_message_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each wire message, which the message store overwrites."""
+    from txmon.sources import wire_xml
+
+    batches = read_table(spark, tables_dir, "wire_batches")
+    accepted = wire_xml.validate_wire_messages(wire_xml.parse_wire_batches(batches))
+    return wire_xml.wire_message_history(read_table(spark, tables_dir, "wire_store"), accepted, batches)

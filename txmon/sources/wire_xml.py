@@ -258,6 +258,25 @@ def upsert_wire_messages(store: DataFrame, accepted: DataFrame, parsed_at: Colum
 WIRE_FIELDS_IN_STORE_ORDER = [c for c in WIRE_STORE_COLUMNS if c not in ("wire_id", "parsed_at")]
 
 
+def wire_message_history(store: DataFrame, accepted: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every version of each stored or accepted message: when it held, and which
+    fields differ from the version before. A message that repeats the state
+    before it is no version of its own."""
+    fields = [c for c in WIRE_STORE_COLUMNS if c not in ("wire_id", "parsed_at")]
+    state = F.struct(*fields)
+    held = store.select("wire_id", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("position"), F.col("parsed_at").alias("valid_from"), state.alias("now"))
+    arrived = batches.select("doc_id", F.col("received_at").alias("valid_from"))
+    sent = accepted.join(arrived, "doc_id").select("wire_id", "doc_id", "position", "valid_from", state.alias("now"))
+    in_order = Window.partitionBy("wire_id").orderBy(F.col("doc_id").asc_nulls_first(), "position")
+    rows = held.unionByName(sent).withColumn("before", F.lag("now").over(in_order))
+    differing = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in fields]
+    changed = F.when(F.col("before").isNull(), "").otherwise(F.concat_ws(",", *differing))
+    versions = rows.withColumn("changed", changed).where("before IS NULL OR changed <> ''")
+    return versions.select(
+        "wire_id", F.row_number().over(in_order).cast("long").alias("version_no"), "doc_id", "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"), "changed", "now.*")
+
+
 def wire_format_summary(store: DataFrame) -> DataFrame:
     """Stored messages and their fraud count per payment format (null its
     own row); each id counts once, in its final version."""
@@ -391,6 +410,7 @@ __all__ = [
     "wire_batch_errors",
     "wire_ingest_summary",
     "upsert_wire_messages",
+    "wire_message_history",
     "wire_format_summary",
     "payments_to_wire_messages",
     "wire_batch_documents",

@@ -26,11 +26,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All batches written under ``root`` with their ``batch_id``, or None
-    when nothing has been written yet. Batches without the marker that Spark
+def read_batches(spark: SparkSession, root: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+    """All batches written under ``root`` with their ``batch_id``, or those
+    ``before`` a batch, or None when nothing has been written yet. Batches without the marker that Spark
     writes last are unfinished and left out."""
-    paths = _finished_batches(spark, root)
+    paths = [p for p in _finished_batches(spark, root) if before is None or int(p.rpartition("=")[2]) < before]
     if not paths:
         return None
     reader = spark.read

@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.functions.money import percent, round_half_away
+from txmon.functions.joins import broadcast_if_small
 from txmon.functions.ordered import null_safe_join
 from txmon.functions.positions import with_positions
-from txmon.operators import anomaly, features, summaries, windows
+from txmon.operators import anomaly, features, rules, summaries, windows
 from txmon.schema import MONEY, PAYMENT_COLUMNS, WIRE_STORE_COLUMNS
 from txmon.sources import ledger, wire_xml
 from txmon.sources.tables import conform_payments, new_run_dir, read_table
@@ -145,54 +146,27 @@ def portfolio_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return summaries.portfolio_of(_current_groups(spark, out_dir, SENDER))
 
 
-def report_alert_stream(payments: DataFrame, out_dir: str, low: float = 9000, high: float = 9999) -> None:
+def report_alert_stream(payments: DataFrame, out_dir: str) -> None:
     """Keep the alerts of the report's four sections in one changelog.
 
-    A payment counts for its sender, for the sender's structuring group if its
-    amount lies in the band, and for the account's currency pair if its
-    currencies differ. All groups share one stateful aggregation. A batch writes
-    only the alerts that are new or changed."""
-    sender, nothing = F.col("from_bank"), F.lit(None)
-
-    def group(kind: str, bank: F.Column, paid: F.Column, received: F.Column) -> F.Column:
-        return F.struct(
-            F.lit(kind).alias("kind"), bank.cast("long").alias("bank"), paid.cast("string").alias("payment_currency"),
-            received.cast("string").alias("receiving_currency"))
-
-    groups = F.array_compact(F.array(
-        group("sender", sender, nothing, nothing),
-        F.when(F.col("amount_paid").between(F.lit(low), F.lit(high)), group("structuring", sender, nothing, nothing)),
-        F.when(F.col("payment_currency") != F.col("receiving_currency"), group("mismatch", nothing, F.col("payment_currency"), F.col("receiving_currency"))),
-    ))
-    rows = payments.select("from_account", "from_bank", "amount_paid", "is_laundering", F.explode(groups).alias("g"))
-    rows = rows.select("from_account", "from_bank", "amount_paid", "is_laundering", "g.*")
-    totals = rows.groupBy("kind", "from_account", "bank", "payment_currency", "receiving_currency").agg(
+    All groups that rules look at share one stateful aggregation. A batch writes
+    only the alerts that are new or changed; payments are only ever added, so an
+    alert once raised stays."""
+    totals = rules.rule_groups(payments).groupBy(*rules.RULE_GROUP).agg(
         F.min("from_bank").alias("from_bank"), F.count(F.lit(1)).alias("payment_count"),
         F.sum(F.col("amount_paid").cast(MONEY)).alias("total"), F.sum("is_laundering").alias("fraud_count"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch(report_alerts_of(batch), os.path.join(out_dir, "changes"), batch_id)
+        alerts = batch.withColumn("section", F.explode(rules.alert_sections(F.col("payment_count"), F.col("fraud_count"))))
+        top, fraud = F.col("section") == "top_fraud", F.col("fraud_count")
+        write_batch(alerts.select(
+            *REPORT_KEYS, "from_bank", "payment_count", F.round("total", 2).cast("double").alias("total_amount"),
+            F.when(top, fraud).alias("fraud_count"), F.when(top, round_half_away(percent(fraud, "payment_count"), 2)).alias("fraud_rate_pct"),
+        ), os.path.join(out_dir, "changes"), batch_id)
 
     run_until_caught_up(totals, os.path.join(out_dir, "checkpoint"), handler, output_mode="update")
 
 
-def report_alerts_of(totals: DataFrame, structuring: int = 3, velocity: int = 51, mismatch: int = 6) -> DataFrame:
-    """The alerts that groups of payments raise. Payments are only ever added,
-    so an alert once raised stays."""
-    count, fraud = F.col("payment_count"), F.col("fraud_count")
-    is_sender = F.col("kind") == "sender"
-    sections = F.array_compact(F.array(
-        F.when((F.col("kind") == "structuring") & (count >= structuring), F.lit("structuring")),
-        F.when(is_sender & (count >= velocity), F.lit("velocity")),
-        F.when((F.col("kind") == "mismatch") & (count >= mismatch), F.lit("mismatch")),
-        F.when(is_sender & (fraud > 0), F.lit("top_fraud")),
-    ))
-    top = F.col("section") == "top_fraud"
-    return totals.withColumn("section", F.explode(sections)).select(
-        *REPORT_KEYS, "from_bank", "payment_count", F.round("total", 2).cast("double").alias("total_amount"),
-        F.when(top, fraud).alias("fraud_count"), F.when(top, round_half_away(percent(fraud, count), 2)).alias("fraud_rate_pct"))
-
-
 def report_alert_result(spark: SparkSession, out_dir: str) -> DataFrame:
     alerts = _current_groups(spark, out_dir, REPORT_KEYS)
     return alerts.select(
@@ -200,6 +174,39 @@ def report_alert_result(spark: SparkSession, out_dir: str) -> DataFrame:
         "fraud_count", "fraud_rate_pct")
 
 
+def frozen_account_stream(payments: DataFrame, out_dir: str) -> None:
+    """Report payments by or to accounts that an earlier payment froze: the first
+    laundering payment that an account (bank and number) sent.
+
+    The frozen accounts are the state: each batch adds those that it freezes, and
+    meets them and all earlier ones. Ids tell what came first, also in a batch."""
+    frozen_dir, account = os.path.join(out_dir, "frozen"), ["bank", "account"]
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        fraud = batch.where("is_laundering = 1").select(F.col("from_bank").alias("bank"), F.col("from_account").alias("account"), "txn_id")
+        new = fraud.dropna().groupBy(*account).agg(F.min("txn_id").alias("frozen_by"))
+        schema = "bank long, account string, frozen_by long, batch_id int"
+        before = read_batches(batch.sparkSession, frozen_dir, schema, before=batch_id)
+        if before is not None:
+            new = new.join(before, account, "left_anti")
+        write_batch(new, frozen_dir, batch_id)
+        frozen = broadcast_if_small(read_batches(batch.sparkSession, frozen_dir, schema, before=batch_id + 1).drop("batch_id"))
+        rows = batch.select("txn_id", "from_bank", "from_account", "to_bank", "to_account", "amount_paid", "payment_currency")
+        for side, name in (("from", "sender_frozen_by"), ("to", "receiver_frozen_by")):
+            known = frozen.select(F.col("bank").alias(f"{side}_bank"), F.col("account").alias(f"{side}_account"), F.col("frozen_by").alias(name))
+            rows = rows.join(known, [f"{side}_bank", f"{side}_account"], "left")
+            rows = rows.withColumn(name, F.when(F.col(name) < F.col("txn_id"), F.col(name)))
+        caught = rows.where("sender_frozen_by IS NOT NULL OR receiver_frozen_by IS NOT NULL")
+        write_batch(caught.select("txn_id", "sender_frozen_by", "receiver_frozen_by", "amount_paid", "payment_currency"),
+                    os.path.join(out_dir, "caught"), batch_id)
+
+    run_until_caught_up(payments, os.path.join(out_dir, "checkpoint"), handler)
+
+
+def frozen_account_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, os.path.join(out_dir, "caught")).drop("batch_id")
+
+
 # ---------------------------------------------------------------------------
 # Amount spikes with late rows
 
@@ -416,6 +423,12 @@ def stream_report_alerts(spark: SparkSession, tables_dir: str, out_dir: str | No
     return report_alert_result(spark, out_dir)
 
 
+def stream_frozen_account_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "stream_frozen_account_payments")
+    frozen_account_stream(_payments(spark, tables_dir), out_dir)
+    return frozen_account_result(spark, out_dir)
+
+
 def stream_amount_spikes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_amount_spikes")
     amount_spike_stream(_payments(spark, tables_dir), out_dir)
