@@ -1,5 +1,6 @@
 """Streaming jobs: many micro-batches and restarts give the batch result."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -152,3 +153,31 @@ def test_spike_stream_keeps_payments_without_an_account(spark, tmp_path):
     got = S.amount_spike_result(spark, out).toPandas()
     assert sorted(got["txn_id"]) == [1, 2]
     assert_frames_match(got, windows.amount_spikes(tx).toPandas())
+
+
+def test_busy_hours_with_late_payments(spark, tmp_path):
+    """With a long delay the stream finds every busy hour; with a short one it
+    sets late payments aside and forgets old minutes."""
+    src, live, names = _stage(spark, tmp_path, "payments", "txn_id", 4)
+    tx = read_payments(spark, data_dir("odd")).where("timestamp IS NOT NULL")
+    times = {}
+    for r in tx.collect():
+        times.setdefault((r.from_account, r.from_bank), []).append(r.timestamp)
+    hour, want = dt.timedelta(minutes=60), {}
+    for sender, at in times.items():
+        best = max(((sum(t <= x < t + hour for x in at), -t.timestamp()), t) for t in at)
+        if best[0][0] > 3:
+            want[sender] = (best[1], best[0][0])
+    for delay, out in ((24 * 365, str(tmp_path / "all")), (2, str(tmp_path / "short"))):
+        for some in (names[:2], names[2:]):
+            if not os.path.exists(os.path.join(live, some[0])):
+                _arrive(src, live, some)
+            stream = S.conform_payments(S.file_stream(spark, live, "part_*.parquet", max_files=1))
+            S.hourly_velocity_stream(stream, out, more_than=3, delay_hours=delay)
+        late = spark.read.parquet(f"{out}/late/*").count()
+        if delay > 24:
+            got = {(r.from_account, r.from_bank): (r.busiest_from, r.payments) for r in S.hourly_velocity_result(spark, out).collect()}
+            assert got == want and want and late == 0
+        else:
+            state = spark.read.parquet(f"{out}/minutes/batch_id=3")
+            assert late > 0 and state.agg(F.max("minute") - F.min("minute")).first()[0] <= 3 * 60

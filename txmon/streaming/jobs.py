@@ -28,13 +28,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.joins import broadcast_if_small
 from txmon.functions.ordered import null_safe_join
 from txmon.functions.positions import with_positions
+from txmon.functions.time import ntz_seconds
 from txmon.operators import anomaly, features, rules, summaries, windows
 from txmon.schema import MONEY, PAYMENT_COLUMNS, WIRE_STORE_COLUMNS
 from txmon.sources import ledger, wire_xml
@@ -207,6 +208,49 @@ def frozen_account_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(out_dir, "caught")).drop("batch_id")
 
 
+def hourly_velocity_stream(
+    payments: DataFrame, out_dir: str, minutes: int = 60, more_than: int = 20, delay_hours: int = 24,
+) -> None:
+    """Find senders with more than ``more_than`` payments within ``minutes``, as
+    payments arrive.
+
+    The state holds payments per sender and minute, and only of the last
+    ``delay_hours`` before the newest payment seen, so it doesn't grow with the
+    stream. Payments that arrive later than that go to the ``late`` table."""
+    state_dir, reach = os.path.join(out_dir, "minutes"), delay_hours * 60
+    columns = "from_account string, from_bank long, minute long, first timestamp_ntz, n long, batch_id int"
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = batch.where("timestamp IS NOT NULL").withColumn("minute", F.floor(ntz_seconds("timestamp") / 60))
+        state = read_batches(spark, state_dir, columns, before=batch_id)
+        state = spark.createDataFrame([], columns) if state is None else state.where(F.col("batch_id") == batch_id - 1)
+        newest = state.agg(F.max("minute")).first()[0]
+        oldest = F.lit(None if newest is None else newest - reach).cast("long")
+        is_late = F.coalesce(F.col("minute") < oldest, F.lit(False))
+        write_batch(timed.where(is_late).select(*PAYMENT_COLUMNS), os.path.join(out_dir, "late"), batch_id)
+
+        new = timed.where(~is_late).groupBy(*SENDER, "minute").agg(F.min("timestamp").alias("first"), F.count("*").alias("n"))
+        both = new.withColumn("new", F.col("n")).unionByName(state.drop("batch_id").withColumn("new", F.lit(0).cast("long")))
+        merged = both.groupBy(*SENDER, "minute").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.sum("new").alias("new")).persist()
+        newest = merged.agg(F.max("minute")).first()[0] or 0
+        write_batch(merged.where(F.col("minute") >= newest - reach - minutes).drop("new"), state_dir, batch_id)
+        ahead = Window.partitionBy(*SENDER).orderBy("minute").rangeBetween(0, minutes - 1)
+        busy = merged.select(*SENDER, "first", F.sum("n").over(ahead).alias("payments"), F.sum("new").over(ahead).alias("new"))
+        busy = busy.where((F.col("payments") > more_than) & (F.col("new") > 0)).drop("new")
+        write_batch(busy, os.path.join(out_dir, "changes"), batch_id)
+        merged.unpersist()
+
+    run_until_caught_up(payments, os.path.join(out_dir, "checkpoint"), handler)
+
+
+def hourly_velocity_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each alerted sender's busiest stretch, the earliest of equal ones."""
+    stretches = read_batches(spark, os.path.join(out_dir, "changes")).groupBy(*SENDER, "first").agg(F.max("payments").alias("payments"))
+    best = stretches.groupBy(*SENDER).agg(F.min(F.struct((-F.col("payments")).alias("less"), "first")).alias("b"))
+    return best.select(*SENDER, F.col("b.first").alias("busiest_from"), (-F.col("b.less")).alias("payments"))
+
+
 # ---------------------------------------------------------------------------
 # Amount spikes with late rows
 
@@ -429,6 +473,12 @@ def stream_frozen_account_payments(spark: SparkSession, tables_dir: str, out_dir
     return frozen_account_result(spark, out_dir)
 
 
+def stream_hourly_velocity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "stream_hourly_velocity")
+    hourly_velocity_stream(_payments(spark, tables_dir), out_dir)
+    return hourly_velocity_result(spark, out_dir)
+
+
 def stream_amount_spikes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_amount_spikes")
     amount_spike_stream(_payments(spark, tables_dir), out_dir)
