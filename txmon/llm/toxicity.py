@@ -59,30 +59,35 @@ DISGUISED = re.compile(
     rf"|(?:[^\W_][ .\-_*]){{3,}}[^\W_](?![^\W_]))")
 
 
-def outline_table() -> dict[int, str | None]:
-    """Characters to what is left of them in an outline: letters that share a
-    lookalike are one, accents and marks go, white space stays."""
-    table: dict[int, str | None] = {}
-    for point in range(0x250):
+def outline_table() -> tuple[bytes, bytes]:
+    """For Latin-1 text, what is left of each character in an outline, and which
+    characters go: letters that share a lookalike are one, accents and marks go,
+    white space stays."""
+    kept = {}
+    for point in range(256):
         base = unicodedata.normalize("NFD", chr(point))[0].lower()
-        table[point] = chr(point) if chr(point).isspace() else base if "a" <= base <= "z" else None
-    for mark, letters in LOOKALIKES.items():
-        table[ord(mark)] = letters[0] if len(letters) < 3 else None
-    same = {ord("l"): "i", ord("b"): "g"}
-    return {point: left and left.translate(same) for point, left in table.items()}
+        if chr(point).isspace():
+            kept[point] = " "
+        elif "a" <= base <= "z":
+            kept[point] = base
+    kept |= {ord(mark): letters[0] for mark, letters in LOOKALIKES.items() if ord(mark) < 256 and len(letters) < 3}
+    same = {"l": "i", "b": "g"}
+    table = bytes(ord(same.get(kept.get(p, " "), kept.get(p, " "))) for p in range(256))
+    return table, bytes(p for p in range(256) if p not in kept)
 
 
 OUTLINE = outline_table()
-REPEATED = re.compile(r"(\S)\1+")
+REPEATED = re.compile(rb"(\S)\1+")
+DOUBLED = re.compile(r"(\S)\1")
 
 
-def outlines(text: str) -> str:
+def outlines(text: str) -> bytes:
     """The words of a text as they look without disguise: ``st.uup1d`` and
-    ``stupid`` have the same outline."""
-    return REPEATED.sub(r"\1", text.translate(OUTLINE))
+    ``stupid`` have the same outline. Letters beyond Latin-1 have none."""
+    return REPEATED.sub(rb"\1", text.encode("latin-1", "replace").translate(*OUTLINE))
 
 
-def lexicon_outlines(lexicon: dict[str, float]) -> set[str]:
+def lexicon_outlines(lexicon: dict[str, float]) -> set[bytes]:
     """Outlines of the lexicon's words, and of these with an s."""
     words = [w for w in lexicon if not w.endswith("-") and len(w) > 3]
     return {outlines(w + end) for w in words for end in ("", "s")}
@@ -182,7 +187,7 @@ class ToxicityModel:
     curve: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
-def evidence(text: str, lexicon: dict[str, float], looks: set[str], restorer: Restorer) -> tuple[float, float]:
+def evidence(text: str, lexicon: dict[str, float], looks: set[bytes], restorer: Restorer) -> tuple[float, float]:
     """Summed log odds of the lexicon words in a text, restored ones included,
     and how many there are, both damped."""
     features = plain_features(text)
@@ -190,7 +195,7 @@ def evidence(text: str, lexicon: dict[str, float], looks: set[str], restorer: Re
         features |= plain_features(restorer.restore(match[0]))
     if not looks.isdisjoint(outlines(text).split()):
         for word in set(text.split()):
-            if not word.isalpha() or REPEATED.search(word):
+            if not word.isalpha() or DOUBLED.search(word) or not word.isascii():
                 if outlines(word) in looks:
                     features |= plain_features(restorer.restore(word))
     found = [lexicon[f] for f in features & lexicon.keys()]
