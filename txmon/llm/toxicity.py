@@ -87,10 +87,14 @@ def outlines(text: str) -> bytes:
     return REPEATED.sub(rb"\1", text.encode("latin-1", "replace").translate(*OUTLINE))
 
 
-def lexicon_outlines(lexicon: dict[str, float]) -> set[bytes]:
-    """Outlines of the lexicon's words, and of these with an s."""
-    words = [w for w in lexicon if not w.endswith("-") and len(w) > 3]
-    return {outlines(w + end) for w in words for end in ("", "s")}
+def lexicon_outlines(lexicon: dict[str, float]) -> dict[bytes, set[str]]:
+    """The lexicon's words by their outline, and by that with an s."""
+    looks: dict[bytes, set[str]] = {}
+    for word in lexicon:
+        if not word.endswith("-") and len(word) > 3:
+            for end in ("", "s"):
+                looks.setdefault(outlines(word + end), set()).add(word)
+    return looks
 
 
 def letter_codes() -> np.ndarray:
@@ -187,17 +191,21 @@ class ToxicityModel:
     curve: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
-def evidence(text: str, lexicon: dict[str, float], looks: set[bytes], restorer: Restorer) -> tuple[float, float]:
+def evidence(text: str, lexicon: dict[str, float], looks: dict[bytes, set[str]], restorer: Restorer) -> tuple[float, float]:
     """Summed log odds of the lexicon words in a text, restored ones included,
     and how many there are, both damped."""
     features = plain_features(text)
     for match in DISGUISED.finditer(text):
         features |= plain_features(restorer.restore(match[0]))
-    if not looks.isdisjoint(outlines(text).split()):
-        for word in set(text.split()):
-            if not word.isalpha() or DOUBLED.search(word) or not word.isascii():
-                if outlines(word) in looks:
-                    features |= plain_features(restorer.restore(word))
+    words, shapes = text.split(), outlines(text).split()
+    # Outlines of lexicon words that the text doesn't hold as they are.
+    hidden = {o for o in looks.keys() & set(shapes) if looks[o].isdisjoint(features)}
+    if hidden:
+        # Words of marks alone have no outline; then each word is looked at by itself.
+        shaped = zip(words, shapes, strict=True) if len(words) == len(shapes) else ((w, outlines(w)) for w in set(words))
+        for word in {w for w, o in shaped if o in hidden}:
+            if not (word.isascii() and word.isalpha()) or DOUBLED.search(word):
+                features |= plain_features(restorer.restore(word))
     found = [lexicon[f] for f in features & lexicon.keys()]
     return math.log1p(math.fsum(sorted(found))), math.log1p(len(found))
 
