@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -155,6 +156,25 @@ def test_spike_stream_keeps_payments_without_an_account(spark, tmp_path):
     assert_frames_match(got, windows.amount_spikes(tx).toPandas())
 
 
+def test_spike_stream_places_payments_that_are_years_late(spark, tmp_path):
+    """Payments days to years apart arrive in mixed order, some without a time.
+    The rows are made up for the test."""
+    pick, rows = random.Random(5), []
+    for _ in range(60):
+        day = pick.choice([None, 0, 1, 5, 40, 60, 300, 301, 900])
+        at = None if day is None else dt.datetime(2020, 1, 1, pick.randrange(24)) + dt.timedelta(days=day)
+        rows.append({"from_account": pick.choice(["A", "A", "B", None]), "timestamp": at, "is_laundering": pick.randrange(2),
+                     "amount_paid": pick.choice([1.5e3, 1e4, 9e4, 6e5])})
+    tx = payments(spark, rows)
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    for low in (0, 20, 40):
+        tx.where(F.col("txn_id").between(low, low + 19)).coalesce(1).write.mode("append").parquet(live)
+        S.amount_spike_stream(S.conform_payments(S.file_stream(spark, live, "part-*.parquet")), out)
+    want = windows.amount_spikes(tx).toPandas()
+    assert len(want) > 5
+    assert_frames_match(S.amount_spike_result(spark, out).toPandas(), want)
+
+
 def test_busy_hours_with_late_payments(spark, tmp_path):
     """With a long delay the stream finds every busy hour; with a short one it
     sets late payments aside and forgets old minutes."""

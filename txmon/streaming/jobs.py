@@ -10,10 +10,9 @@ pattern of :mod:`txmon.streaming.changelog`. Running a job again with the same
   per group in the state store, no watermark: late rows are accepted whenever
   they arrive); each batch records the groups it changed, and the current
   result is the latest version of each group.
-- The amount-spike stream keeps the payment history and, per batch,
-  re-evaluates only rows whose previous payment can have changed: each
-  touched account's rows from its earliest new row on, plus the one row just
-  before it.
+- The amount-spike stream keeps each account's last payment, which is enough
+  for payments that arrive in order. The stored history is read only for
+  accounts with late payments.
 - The ledger and wire streams reuse the batch parsers per micro-batch; the
   ledger numbers accepted lines after the counts of all committed batches,
   the wire store is the latest accepted message per id across batches.
@@ -39,7 +38,7 @@ from txmon.functions.time import ntz_seconds
 from txmon.operators import anomaly, features, rules, summaries, windows
 from txmon.schema import MONEY, PAYMENT_COLUMNS, WIRE_STORE_COLUMNS
 from txmon.sources import ledger, wire_xml
-from txmon.sources.tables import conform_payments, new_run_dir, read_table
+from txmon.sources.tables import conform_payments, new_run_dir, read_table, stored
 from txmon.streaming.changelog import (
     batch_path,
     latest_per_key,
@@ -254,83 +253,103 @@ def hourly_velocity_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Amount spikes with late rows
 
-_HISTORY = ["txn_id", "from_account", "from_bank", "timestamp", "amount_paid", "is_laundering"]
-
-
-def _order_key() -> F.Column:
-    """Sorts like (timestamp nulls first, txn_id)."""
-    ts = F.col("timestamp")
-    return F.struct(ts.isNotNull().alias("k0"), F.coalesce(ts, F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
-                    .alias("k1"), F.col("txn_id").alias("k2"))
+_HISTORY = "txn_id long, from_account string, from_bank long, timestamp timestamp_ntz, amount_paid double, is_laundering int"
+#: Day number of payments without a time, which come before all others.
+NO_DAY = -1_000_000
+#: Parts that each account's stored payments are dealt to when late payments are placed among them.
+HISTORY_PARTS = 16
+#: How many days a late payment's predecessor is first sought back, then how many more, then in all days.
+SEARCH_DAYS = (7, 90, None)
+
+
+def _of_accounts(history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The stored payments of some accounts with the accounts' columns. A hub
+    account's payments are dealt to several tasks."""
+    dealt = history.withColumn("part", F.pmod("txn_id", F.lit(HISTORY_PARTS)))
+    copies = accounts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_PARTS - 1)))).withColumn("sought", F.lit(True))
+    return null_safe_join(dealt, copies, ["from_account", "part"]).where("sought").drop("part", "sought")
+
+
+def _rows_before(history: DataFrame, late: DataFrame) -> DataFrame:
+    """For each account in ``late`` its last stored payment before ``start``.
+
+    ``late`` holds only accounts that have one. Most paid in the days before, so
+    older days are read only for the others."""
+    low, high = late.agg(F.min("start_day"), F.max("start_day")).first()
+    found = None
+    for days in SEARCH_DAYS:
+        low = NO_DAY if days is None else low - days
+        earlier = _of_accounts(history.where(F.col("day").between(low, high)), late).where(F.col("place") < F.col("start"))
+        some = stored(earlier.groupBy("from_account").agg(F.max_by("payment", "place").alias("before")), "payments_before")
+        found = some if found is None else found.union(some)
+        late = null_safe_join(late, some, ["from_account"]).where("before IS NULL").drop("before")
+        if late.isEmpty():
+            break
+        high = low - 1
+    return found
 
 
 def amount_spike_stream(payments: DataFrame, out_dir: str, factor: float = 5, min_previous: float = 1000) -> None:
     """Maintain laundering amount spikes as payments arrive in any time
     order.
 
-    The stored history is partitioned by day, so a batch reads only the days
-    from its earliest new row on. The one row just before an account's
-    earliest new row is found in that day's history or, failing that, in a
-    small index holding each account's last row per day."""
-    history_dir = os.path.join(out_dir, "history")
-    index_dir = os.path.join(out_dir, "day_index")
-    changes_dir = os.path.join(out_dir, "changes")
+    The state is one row per account with its first place in time and its last
+    payment, which is all that payments arriving in order need. The stored
+    history, partitioned by day, is read only for accounts with late payments:
+    from the first late one on, and back to the payment before it."""
+    history_dir, state_dir = os.path.join(out_dir, "history"), os.path.join(out_dir, "accounts")
+
+    columns = [c.split()[0] for c in _HISTORY.split(", ")]
+
+    def with_place(history: DataFrame) -> DataFrame:
+        return history.select("from_account", "day", "txn_id", F.struct("timestamp", "txn_id").alias("place"), F.struct(*columns).alias("payment"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select(*_HISTORY).withColumn("_day", F.to_date("timestamp")).persist()
-        new.write.mode("overwrite").partitionBy("_day").parquet(batch_path(history_dir, batch_id))
-        starts = new.groupBy("from_account").agg(
-            F.min(_order_key()).alias("_start"), F.min_by("_day", _order_key()).alias("_start_day")
-        ).persist()
-        bounds = starts.agg(F.min("_start_day").alias("d0"), F.count_if(F.col("_start_day").isNull()).alias("nulls")) \
-            .first()
-        history = read_batches(spark, history_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        if bounds.nulls == 0 and bounds.d0 is not None:
-            # Days before every account's earliest new row hold nothing that
-            # can change; their last rows come from the index instead.
-            history = history.where(F.col("_day") >= F.lit(bounds.d0))
-        # The touched accounts' rows in the days read; used three times below.
-        keyed = null_safe_join(history.withColumn("_k", _order_key()), starts, ["from_account"]).where(
-            F.col("_start").isNotNull()).persist()
-        later = keyed.where(F.col("_k") >= F.col("_start"))
-
-        row = F.struct(*[c for c in _HISTORY if c != "from_account"], "_day", "_k")
-        same_day = keyed.where((F.col("_k") < F.col("_start")) & F.col("_day").eqNullSafe(F.col("_start_day")))
-        candidates = same_day.select("from_account", row.alias("_r"))
-        index = read_batches(spark, index_dir)
-        if index is not None:
-            last_rows = latest_per_key(index.where(F.col("batch_id") < batch_id), ["from_account", "_day"])
-            earlier = null_safe_join(last_rows, starts, ["from_account"]).where(
-                F.col("_start").isNotNull()
-                & ((F.col("_day") < F.col("_start_day")) | (F.col("_day").isNull() & F.col("_start_day").isNotNull()))
-            )
-            candidates = candidates.unionByName(earlier.select("from_account", F.col("_r")))
-        before = (
-            candidates.groupBy("from_account").agg(F.max_by("_r", "_r._k").alias("_r"))
-            .select("from_account", "_r.*")
-        )
-        rows = later.unionByName(null_safe_join(before, starts, ["from_account"]), allowMissingColumns=True)
+        # Two account tables take turns, so a repeated batch finds the one it started from.
+        state, state_before = (os.path.join(state_dir, f"turn={n % 2}") for n in (batch_id, batch_id + 1))
+        day = F.coalesce(F.unix_date(F.to_date("timestamp")), F.lit(NO_DAY))
+        batch.select(*columns, day.alias("day")).write.mode("overwrite").partitionBy("day").parquet(batch_path(history_dir, batch_id))
+        new = with_place(spark.read.schema(f"{_HISTORY}, day int").parquet(batch_path(history_dir, batch_id)))
+
+        accounts = new.groupBy("from_account").agg(
+            F.min("place").alias("start"), F.min("day").alias("start_day"), F.max_by("payment", "place").alias("last"), F.max("place").alias("last_place"))
+        accounts = accounts.select("*", F.col("start").alias("first_place"), F.lit(None).cast(accounts.schema["last"].dataType).alias("before"),
+                                   F.lit(None).cast(accounts.schema["start"].dataType).alias("before_place"))
+        if batch_id > 0:
+            known = spark.read.schema(accounts.schema).parquet(state_before)
+            known = known.select("from_account", "first_place", "last", "last_place", F.col("last").alias("before"), F.col("last_place").alias("before_place"))
+            accounts = accounts.unionByName(known, allowMissingColumns=True).groupBy("from_account").agg(
+                F.max("start").alias("start"), F.max("start_day").alias("start_day"), F.max_by("last", "last_place").alias("last"),
+                F.max("last_place").alias("last_place"), F.min("first_place").alias("first_place"),
+                F.max("before").alias("before"), F.max("before_place").alias("before_place"))
+        accounts.write.mode("overwrite").parquet(state)
+        touched = spark.read.schema(accounts.schema).parquet(state).where("start IS NOT NULL")
+
+        rows = new.select("payment", F.lit(True).alias("placed"))
+        in_order = touched.where("before_place < start")
+        rows = rows.union(in_order.select("before", F.lit(False)))
+        late = touched.where("before_place > start").select("from_account", "start", "start_day", "first_place")
+        first_day = late.agg(F.min("start_day")).first()[0]
+        if first_day is not None:
+            past = with_place(read_batches(spark, history_dir, f"{_HISTORY}, day int, batch_id int", before=batch_id))
+            later = _of_accounts(past.where(F.col("day") >= first_day), late).where(F.col("place") > F.col("start"))
+            rows = rows.union(later.select("payment", F.lit(True)))
+            late = late.where("first_place < start").drop("first_place")
+            if not late.isEmpty():
+                rows = rows.union(_rows_before(past, late).select("before", F.lit(False)))
+
         # Only laundering payments can be spikes, now or after a later batch.
-        changed = windows.previous_payment(rows).where((F.col("_k") >= F.col("_start")) & (F.col("is_laundering") == 1))
+        changed = windows.previous_payment(rows.select("payment.*", "placed")).where("placed AND is_laundering = 1")
         cur, prev = F.col("amount_paid"), F.col("previous_amount")
-        spike = (F.col("is_laundering") == 1) & (cur > F.lit(float(factor)) * prev) & (prev > F.lit(float(min_previous)))
+        spike = (cur > F.lit(float(factor)) * prev) & (prev > F.lit(float(min_previous)))
         out = changed.select(
             "txn_id", "from_account", "from_bank", "previous_amount", cur.alias("current_amount"),
             round_half_away(cur - prev, 2).alias("amount_increase"),
             round_half_away(percent(cur, prev), 1).alias("pct_of_previous"), "is_laundering",
             F.coalesce(spike, F.lit(False)).alias("is_spike"),
         )
-        write_batch(out, changes_dir, batch_id)
-        # The last row per account and day touched by this batch.
-        touched_days = new.select("from_account", "_day").distinct()
-        day_rows = null_safe_join(keyed.select("from_account", "_day", row.alias("_r")), touched_days.withColumn(
-            "_hit", F.lit(True)), ["from_account", "_day"]).where(F.col("_hit"))
-        day_last = day_rows.groupBy("from_account", "_day").agg(F.max_by("_r", "_r._k").alias("_r"))
-        write_batch(day_last, index_dir, batch_id)
-        keyed.unpersist()
-        starts.unpersist()
-        new.unpersist()
+        write_batch(out, os.path.join(out_dir, "changes"), batch_id)
 
     run_until_caught_up(payments, os.path.join(out_dir, "checkpoint"), handler)
 
