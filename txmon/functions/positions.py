@@ -61,6 +61,26 @@ def first_range(df: DataFrame, order_col: str, n: int, bucket_bits: int = DEFAUL
     return numbered.where(F.col("_pos") < n).drop("_pos")
 
 
+def mark_first(df: DataFrame, value_col: str, n: int, out: str, id_col: str = "txn_id") -> DataFrame:
+    """Adds ``out``: whether the row is among the first ``n`` by ``value_col``
+    (nulls first), then ``id_col``.
+
+    Counts per value tell where the rows end, so only rows with that one value
+    are numbered. Meant for values that repeat, such as minutes or rounded
+    scores."""
+    upto = Window.orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = df.groupBy(F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    reached = counts.withColumn("seen", F.sum("rows").over(upto)).where(F.col("seen") >= n)
+    last = reached.orderBy("seen").select(F.col("value").cast("string").alias("value"), "rows", "seen").first() if n > 0 else None
+    if last is None:
+        return df.withColumn(out, F.lit(n > 0))
+    value, cut = F.col(value_col), F.lit(last.value).cast(df.schema[value_col].dataType)
+    tied = first_range(df.where(value.eqNullSafe(cut)).select(id_col), id_col, n - last.seen + last.rows)
+    last_id = tied.agg(F.max(id_col)).first()[0]
+    before = F.coalesce(value < cut, value.isNull() & cut.isNotNull())
+    return df.withColumn(out, before | (value.eqNullSafe(cut) & (F.col(id_col) <= last_id)))
+
+
 def _flagged_positions(df: DataFrame, order_col: str, out: str, start: int, bucket_bits: int, where: str) -> DataFrame:
     flag = F.col(where).cast("int")
     b = df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits)).withColumn("_flag", flag)

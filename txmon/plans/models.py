@@ -148,6 +148,26 @@ def account_risk_scoring(spark: SparkSession, tables_dir: str, out_dir: str | No
     return result
 
 
+def laundering_payment_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from the earlier four fifths of the payments which ones are probably
+    laundering, and score every payment.
+
+    Saves the forest (none when the training payments hold one label only), the
+    scores and the quality of the highest-scored 1% under ``out_dir``."""
+    from txmon.operators import review
+
+    out_dir = out_dir or new_run_dir(spark, "laundering_payment_scores")
+    inputs = stored(review.payment_inputs(review.split_by_time(read_payments(spark, tables_dir))), "payment_inputs")
+    model = review.fit_payment_model(inputs)
+    if model is not None:
+        model.write().overwrite().save(os.path.join(out_dir, "model"))
+    scores_path = os.path.join(out_dir, "scores")
+    review.laundering_probability(inputs, model).write.mode("overwrite").parquet(scores_path)
+    scored = spark.read.parquet(scores_path)
+    review.review_quality(scored).write.mode("overwrite").parquet(os.path.join(out_dir, "quality"))
+    return scored.select("txn_id", "split", "laundering_probability")
+
+
 def vector_prob_fraud():
     from pyspark.ml.functions import vector_to_array
 
