@@ -28,7 +28,7 @@ from txmon.sources.tables import read_table, stored
 
 PIECES_FILE = "piece_bpe_32k.model"
 #: Text bytes whose tokens are handled together, about.
-PACK_BYTES = 4_000_000
+PACK_BYTES = 2_000_000
 #: Token ends that one piece of a merge holds.
 PIECE_ENDS = 1 << 16
 #: Links expanded at a time, about; bounds a task's memory.
@@ -216,7 +216,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     Packs add up their own documents first, so a pair that every document has
     is sent once a pack."""
-    parts = (aligned.agg(F.sum("n_chars").alias("n")).first().n or 0) // (16 * PACK_BYTES) + 1
+    parts = (aligned.agg(F.sum("n_chars").alias("n")).first().n or 0) // (32 * PACK_BYTES) + 1
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
