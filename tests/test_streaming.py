@@ -201,3 +201,14 @@ def test_busy_hours_with_late_payments(spark, tmp_path):
         else:
             state = spark.read.parquet(f"{out}/minutes/batch_id=3")
             assert late > 0 and state.agg(F.max("minute") - F.min("minute")).first()[0] <= 3 * 60
+
+
+@pytest.mark.parametrize("job", [
+    "stream_amount_spikes",
+])
+def test_tables_stored_as_folders(spark, tmp_path, job):
+    """A table may be a folder of files with any names, as Spark writes them."""
+    for name in ("payments", "ledger_lines", "wire_batches", "wire_store"):
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = getattr(S, job)
+    assert_frames_match(run(spark, str(tmp_path)).toPandas(), run(spark, data_dir("sf0.001")).toPandas(), ignore=("parsed_at",))

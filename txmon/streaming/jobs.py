@@ -38,7 +38,7 @@ from txmon.functions.time import ntz_seconds
 from txmon.operators import anomaly, features, rules, summaries, windows
 from txmon.schema import MONEY, PAYMENT_COLUMNS, WIRE_STORE_COLUMNS
 from txmon.sources import ledger, wire_xml
-from txmon.sources.tables import conform_payments, new_run_dir, read_table, stored
+from txmon.sources.tables import conform_payments, is_folder, new_run_dir, read_table, stored, table_path
 from txmon.streaming.changelog import (
     batch_path,
     latest_per_key,
@@ -63,6 +63,15 @@ def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", ma
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stream of a stored table's rows. A table is one Parquet file or a
+    folder of them, whatever their names."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, "*")
+    return file_stream(spark, tables_dir, os.path.basename(path))
+
+
 # ---------------------------------------------------------------------------
 # Stateful aggregations
 
@@ -453,7 +462,7 @@ def anomaly_stream(spark: SparkSession, payments: DataFrame, model_dir: str, out
 
 
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform_payments(file_stream(spark, tables_dir, "payments.parquet"))
+    return conform_payments(table_stream(spark, tables_dir, "payments"))
 
 
 def stream_velocity_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -506,13 +515,13 @@ def stream_amount_spikes(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def stream_ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_ledger_ingest")
-    ledger_stream(file_stream(spark, tables_dir, "ledger_lines.parquet"), out_dir)
+    ledger_stream(table_stream(spark, tables_dir, "ledger_lines"), out_dir)
     return ledger_result(spark, out_dir)
 
 
 def stream_wire_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_wire_ingest")
-    wire_stream(file_stream(spark, tables_dir, "wire_batches.parquet"), out_dir)
+    wire_stream(table_stream(spark, tables_dir, "wire_batches"), out_dir)
     return wire_result(spark, read_table(spark, tables_dir, "wire_store"), out_dir)
 
 
@@ -521,5 +530,5 @@ def stream_anomaly_scoring(spark: SparkSession, tables_dir: str, out_dir: str |
 
     out_dir = out_dir or new_run_dir(spark, "stream_anomaly_scoring")
     model_dir = fit_and_save_forest(spark, tables_dir, os.path.join(out_dir, "model"))
-    anomaly_stream(spark, file_stream(spark, tables_dir, "payments.parquet"), model_dir, out_dir)
+    anomaly_stream(spark, table_stream(spark, tables_dir, "payments"), model_dir, out_dir)
     return spark.read.parquet(os.path.join(out_dir, "scores"))
