@@ -206,6 +206,7 @@ def test_busy_hours_with_late_payments(spark, tmp_path):
 @pytest.mark.parametrize("job", [
     "stream_amount_spikes",
     "stream_fraud_by_format",
+    "stream_anomaly_scoring",
 ])
 def test_tables_stored_as_folders(spark, tmp_path, job):
     """A table may be a folder of files with any names, as Spark writes them."""
