@@ -209,6 +209,7 @@ def test_busy_hours_with_late_payments(spark, tmp_path):
     "stream_anomaly_scoring",
     "stream_frozen_account_payments",
     "stream_hourly_velocity",
+    "stream_portfolio_overview",
 ])
 def test_tables_stored_as_folders(spark, tmp_path, job):
     """A table may be a folder of files with any names, as Spark writes them."""
