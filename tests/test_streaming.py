@@ -214,6 +214,7 @@ def test_busy_hours_with_late_payments(spark, tmp_path):
     "stream_report_alerts",
     "stream_structuring_alerts",
     "stream_velocity_alerts",
+    "stream_wire_ingest",
 ])
 def test_tables_stored_as_folders(spark, tmp_path, job):
     """A table may be a folder of files with any names, as Spark writes them."""
