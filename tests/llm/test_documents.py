@@ -198,3 +198,11 @@ def test_quality_rules_learn_a_threshold(spark, docs):
     assert rules and all(rows[i + 1].kept == (i % 4 != 0) for i in range(300))
     assert rows[301].base_failed and not rows[302].kept
     assert quality_rules.fit_quality_rules(counts, labels.where("false")) == []
+
+
+def test_near_duplicate_joins_stay_on_the_executors(spark):
+    """However small its tables are, no join of the groups is built by the driver."""
+    docs = spark.createDataFrame([(i, prose(30, i // 2)) for i in range(10)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs)
+    assert found.count() == 10
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txmon.functions.joins import spread_join
 from txmon.sources.tables import stored
 
 
@@ -23,14 +24,14 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         "component_labels")
     while True:
         around = (
-            edges.join(labels.withColumnRenamed("node", "other"), "other")
+            spread_join(edges, labels.withColumnRenamed("node", "other"), "other")
             .groupBy("node").agg(F.min("component").alias("around"))
         )
-        nearer = labels.join(around, "node").select(
+        nearer = spread_join(labels, around, "node").select(
             "node", F.col("component").alias("before"), F.least("component", "around").alias("component"))
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("beyond"))
         step = stored(
-            nearer.join(jump, "component", "left").select(
+            spread_join(nearer, jump, "component", "left").select(
                 "node", "before", F.least("component", "beyond").alias("component")),
             "component_labels")
         labels = step.select("node", "component")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.functions.components import connected_components
+from txmon.functions.joins import spread_join
 from txmon.llm import golay
 from txmon.llm.common import free_name, text_or_empty
 from txmon.sources.tables import read_table, stored
@@ -129,12 +130,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keys = search_keys(prints.select("fingerprint", F.col("fingerprint").alias("part")))
     seekers = keys.where("side = 0").select("key", F.col("fingerprint").alias("a"))
     hubs = keys.where("side = 1").groupBy("key").agg(F.min("fingerprint").alias("b"))
-    first = stored(seekers.join(hubs, "key").where(close).select("a", "b").distinct(), "fingerprint_links")
+    first = stored(spread_join(seekers, hubs, "key").where(close).select("a", "b").distinct(), "fingerprint_links")
     parts = connected_components(first, "a", "b").withColumnRenamed("node", "fingerprint")
-    keys = search_keys(prints.join(parts, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("part")))
+    keys = search_keys(spread_join(prints, parts, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("part")))
     seekers = keys.where("side = 0").select("key", F.col("fingerprint").alias("a"), F.col("part").alias("part_a"))
     found = keys.where("side = 1").select("key", F.col("fingerprint").alias("b"), F.col("part").alias("part_b"))
-    return first.union(seekers.join(found, "key").where(close & (F.col("part_a") != F.col("part_b"))).select("a", "b"))
+    return first.union(spread_join(seekers, found, "key").where(close & (F.col("part_a") != F.col("part_b"))).select("a", "b"))
 
 
 def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -144,11 +145,11 @@ def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = stored(fingerprint_links(nodes, max_bits).distinct(), "fingerprint_links")
     members = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
-    linked = nodes.join(members, "fingerprint")
+    linked = spread_join(nodes, members, "fingerprint")
     roots = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    merged = linked.join(roots, "group").select("fingerprint", "group", "component_id")
+    merged = spread_join(linked, roots, "group").select("fingerprint", "group", "component_id")
     return stored(
-        nodes.join(merged, "fingerprint", "left").select(
+        spread_join(nodes, merged, "fingerprint", "left").select(
             "fingerprint", F.coalesce("group", "fingerprint").alias("group"), F.coalesce("component_id", "first_id").alias("component_id")),
         "fingerprint_groups")
 
@@ -167,7 +168,7 @@ def near_duplicate_groups(
         docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint")),
         "fingerprints")
     groups = fingerprint_groups(prints, max_bits)
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return spread_join(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
