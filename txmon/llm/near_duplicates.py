@@ -182,10 +182,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         rows.select(F.col(id_col).alias("doc_id"), F.col(row).alias("row"), fingerprint(text_col).alias("fingerprint")), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
     copies = prints.groupBy("fingerprint").agg(first).select("fingerprint", F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("row"))
-    kept = copies.join(fingerprint_groups(prints), "fingerprint").groupBy("group").agg(first)
+    kept = spread_join(copies, fingerprint_groups(prints), "fingerprint").groupBy("group").agg(first)
     kept = kept.select(F.col("first.doc_id").alias(kept_id), F.col("first.row").alias(kept_row))
     same = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(row) == F.col(kept_row))
-    return rows.join(kept, same).dropDuplicates([id_col, row]).drop(row, kept_id, kept_row)
+    return spread_join(rows, kept, same).dropDuplicates([id_col, row]).drop(row, kept_id, kept_row)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
