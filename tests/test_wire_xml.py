@@ -179,3 +179,12 @@ def test_latest_versions_are_the_store(spark):
     history = ingest.wire_message_history(spark, d).where("valid_to IS NULL")
     store = ingest.ingest_wire_xml(spark, d).drop("parsed_at")
     assert sorted(map(str, history.select(store.columns).collect())) == sorted(map(str, store.collect()))
+
+
+def test_all_payments_are_written_compressed(spark, tmp_path):
+    """Documents of all payments are gzipped and hold every message."""
+    messages = export.payments_to_wire_messages(spark, data_dir("odd"), str(tmp_path), batch_size=300)
+    files = glob.glob(str(tmp_path / "xml" / "*.gz"))
+    assert len(files) == -(-messages.count() // 300)
+    back = wire_xml.parse_wire_batches(wire_xml.read_wire_files(spark, str(tmp_path / "xml")))
+    assert sorted(r.wire_id for r in back.select("wire_id").collect()) == sorted(r.wire_id for r in messages.select("wire_id").collect())

@@ -19,14 +19,14 @@ def payments_to_wire_messages(
     bank: str = EXPORT_BANK, date: str = EXPORT_DATE,
 ) -> DataFrame:
     """Every stored payment as a text wire message with a rank-based id; the
-    messages are also written as XML documents of at most ``batch_size``
-    messages each, under ``out_dir``."""
+    messages are also written as gzipped XML documents of at most
+    ``batch_size`` messages each, under ``out_dir``."""
     out_dir = out_dir or new_run_dir(spark, "payments_to_wire_messages")
     messages = wire_xml.payments_to_wire_messages(read_payments(spark, tables_dir))
     path = os.path.join(out_dir, "messages")
     messages.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    wire_xml.write_wire_xml(wire_xml.wire_batch_documents(stored, bank, date, batch_size), os.path.join(out_dir, "xml"))
+    wire_xml.write_wire_xml(wire_xml.wire_batch_documents(stored, bank, date, batch_size), os.path.join(out_dir, "xml"), "gzip")
     return stored
 
 

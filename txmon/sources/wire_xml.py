@@ -358,9 +358,11 @@ def wire_batch_documents(messages: DataFrame, bank: str, date: str, batch_size:
     whose root carries ``bank``, ``date`` and the document's true message
     count."""
     rank = F.regexp_extract("wire_id", r"^WT-([0-9]+)$", 1).cast("long") - F.lit(1)
-    ranked = messages.withColumn("_rank", rank)
+    ranked = messages.withColumn("_rank", rank).withColumn("batch_no", F.floor(rank / F.lit(batch_size)).cast("long"))
+    # Rows travel as columns: their elements are several times as long.
+    ranked = ranked.repartition("batch_no")
     keyed = ranked.select(
-        F.floor(F.col("_rank") / F.lit(batch_size)).cast("long").alias("batch_no"),
+        "batch_no",
         F.col("_rank"),
         message_xml(ranked).alias("_element"),
     )
@@ -380,9 +382,10 @@ def wire_batch_documents(messages: DataFrame, bank: str, date: str, batch_size:
     return grouped.select("batch_no", F.concat(header, body, F.lit("\n</" + ROOT_TAG + ">\n")).alias("xml"))
 
 
-def write_wire_xml(documents: DataFrame, path: str) -> None:
-    """Write each document as its own UTF-8 file, all in one folder."""
-    documents.select("xml").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+def write_wire_xml(documents: DataFrame, path: str, compression: str = "none") -> None:
+    """Write each document as its own UTF-8 file, all in one folder, as it is or
+    compressed (``gzip``). :func:`read_wire_files` reads both."""
+    documents.select("xml").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path, compression=compression)
 
 
 def read_wire_files(spark: SparkSession, path: str) -> DataFrame:
