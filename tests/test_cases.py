@@ -180,3 +180,21 @@ def test_nearest_pairs_match_a_greedy_search(spark):
     got = cases.nearest_wire_payments(messages, tx, minutes=20).collect()
     assert len(got) == len(want) > 30 and sum(abs(r.minutes_later) for r in got) == sum(abs(m) for *_, m in want)
     assert {r.wire_id for r in got} == {w for w, *_ in want}
+
+
+def test_wires_far_from_payments_are_sorted_once(spark, monkeypatch):
+    """Rows with no partner near enough are not carried into later passes."""
+    kept = []
+
+    def stored(df, job):
+        rows = df.localCheckpoint()
+        kept.append((job, rows.count()))
+        return rows
+
+    monkeypatch.setattr(cases, "stored", stored)
+    columns = "timestamp timestamp_ntz, from_account string, to_account string, payment_currency string, amount_paid double"
+    at = dt.datetime(2026, 3, 2)
+    tx = spark.createDataFrame([(i, at + dt.timedelta(hours=5 * i), "A", "B", "Euro", 7.0) for i in range(20)], f"txn_id long, {columns}")
+    messages = spark.createDataFrame([("WT-1", at + dt.timedelta(minutes=3), "A", "B", "Euro", 7.0)], f"wire_id string, {columns}")
+    assert [tuple(r) for r in cases.nearest_wire_payments(messages, tx).collect()] == [("WT-1", 0, 3)]
+    assert [n for job, n in kept if job == "wire_payment_times"] == [21, 0]

@@ -221,8 +221,9 @@ def nearest_wire_payments(messages: DataFrame, tx: DataFrame, minutes: int = 60)
 
     Both sides are sorted together, so each row sees its neighbours of the other
     side without a join. Two rows that are each other's nearest become a pair and
-    leave; the rest is sorted again until no pair is left. Of equally near pairs
-    the earlier one counts, then the one with the lower ids."""
+    leave; the rest is sorted again until no pair is left. Rows with nobody near
+    enough leave at once, as others only leave too. Of equally near pairs the
+    earlier one counts, then the one with the lower ids."""
     keys = ["from_account", "to_account", "payment_currency", "amount_paid"]
 
     def side(df: DataFrame, number: str, later: int) -> DataFrame:
@@ -240,13 +241,14 @@ def nearest_wire_payments(messages: DataFrame, tx: DataFrame, minutes: int = 60)
         following = F.when(F.col("own.side") == 0, F.col("after1")).otherwise(F.col("after0"))
         pair = lambda a, b: F.when(b["at"] - a["at"] <= minutes * 60, F.struct((b["at"] - a["at"]).alias("gap"), a.alias("a"), b.alias("b")))
         nearest = rows.select(*keys, "own", F.array_min(F.array_compact(F.array(pair(last, F.col("own")), pair(F.col("own"), following)))).alias("pair"))
-        mutual = nearest.where("pair IS NOT NULL").groupBy(*keys, "pair").agg(F.count("*").alias("n")).where("n = 2")
+        nearest = stored(nearest.where("pair IS NOT NULL"), "wire_payment_neighbours")
+        mutual = nearest.groupBy(*keys, "pair").agg(F.count("*").alias("n")).where("n = 2")
         pairs = stored(mutual.select(*keys, "pair"), "wire_payment_pairs")
         if pairs.isEmpty():
             break
         found.append(pairs)
         used = pairs.select(*keys, F.explode(F.array("pair.a", "pair.b")).alias("p")).select(*keys, "p.*")
-        left = stored(left.join(used, [*keys, "at", "side", "id"], "left_anti"), "wire_payment_times")
+        left = stored(nearest.select(*keys, "own.*").join(used, [*keys, "at", "side", "id"], "left_anti"), "wire_payment_times")
     out = left.sparkSession.createDataFrame([], "wire_id string, txn_id long, minutes_later long")
     for pairs in found:
         first = F.col("pair.a.side") == 0
