@@ -83,3 +83,8 @@ def _close(x, y, rel) -> bool:
 
 def spark_pandas(df) -> pd.DataFrame:
     return df.toPandas()
+
+
+def plan_text(df):
+    """The physical plan of a frame, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

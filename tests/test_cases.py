@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.frames import payments
-from tests.helpers import assert_frames_match, data_dir, duck
+from tests.helpers import assert_frames_match, data_dir, duck, plan_text
 from txmon.operators import cases, rules
 from txmon.plans import cases as jobs
 from txmon.schema import PAYMENT_COLUMNS
@@ -198,3 +198,8 @@ def test_wires_far_from_payments_are_sorted_once(spark, monkeypatch):
     messages = spark.createDataFrame([("WT-1", at + dt.timedelta(minutes=3), "A", "B", "Euro", 7.0)], f"wire_id string, {columns}")
     assert [tuple(r) for r in cases.nearest_wire_payments(messages, tx).collect()] == [("WT-1", 0, 3)]
     assert [n for job, n in kept if job == "wire_payment_times"] == [21, 0]
+
+
+def test_reconciliation_deals_rows_out_once(spark):
+    d = data_dir("sf0.001")
+    assert plan_text(jobs.wire_payment_reconciliation(spark, d)).count("Exchange") == 1

@@ -3,10 +3,11 @@ payments, re-sent copies, and the match between wire messages and payments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmon.functions.components import connected_components
+from txmon.functions.joins import deal_out
 from txmon.functions.money import percent, round_half_away
 from txmon.functions.ordered import bucketed_row_number, null_safe_join
 from txmon.functions.time import ntz_seconds
@@ -179,39 +180,38 @@ def reconcile_wires(messages: DataFrame, tx: DataFrame) -> DataFrame:
     first where the amounts paid agree, then among the rest, each in id order.
 
     One row per pair, per message left over, and per left-over payment of a
-    format that sends messages."""
+    format that sends messages. Both tables are dealt out by accounts and minute
+    once, and both rounds of pairing take place there."""
     compared = ["amount_paid", "payment_currency", "amount_received", "receiving_currency", "payment_format"]
-    minute = F.substring(F.col("timestamp").cast("string"), 1, 16)
     keys = ["from_account", "to_account", "_minute"]
 
-    def side(df: DataFrame, number: str) -> DataFrame:
-        return df.select(number, "from_account", "to_account", minute.alias("_minute"), F.struct(*compared).alias("_values"), F.col("amount_paid").alias("_amount"))
+    def side(df: DataFrame, number: str, name: str) -> DataFrame:
+        row = F.struct(F.col(number), *compared)
+        return df.select("from_account", "to_account", F.floor(ntz_seconds("timestamp") / 60).alias("_minute"), row.alias(name))
+
+    def paired(rows: DataFrame, on: list[str], can_pair: Column) -> DataFrame:
+        """Joins the k-th message and the k-th payment of each group into one row."""
+        kind = F.when(~can_pair | (F.col("_message").isNotNull() & F.col("_payment").isNotNull()), F.when(F.col("_message").isNull(), 1).otherwise(2)).otherwise(0)
+        group = Window.partitionBy(*on, "_kind", F.col("_message").isNull()).orderBy("_message.wire_id", "_payment.txn_id")
+        turns = rows.withColumn("_kind", kind).withColumn("_turn", F.row_number().over(group))
+        return turns.groupBy(*on, "_kind", "_turn").agg(F.max("_message").alias("_message"), F.max("_payment").alias("_payment"))
+
+    wires, payments = side(messages, "wire_id", "_message"), side(tx, "txn_id", "_payment")
+    both = wires.dropna(subset=keys).unionByName(payments.dropna(subset=keys), allowMissingColumns=True)
+    both = deal_out(both, keys, messages.count() + tx.count())
+    amount = F.coalesce("_message.amount_paid", "_payment.amount_paid")
+    exact = paired(both.withColumn("_amount", amount), [*keys, "_amount"], F.col("_amount").isNotNull())
+    near = paired(exact, keys, F.lit(True)).select("_message", "_payment")
+    unplaced = lambda df: df.where(" OR ".join(f"{k} IS NULL" for k in keys)).drop(*keys)
+    rows = near.unionByName(unplaced(wires).unionByName(unplaced(payments), allowMissingColumns=True))
 
-    def paired(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        def turn(df: DataFrame, number: str) -> DataFrame:
-            full = df.dropna(subset=on)
-            return full.withColumn("_turn", F.row_number().over(Window.partitionBy(*on).orderBy(number)))
-
-        a = turn(left, "wire_id").select(*on, "_turn", "wire_id", F.col("_values").alias("_message"))
-        b = turn(right, "txn_id").select(*on, "_turn", "txn_id", F.col("_values").alias("_payment"))
-        return a.join(b, [*on, "_turn"]).select("wire_id", "txn_id", "_message", "_payment")
-
-    wires, payments = side(messages, "wire_id"), side(tx, "txn_id")
-    exact = paired(wires, payments, [*keys, "_amount"])
-    rest_wires, rest_payments = wires.join(exact, "wire_id", "left_anti"), payments.join(exact, "txn_id", "left_anti")
-    near = paired(rest_wires, rest_payments, keys)
     names = [F.when(~F.col(f"_message.{c}").eqNullSafe(F.col(f"_payment.{c}")), F.lit(c)) for c in compared]
-    pairs = exact.unionByName(near).withColumn("differences", F.concat_ws(",", *names))
-    nothing = lambda kind: F.lit(None).cast(kind)
-    amounts = [F.col("_message.amount_paid").alias("message_amount"), F.col("_payment.amount_paid").alias("payment_amount")]
-    both = pairs.select(F.when(F.col("differences") == "", "matched").otherwise("different").alias("status"), "wire_id", "txn_id", *amounts, "differences")
-    messages_left = rest_wires.join(near, "wire_id", "left_anti").select(
-        F.lit("message_only").alias("status"), "wire_id", nothing("long").alias("txn_id"), F.col("_amount").alias("message_amount"),
-        nothing("double").alias("payment_amount"), nothing("string").alias("differences"))
-    payments_left = rest_payments.join(near, "txn_id", "left_anti").where(F.col("_values.payment_format").isin("ACH", "Wire")).select(
-        F.lit("payment_only").alias("status"), nothing("string").alias("wire_id"), "txn_id", nothing("double").alias("message_amount"),
-        F.col("_amount").alias("payment_amount"), nothing("string").alias("differences"))
-    return both.unionByName(messages_left).unionByName(payments_left)
+    no_message, no_payment = F.col("_message").isNull(), F.col("_payment").isNull()
+    differences = F.when(~no_message & ~no_payment, F.concat_ws(",", *names))
+    status = F.when(no_message, "payment_only").when(no_payment, "message_only").when(differences == "", "matched").otherwise("different")
+    return rows.where(~no_message | F.col("_payment.payment_format").isin("ACH", "Wire")).select(
+        status.alias("status"), "_message.wire_id", "_payment.txn_id", F.col("_message.amount_paid").alias("message_amount"),
+        F.col("_payment.amount_paid").alias("payment_amount"), differences.alias("differences"))
 
 
 def nearest_wire_payments(messages: DataFrame, tx: DataFrame, minutes: int = 60) -> DataFrame:
