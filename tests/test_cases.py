@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.frames import payments
+from tests.frames import T0, payments
 from tests.helpers import assert_frames_match, data_dir, duck, plan_text
 from txmon.operators import cases, rules
 from txmon.plans import cases as jobs
@@ -200,6 +200,21 @@ def test_wires_far_from_payments_are_sorted_once(spark, monkeypatch):
     assert [n for job, n in kept if job == "wire_payment_times"] == [21, 0]
 
 
+def test_busy_receivers_make_no_pairs_of_payments(spark):
+    """An account that gets and sends a payment every minute; the rows are made
+    up for the test. Each laundering payment has a day of onward ones."""
+    rows = [{"to_account": "H", "amount_received": 2.0, "is_laundering": 1} for _ in range(3000)]
+    rows += [{"from_account": "H", "to_account": f"R{i % 1500}", "amount_paid": 1.0, "timestamp": T0 + dt.timedelta(minutes=i)} for i in range(3000)]
+    found = cases.post_fraud_dispersal(payments(spark, rows))
+    assert "Inner" not in plan_text(found)
+    got = {r.txn_id: r for r in found.collect()}
+    assert len(got) == 3000
+    for i in range(3000):
+        n = min(1440, 2999 - i)
+        assert (got[i].onward_payments, got[i].onward_accounts, got[i].onward_amount) == (n, n, n)
+        assert got[i].first_onward == (T0 + dt.timedelta(minutes=i + 1) if n else None)
+
+
 def test_reconciliation_deals_rows_out_once(spark):
     d = data_dir("sf0.001")
     assert plan_text(jobs.wire_payment_reconciliation(spark, d)).count("Exchange") == 1

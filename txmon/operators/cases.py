@@ -133,26 +133,40 @@ def post_fraud_dispersal(tx: DataFrame, hours: int = 24) -> DataFrame:
     """For each laundering payment, what its receiver sent on to other accounts
     in the same currency within ``hours``.
 
-    Both sides meet per account, currency and stretch of ``hours``: a payment
-    reaches into its own stretch and the next. Onward payments are first added
-    up per minute and receiver."""
-    span = hours * 3600
+    An onward payment counts from ``hours`` before its own time until then. Each
+    is added where that period begins and taken off where it ends, so running
+    sums in time order answer all laundering payments of an account, and no pairs
+    are made. Rows are divided by account, currency and stretch of ``hours``."""
+    span, place = hours * 3600, ["_account", "_currency", "_stretch"]
     received = tx.where("is_laundering = 1").select(
         "txn_id", "to_account", "amount_received", "receiving_currency", ntz_seconds("timestamp").alias("_at"))
-    reach = received.where("_at IS NOT NULL").withColumn(
-        "_part", F.explode(F.array(F.floor(F.col("_at") / span), F.floor(F.col("_at") / span) + 1)))
-    onward = (
-        tx.where((F.col("to_account") != F.col("from_account")) & F.col("timestamp").isNotNull())
-        .groupBy("from_account", F.col("payment_currency").alias("_currency"), "timestamp", F.col("to_account").alias("_next"))
-        .agg(F.count("*").alias("_n"), F.sum(F.col("amount_paid").cast("decimal(30,6)")).alias("_paid"))
-        .withColumn("_then", ntz_seconds("timestamp")).withColumn("_stretch", F.floor(F.col("_then") / span))
-    )
-    meets = (
-        (F.col("to_account") == F.col("from_account")) & (F.col("receiving_currency") == F.col("_currency"))
-        & (F.col("_part") == F.col("_stretch")) & (F.col("_then") > F.col("_at")) & (F.col("_then") <= F.col("_at") + span))
-    sums = reach.join(onward, meets).groupBy("txn_id").agg(
-        F.sum("_n").alias("onward_payments"), F.count_distinct("_next").alias("onward_accounts"),
-        F.sum("_paid").cast("double").alias("onward_amount"), F.min("timestamp").alias("first_onward"))
+    asked = received.select(
+        F.col("to_account").alias("_account"), F.col("receiving_currency").alias("_currency"), F.floor(F.col("_at") / span).alias("_stretch"),
+        "_at", "txn_id").dropna()
+    sent = tx.where((F.col("to_account") != F.col("from_account")) & F.col("timestamp").isNotNull()).select(
+        F.col("from_account").alias("_account"), F.col("payment_currency").alias("_currency"), F.col("to_account").alias("_next"), "timestamp", "amount_paid")
+    own, n_rows = F.floor(ntz_seconds("timestamp") / span), 2 * tx.count()
+    sent = deal_out(sent.withColumn("_stretch", F.explode(F.array(own - 1, own))), place, n_rows)
+    onward = sent.join(asked.select(*place).distinct(), place, "left_semi").withColumns({
+        "_then": ntz_seconds("timestamp"), "_paid": F.coalesce(F.col("amount_paid").cast("decimal(30,6)"), F.lit(0)).cast("decimal(30,6)")})
+
+    # A receiver who is paid again counts only from the last time on, or it would count twice.
+    again = F.lag("_then").over(Window.partitionBy(*place, "_next").orderBy("_then"))
+    start, whole = F.col("_then") - span, lambda n: F.lit(n).cast("long")
+    step = lambda at, n, paid, accounts, until: F.struct(
+        at.alias("_at"), whole(n).alias("_n"), paid.cast("decimal(30,6)").alias("_paid"), whole(accounts).alias("_accounts"),
+        until.cast("timestamp_ntz").alias("_until"))
+    steps = onward.withColumn("_again", F.greatest(start, again)).select(*place, F.inline(F.array(
+        step(start, 1, F.col("_paid"), 0, F.lit(None)), step(F.col("_again"), 0, F.lit(0), 1, F.lit(None)),
+        step(F.col("_then"), -1, -F.col("_paid"), -1, F.col("timestamp")))))
+    rows = deal_out(steps.unionByName(asked, allowMissingColumns=True), place, n_rows).withColumn("_asks", F.col("txn_id").isNotNull())
+    so_far = Window.partitionBy(*place).orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_end = Window.partitionBy(*place).orderBy(F.desc("_at"), F.desc("_asks"), F.desc("_until")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = rows.withColumns({
+        "onward_payments": F.sum("_n").over(so_far), "onward_accounts": F.sum("_accounts").over(so_far),
+        "onward_amount": F.sum("_paid").over(so_far).cast("double"), "_first": F.last("_until", ignorenulls=True).over(from_end),
+    }).where("_asks").select(
+        "txn_id", "onward_payments", "onward_accounts", "onward_amount", F.when(F.col("onward_payments") > 0, F.col("_first")).alias("first_onward"))
     out = received.join(sums, "txn_id", "left").fillna(0, ["onward_payments", "onward_accounts", "onward_amount"])
     share = F.when(F.col("amount_received") != 0, F.lit(100.0) * F.col("onward_amount") / F.col("amount_received"))
     return out.select(
