@@ -1,6 +1,7 @@
 """Model invariants: isolation forest, quantiles, split, weights, risk forest."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,23 @@ def test_risk_model_does_not_depend_on_partitions(spark):
     weights = risk.balanced_class_weights(inputs)
     fits = [risk.fit_risk_model(rows, weights).featureImportances.toArray().tolist() for rows in (inputs, inputs.repartition(7))]
     assert fits[0] == fits[1]
+
+
+def test_rows_walk_the_trees_to_their_leaves():
+    """Scores of many rows together equal those of one row at a time. The points
+    are made up for the test."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 3)).round(1)
+    trees = [anomaly.grow_tree(x[rng.choice(600, 64, replace=False)], rng, 6) for _ in range(7)]
+    names = ["tree_id", "node_id", "feature", "threshold", "left", "right", "size", "depth"]
+    nodes = pd.DataFrame([(i, *n) for i, tree in enumerate(trees) for n in tree], columns=names)
+    x[3, 1] = np.nan
+    got = anomaly.walk(anomaly.walk_tables(anomaly.IsolationForest(nodes, 64, 0.0, 7, 1, 0.01)), x)
+    for row, score in zip(x, got, strict=True):
+        paths = []
+        for tree in trees:
+            node = tree[0]
+            while node[1] >= 0:
+                node = tree[node[3] if row[node[1]] <= node[2] else node[4]]
+            paths.append(node[6] + float(anomaly.average_path_length([node[5]])[0]))
+        assert np.isclose(score, -(2 ** (-np.mean(paths) / float(anomaly.average_path_length([64])[0]))), rtol=1e-12)

@@ -219,29 +219,45 @@ def fit_isolation_forest(features: DataFrame, exact_offset: bool = True, **param
     return fit_and_score(features.select("txn_id", "features"), exact_offset, **params)[0]
 
 
+#: Rows that walk the trees together, few enough that their places stay in the processor's cache.
+WALK_ROWS = 256
+
+
+def walk_tables(forest: IsolationForest) -> dict[str, np.ndarray]:
+    """The forest's nodes in one row each, for :func:`walk`. A node has two next
+    nodes, and a leaf is its own next one."""
+    m = forest.arrays()
+    trees, width = m["feature"].shape
+    own = np.arange(trees * width).reshape(trees, width)
+    inner, first = m["feature"] >= 0, own[:, :1]
+    following = np.stack([np.where(inner, first + m[side], own) for side in ("left", "right")], axis=-1)
+    return {
+        "roots": own[:, 0], "feature": np.where(inner, m["feature"], 0).ravel(), "threshold": m["threshold"].ravel(), "next": following.ravel(),
+        "leaf_path": m["leaf_path"].ravel(), "steps": m["depth"].max().astype(int), "normaliser": m["normaliser"]}
+
+
+def walk(m: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """The raw scores of the rows of ``x``."""
+    out = np.empty(len(x))
+    for begin in range(0, len(x), WALK_ROWS):
+        rows = x[begin : begin + WALK_ROWS]
+        values, row_start = rows.ravel(), np.arange(len(rows))[:, None] * x.shape[1]
+        node = np.tile(m["roots"], (len(rows), 1))
+        for _ in range(m["steps"]):
+            is_left = values.take(row_start + m["feature"].take(node)) <= m["threshold"].take(node)
+            node = m["next"].take(2 * node + ~is_left)
+        out[begin : begin + WALK_ROWS] = m["leaf_path"].take(node).mean(axis=1)
+    return -np.power(2.0, -out / float(m["normaliser"]))
+
+
 def _score_function(spark: SparkSession, forest: IsolationForest):
-    model = spark.sparkContext.broadcast(forest.arrays())
+    model = spark.sparkContext.broadcast(walk_tables(forest))
 
     @F.pandas_udf(T.DoubleType())
     def score(features: pd.Series) -> pd.Series:
-        m = model.value
         if len(features) == 0:
             return pd.Series([], dtype=float)
-        x = np.stack(features.to_numpy()).astype(float)
-        n, trees = len(x), m["feature"].shape[0]
-        node = np.zeros((n, trees), dtype=np.int64)
-        tree = np.broadcast_to(np.arange(trees), (n, trees))
-        rows = np.broadcast_to(np.arange(n)[:, None], (n, trees))
-        for _ in range(m["feature"].shape[1]):
-            feat = m["feature"][tree, node]
-            inner = feat >= 0
-            if not inner.any():
-                break
-            value = x[rows, np.where(inner, feat, 0)]
-            step = np.where(value <= m["threshold"][tree, node], m["left"][tree, node], m["right"][tree, node])
-            node = np.where(inner, step, node)
-        mean_path = m["leaf_path"][tree, node].mean(axis=1)
-        return pd.Series(-np.power(2.0, -mean_path / float(m["normaliser"])))
+        return pd.Series(walk(model.value, np.stack(features.to_numpy()).astype(float)))
 
     return score
 
