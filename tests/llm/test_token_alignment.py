@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
 import tiktoken
 
@@ -99,3 +100,14 @@ def test_stored_documents(spark, data_root):
     stored = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect()
     for r, groups in zip(stored, brute_force([r.text for r in stored]), strict=True):
         assert rows[r.doc_id].n_groups == len(groups) and (rows[r.doc_id].groups_sha256 == "") == (not groups)
+
+
+def test_stored_packs_are_gathered_by_size(docs, monkeypatch):
+    """Few packs wait in memory for a file's next row group. The texts are random digits."""
+    monkeypatch.setattr(token_alignment, "PACK_BYTES", 1)
+    monkeypatch.setitem(token_alignment.PACK_FILES, "parquet.block.size", 20_000)
+    rnd = random.Random(4)
+    aligned = token_alignment.align_tokens(docs([str(rnd.getrandbits(9_000)) for _ in range(60)]).repartition(4))
+    for path in aligned.inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file:")).metadata
+        assert file.num_row_groups > 1 or file.num_rows < 8

@@ -33,6 +33,9 @@ PACK_BYTES = 2_000_000
 PIECE_ENDS = 1 << 16
 #: Links expanded at a time, about; bounds a task's memory.
 SLICE = 1 << 22
+#: A pack has megabytes. Parquet would gather a hundred rows before it looks at
+#: their size, and readers take in as many at a time.
+PACK_FILES = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 #: Bits of an id. A pair of ids is one number, the first id above the second,
 #: and the number of a document in its pack fits above both.
 ID_BITS = np.uint64(20)
@@ -183,7 +186,7 @@ def align_tokens(
 
     texts = spread_for_python(docs.select(packed_id(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
     packs = texts.mapInPandas(encode, "n_chars long, ids array<long>, tokens binary, links binary")
-    return stored(packs.select(F.monotonically_increasing_id().alias("pack"), "*"), "aligned_tokens")
+    return stored(packs.select(F.monotonically_increasing_id().alias("pack"), "*"), "aligned_tokens", **PACK_FILES)
 
 
 def token_groups(aligned: DataFrame) -> DataFrame:
