@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import T0, payments
 from tests.helpers import data_dir
+from txmon.functions import joins
 from txmon.functions.positions import mark_first
 from txmon.operators import review
 from txmon.plans import models
@@ -50,3 +52,14 @@ def test_first_hundredth_holds_much_of_the_laundering(spark, tmp_path):
     models.laundering_payment_scores(spark, data_dir("sf0.1"), str(tmp_path))
     quality = spark.read.parquet(str(tmp_path / "quality")).first()
     assert quality.reviewed == 680 and quality.recall > 0.25
+
+
+def test_payments_of_a_busy_sender_are_dealt_to_several_tasks(spark):
+    """Its entry is found for every payment, and no task gets most of them."""
+    rows = [(i, "H" if i % 2 else None if i % 10 == 0 else f"A{i}") for i in range(20_000)]
+    left = spark.createDataFrame(rows, "txn_id long, account string")
+    right = spark.createDataFrame([("H", 1)] + [(f"A{i}", i) for i in range(2, 24_004, 2)], "account string, value long")
+    joined = joins.join_lookup(left, right, "account", "txn_id", task_rows=1_000)
+    dealt = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.txn_id, r.account, r.value) for r in dealt} == {(i, a, 1 if a == "H" else a and i) for i, a in rows} and len(dealt) == len(rows)
+    assert max(Counter(r.task for r in dealt).values()) < 3_000
