@@ -38,9 +38,11 @@ def remove_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, lossless)``: packed token ids, and whether
-    decoding them gives the text back."""
+    decoding them gives the text back. The ids are stored before they are decoded,
+    so that encoders and decoders don't take memory at the same time."""
     ranks = tokenizer_file(byte_bpe.RANKS_FILE)
-    encoded = docs.select("doc_id", text_or_empty("text").alias("text"), byte_bpe.encode_text(spark, "text", ranks).alias("token_ids"))
+    encoded = stored(
+        docs.select("doc_id", text_or_empty("text").alias("text"), byte_bpe.encode_text(spark, "text", ranks).alias("token_ids")), "encoded_texts")
     same = byte_bpe.decode_ids(spark, "token_ids", ranks) == F.col("text").cast("binary")
     return encoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), same.alias("lossless"))
 

@@ -12,7 +12,8 @@ concatenates token bytes up the same tree.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -39,10 +40,8 @@ class TreeCodec:
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = LEAF_CHARS):
         import regex
-        import tiktoken
 
-        leaf = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.encode_leaf = leaf.encode_ordinary
+        self.ranks = ranks
         self.leaf_chars = max(1, leaf_chars)
         self.tokens = np.empty(max(ranks.values()) + 1, object)
         for token, rank in ranks.items():
@@ -51,6 +50,13 @@ class TreeCodec:
         self.break_after = regex.compile(r"\S(?=\s)")
         self.break_before = regex.compile(r"(?r)(?<=\S)\s")
 
+    @cached_property
+    def encode_leaf(self) -> Callable[[str], list[int]]:
+        """Made when first used: decoding does without its tables."""
+        import tiktoken
+
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+
     def encode(self, text: str) -> np.ndarray:
         return self._encode(text, 0, len(text))
 
